@@ -690,3 +690,12 @@ def duplicate_documents(spark: SparkSession, folder: str, block_size: int = DEFA
         F.min("doc_id").alias("canonical_doc_id"), F.count(F.lit(1)).alias("n_copies")
     ).where(F.col("n_copies") > 1)
     return prints.join(groups, key).select("doc_id", "canonical_doc_id", "n_copies", "n_lines")
+
+
+# Column orders of the streamed counts (word first, count last).
+WORD_COUNT_CLEANED_STREAM_SQL = CLEANED_WORDS_SQL + """
+SELECT word, COUNT(*) AS freq FROM words GROUP BY word
+"""
+PAIR_COUNT_RAW_STREAM_SQL = PAIR_COUNT_RAW_SQL.replace(
+    "SELECT COUNT(*) AS freq, word1, word2 FROM pairs", "SELECT word1, word2, COUNT(*) AS freq FROM pairs"
+)

@@ -372,3 +372,10 @@ def voter_totals_tab_text(spark: SparkSession, folder: str) -> DataFrame:
     """District totals as ``district<TAB>total`` lines, ascending by district."""
     totals = district_totals(accepted_poll_rows(poll_lines(spark, folder)))
     return totals.orderBy("district").select(tab_line(["district"], "total_voters").alias("line"))
+
+
+VOTERS_BY_DISTRICT_INCREMENTAL_SQL = ACCEPTED_POLL_LINES_SQL + """
+SELECT district, CAST(SUM(voters) AS BIGINT) AS total_voters, COUNT(*) AS n_lines,
+       COUNT(DISTINCT file_id) AS n_files, MAX(arrived_at) AS last_arrived_at
+FROM accepted GROUP BY district
+"""
