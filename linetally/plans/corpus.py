@@ -337,9 +337,9 @@ SELECT COUNT(*) AS freq, word1, word2 FROM pairs GROUP BY word1, word2
 """
 
 
-def pair_count_cleaned(spark: SparkSession, folder: str) -> DataFrame:
+def pair_count_cleaned(spark: SparkSession, folder: str, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
     """Adjacent cleaned pairs over each whole document, most frequent first."""
-    return frequency_list(cleaned_pairs(text_lines(spark, folder)), ("word1", "word2"))
+    return frequency_list(cleaned_pairs(text_lines(spark, folder), block_size), ("word1", "word2"))
 
 
 PAIR_COUNT_PER_DOCUMENT_SQL = CLEANED_PAIRS_SQL + """
