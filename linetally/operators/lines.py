@@ -143,13 +143,17 @@ def pairs_across_lines(
 
     # Pairs from the last line of one block to the first line of the next.
     # Copies of a line carry the same words, so they need no removal here.
+    # Lines without words get a null ordering instead of a filter: a filter
+    # would be pushed below the repartition and the two branches would no
+    # longer share one shuffle.
+    with_words = F.when(F.size("_w") > 0, F.col(order))
     ends = (
-        blocked.where(F.size("_w") > 0)
-        .groupBy(*group, "_blk")
+        blocked.groupBy(*group, "_blk")
         .agg(
-            F.min_by(F.element_at("_w", 1), F.col(order)).alias("_first"),
-            F.max_by(F.element_at("_w", -1), F.col(order)).alias("_last"),
+            F.min_by(F.try_element_at("_w", F.lit(1)), with_words).alias("_first"),
+            F.max_by(F.try_element_at("_w", F.lit(-1)), with_words).alias("_last"),
         )
+        .where(F.col("_first").isNotNull() | F.col("_last").isNotNull())
     )
     by_block = Window.partitionBy(*group).orderBy("_blk")
     across = (
