@@ -65,6 +65,23 @@ def _clamp_int32(value: Column) -> Column:
     )
 
 
+def single_precision_value(trimmed) -> Column:
+    """The trimmed literal rounded to the nearest float, as a double (null if unreadable)."""
+    number = F.regexp_replace(_col(trimmed), "[fFdD]$", "")
+    return number.try_cast("float").cast("double")
+
+
+def whole_from_single(trimmed, value) -> Column:
+    """Cut a single-precision value toward zero into the 32-bit range; NaN gives 0.
+
+    ``trimmed`` is the accepted literal, ``value`` its
+    :func:`single_precision_value`; pass both as column references so the
+    parse runs once.
+    """
+    t, v = _col(trimmed), _col(value)
+    return F.when(t.contains("NaN"), F.lit(0).cast("long")).otherwise(_clamp_int32(v).otherwise(v.cast("long")))
+
+
 def whole_amount(text) -> Column:
     """A tax amount the way the tax jobs read it.
 
@@ -73,14 +90,37 @@ def whole_amount(text) -> Column:
     clamp to its ends.  Null when the text is not a decimal literal.
     """
     t = java_trim(text)
-    number = F.regexp_replace(t, "[fFdD]$", "")
-    as_float = number.try_cast("float").cast("double")
+    return F.when(t.rlike(anchored(DECIMAL_LITERAL)), whole_from_single(t, single_precision_value(t)))
+
+
+def exact_cut(trimmed) -> Column:
+    """The accepted literal's value cut toward zero, as a decimal; no rounding.
+
+    Plain literals are cut on their text (the digits before the point);
+    exponent forms go through a 38-digit decimal.  Null for NaN, Infinity
+    and values too large for the decimal.
+    """
+    number = F.regexp_replace(_col(trimmed), "[fFdD]$", "")
+    int_digits = F.regexp_extract(number, r"^[+-]?([0-9]*)", 1)
+    sign = F.when(number.startswith("-"), F.lit("-")).otherwise(F.lit(""))
+    plain = F.concat(sign, F.when(int_digits == "", F.lit("0")).otherwise(int_digits)).try_cast("decimal(38,0)")
+    as_decimal = number.try_cast("decimal(38,18)")
+    shifted = F.when(as_decimal >= 0, F.floor(as_decimal)).otherwise(F.ceil(as_decimal))
+    return (
+        F.when(number.rlike("NaN|Infinity"), F.lit(None).cast("decimal(38,0)"))
+        .when(number.rlike("[eE]"), shifted)
+        .otherwise(plain)
+    )
+
+
+def whole_from_exact(trimmed, cut) -> Column:
+    """Clamp an exact cut to the 32-bit range; NaN gives 0, huge values clamp by sign."""
+    t, c = _col(trimmed), _col(cut)
+    as_double = F.regexp_replace(t, "[fFdD]$", "").try_cast("double")
     return (
-        F.when(~t.rlike(anchored(DECIMAL_LITERAL)), F.lit(None).cast("long"))
-        .when(t.contains("NaN"), F.lit(0).cast("long"))
-        .otherwise(
-            _clamp_int32(as_float).otherwise(as_float.cast("long"))
-        )
+        F.when(t.contains("NaN"), F.lit(0).cast("long"))
+        .when(c.isNull(), _clamp_int32(as_double))
+        .otherwise(_clamp_int32(c).otherwise(c.cast("long")))
     )
 
 
@@ -88,29 +128,7 @@ def exact_whole_amount(text) -> Column:
     """The written decimal value cut toward zero, without single precision.
 
     NaN gives 0 and the result is clamped to the 32-bit signed range, like
-    :func:`whole_amount`.  Plain literals are cut on their text, so no
-    rounding of any kind happens; exponent forms go through a 38-digit
-    decimal.
+    :func:`whole_amount`.
     """
     t = java_trim(text)
-    number = F.regexp_replace(t, "[fFdD]$", "")
-    negative = number.startswith("-")
-    has_exponent = number.rlike("[eE]")
-    # Plain literal: the integer part is the digits before the point.
-    int_digits = F.regexp_extract(number, r"^[+-]?([0-9]*)", 1)
-    int_digits = F.when(int_digits == "", F.lit("0")).otherwise(int_digits)
-    plain = F.concat(F.when(negative, F.lit("-")).otherwise(F.lit("")), int_digits).try_cast(
-        "decimal(38,0)"
-    )
-    # Exponent form: value as a decimal, then floor or ceiling toward zero.
-    as_decimal = number.try_cast("decimal(38,18)")
-    shifted = F.when(as_decimal >= 0, F.floor(as_decimal)).otherwise(F.ceil(as_decimal))
-    cut = F.when(has_exponent, shifted).otherwise(plain)
-    # Beyond what the decimal holds, only the sign matters for the clamp.
-    as_double = number.try_cast("double")
-    return (
-        F.when(~t.rlike(anchored(DECIMAL_LITERAL)), F.lit(None).cast("long"))
-        .when(t.contains("NaN"), F.lit(0).cast("long"))
-        .when(t.contains("Infinity") | cut.isNull(), _clamp_int32(as_double))
-        .otherwise(_clamp_int32(cut).otherwise(cut.cast("long")))
-    )
+    return F.when(t.rlike(anchored(DECIMAL_LITERAL)), whole_from_exact(t, exact_cut(t)))

@@ -23,9 +23,16 @@ from pyspark.sql import functions as F
 DEFAULT_BLOCK_SIZE = 1 << 16
 
 
-def distinct_lines(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep one row per key; rows with equal keys are equal copies."""
-    return df.dropDuplicates(list(keys))
+def distinct_lines(df: DataFrame) -> DataFrame:
+    """Keep one row per stored line.
+
+    Rows stored twice are equal in every column (the same line key means the
+    same content), so whole-row ``distinct`` keeps exactly one row per line
+    key.  It plans as a hash aggregate on the row, with a partial aggregate
+    before the shuffle; ``dropDuplicates`` on the key alone would carry the
+    text through ``first()`` and sort every line twice.
+    """
+    return df.distinct()
 
 
 def drop_first_line(df: DataFrame, line_no: str = "line_no") -> DataFrame:
@@ -36,6 +43,17 @@ def drop_first_line(df: DataFrame, line_no: str = "line_no") -> DataFrame:
     return df.where(F.col(line_no) != 1)
 
 
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer partitions than the cluster has cores.
+
+    For steps that parse text *before* their first shuffle: a table stored
+    as one row group is otherwise parsed by a single task.  Large tables
+    have many row groups and pass through unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def block_of(line_no: str, block_size: int) -> Column:
     """Block number of a line: its line number divided by the block size."""
     return F.floor(F.col(line_no) / F.lit(block_size)).cast("long")

@@ -17,12 +17,15 @@ from pyspark.sql import functions as F
 
 from linetally.functions.parse import (
     csv_fields,
-    exact_whole_amount,
+    exact_cut,
     field,
-    is_decimal_literal,
     is_strict_int,
-    whole_amount,
+    java_trim,
+    single_precision_value,
+    whole_from_exact,
+    whole_from_single,
 )
+from linetally.functions.patterns import DECIMAL_LITERAL, anchored
 from linetally.operators.lines import distinct_lines, drop_first_line
 
 POLL_MIN_FIELDS = 4
@@ -36,21 +39,19 @@ def poll_records(lines: DataFrame, value: str = "value") -> DataFrame:
     ``reason`` is null for an accepted line, else ``blank`` (empty value),
     ``short`` (fewer than 4 fields) or ``bad_voters`` (field 3 is not a
     strict integer: headers, ``' 7'``, ``'7.0'``, ``''``, ``'n/a'``).
+    Intermediate values are separate columns so each is computed once.
     """
-    fields = csv_fields(value)
-    voters_text = field(fields, 3)
-    reason = (
+    staged = lines.withColumn("_fields", csv_fields(value))
+    fields = F.col("_fields")
+    staged = staged.withColumns({"district": field(fields, 0), "voters_text": field(fields, 3)})
+    staged = staged.withColumn(
+        "reason",
         F.when(F.col(value) == "", F.lit("blank"))
         .when(F.size(fields) < POLL_MIN_FIELDS, F.lit("short"))
-        .when(~is_strict_int(voters_text), F.lit("bad_voters"))
-    )
-    return lines.select(
-        "*",
-        field(fields, 0).alias("district"),
-        voters_text.alias("voters_text"),
-        F.when(reason.isNull(), voters_text.try_cast("long")).alias("voters"),
-        reason.alias("reason"),
+        .when(~is_strict_int(F.col("voters_text")), F.lit("bad_voters")),
     )
+    staged = staged.withColumn("voters", F.when(F.col("reason").isNull(), F.col("voters_text").try_cast("long")))
+    return staged.select(*lines.columns, "district", "voters_text", "voters", "reason")
 
 
 def tax_records(lines: DataFrame, value: str = "value", with_exact: bool = False) -> DataFrame:
@@ -59,24 +60,31 @@ def tax_records(lines: DataFrame, value: str = "value", with_exact: bool = False
     ``amount`` is the whole amount (single precision, cut toward zero, NaN
     as 0, clamped to 32 bits).  ``reason`` is null for an accepted line,
     else ``blank``, ``short`` (fewer than 5 fields) or ``bad_amount``.
+    With ``with_exact``, ``exact_amount`` is the same cut without single
+    precision.  Intermediate values are separate columns so each is
+    computed once.
     """
-    fields = csv_fields(value)
-    amount_text = field(fields, 4)
-    reason = (
+    staged = lines.withColumn("_fields", csv_fields(value))
+    fields = F.col("_fields")
+    staged = staged.withColumns(
+        {"state": field(fields, 1), "category": field(fields, 3), "amount_text": field(fields, 4)}
+    )
+    staged = staged.withColumn("_trimmed", java_trim("amount_text"))
+    staged = staged.withColumn(
+        "reason",
         F.when(F.col(value) == "", F.lit("blank"))
         .when(F.size(fields) < TAX_MIN_FIELDS, F.lit("short"))
-        .when(~is_decimal_literal(amount_text), F.lit("bad_amount"))
-    )
-    extra = [exact_whole_amount(amount_text).alias("exact_amount")] if with_exact else []
-    return lines.select(
-        "*",
-        field(fields, 1).alias("state"),
-        field(fields, 3).alias("category"),
-        amount_text.alias("amount_text"),
-        F.when(reason.isNull(), whole_amount(amount_text)).alias("amount"),
-        *extra,
-        reason.alias("reason"),
+        .when(~F.col("_trimmed").rlike(anchored(DECIMAL_LITERAL)), F.lit("bad_amount")),
     )
+    ok = F.col("reason").isNull()
+    staged = staged.withColumn("_single", F.when(ok, single_precision_value("_trimmed")))
+    staged = staged.withColumn("amount", F.when(ok, whole_from_single("_trimmed", "_single")))
+    extra = []
+    if with_exact:
+        staged = staged.withColumn("_cut", F.when(ok, exact_cut("_trimmed")))
+        staged = staged.withColumn("exact_amount", F.when(ok, whole_from_exact("_trimmed", "_cut")))
+        extra = ["exact_amount"]
+    return staged.select(*lines.columns, "state", "category", "amount_text", "amount", *extra, "reason")
 
 
 def poll_data(lines: DataFrame, columns=("file_id", "line_no", "district", "voters", "arrived_at", "reason")) -> DataFrame:
@@ -86,13 +94,13 @@ def poll_data(lines: DataFrame, columns=("file_id", "line_no", "district", "vote
     a few numbers and a short district code per line, never whole lines.
     """
     parsed = poll_records(drop_first_line(lines))
-    return distinct_lines(parsed.select(*columns), LINE_KEY)
+    return distinct_lines(parsed.select(*columns))
 
 
 def tax_data(lines: DataFrame, columns=("file_id", "line_no", "state", "category", "amount", "arrived_at", "reason")) -> DataFrame:
     """Parsed tax lines without header slots, one row per stored line key."""
     parsed = tax_records(drop_first_line(lines), with_exact="exact_amount" in columns)
-    return distinct_lines(parsed.select(*columns), LINE_KEY)
+    return distinct_lines(parsed.select(*columns))
 
 
 def accepted(records: DataFrame) -> DataFrame:

@@ -36,12 +36,11 @@ from linetally.operators.lines import (
     distinct_lines,
     pairs_across_lines,
     pairs_within,
+    spread_scan,
     with_sequence,
 )
 from linetally.sources.tables import TEXT_DOCS, TEXT_LINES, read_table
 
-LINE_KEY = ("doc_id", "line_no")
-
 # DuckDB reference pieces.  Classes use \x{..} escapes, which RE2 reads.
 _UNICODE_WORD_RE = (
     r"[^\x{9}-\x{D}\x{1C}-\x{1F}\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
@@ -85,7 +84,7 @@ def text_docs(spark: SparkSession, folder: str) -> DataFrame:
 
 def distinct_text_lines(lines: DataFrame) -> DataFrame:
     """One row per (doc_id, line_no)."""
-    return distinct_lines(lines.select("doc_id", "line_no", "line"), LINE_KEY)
+    return distinct_lines(lines.select("doc_id", "line_no", "line"))
 
 
 def word_rows(lines: DataFrame, words_of, keep=("doc_id",)) -> DataFrame:
@@ -328,7 +327,7 @@ def cleaned_pairs(lines: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> Dat
     Pairs run across line breaks and blank lines within a document, never
     across documents.
     """
-    words = lines.select("doc_id", "line_no", cleaned_words(F.col("line")).alias("_w"))
+    words = spread_scan(lines).select("doc_id", "line_no", cleaned_words(F.col("line")).alias("_w"))
     return pairs_across_lines(words, ["doc_id"], "_w", block_size=block_size)
 
 
@@ -374,7 +373,8 @@ def pair_count_carry(spark: SparkSession, folder: str, block_size: int = DEFAULT
     The result does not depend on how lines are split across tasks or
     files: order comes from ``line_no`` only.
     """
-    words = text_lines(spark, folder).select("doc_id", "line_no", single_pass_words(F.col("line")).alias("_w"))
+    lines = spread_scan(text_lines(spark, folder))
+    words = lines.select("doc_id", "line_no", single_pass_words(F.col("line")).alias("_w"))
     pairs = pairs_across_lines(words, ["doc_id"], "_w", carry_empty=False, block_size=block_size)
     return frequency_list(pairs, ("word1", "word2"))
 
@@ -627,7 +627,7 @@ WHERE p.doc_id IS NULL OR d.doc_id IS NULL
 def uncatalogued_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents with lines but no catalogue row, and catalogue rows with no lines."""
     per_doc = (
-        distinct_lines(text_lines(spark, folder).select("doc_id", "line_no"), LINE_KEY)
+        distinct_lines(text_lines(spark, folder).select("doc_id", "line_no"))
         .groupBy("doc_id")
         .agg(F.count(F.lit(1)).alias("_n"))
     )

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from linetally.functions.patterns import POLL_HEADER
 from linetally.functions.render import java_double_text, tab_line
 from linetally.operators.lines import distinct_lines, drop_first_line
-from linetally.operators.records import LINE_KEY, accepted, poll_data, poll_records, rejected
+from linetally.operators.records import accepted, poll_data, poll_records, rejected
 from linetally.sources.tables import POLL_LINES, read_table
 
 # DuckDB reference for the accepted lines every polling job starts from.
@@ -93,7 +93,7 @@ WHERE NOT (len(f) >= 4 AND regexp_full_match(f[4], '[+-]?[0-9]+'))
 def rejected_poll_rows(lines: DataFrame) -> DataFrame:
     """Quarantine rows ``(file_id, line_no, value, reason, voters_text)``."""
     parsed = poll_records(drop_first_line(lines)).select("file_id", "line_no", "value", "reason", "voters_text")
-    return distinct_lines(rejected(parsed), LINE_KEY)
+    return distinct_lines(rejected(parsed))
 
 
 def poll_rows_rejected(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,7 +109,7 @@ SELECT DISTINCT file_id, line_no, value FROM poll_lines WHERE line_no <> 1
 def poll_data_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Header-free lines: every file's lines except line 1."""
     lines = drop_first_line(poll_lines(spark, folder)).select("file_id", "line_no", "value")
-    return distinct_lines(lines, LINE_KEY)
+    return distinct_lines(lines)
 
 
 VOTER_MEAN_PER_RECORD_SQL = ACCEPTED_POLL_LINES_SQL + """
@@ -281,8 +281,7 @@ def poll_files_summary(spark: SparkSession, folder: str) -> DataFrame:
             (F.col("value") == F.lit(POLL_HEADER)).alias("is_header"),
             "voters",
             "reason",
-        ),
-        LINE_KEY,
+        )
     )
     data = F.col("line_no") != 1
     ok = data & F.col("reason").isNull()
@@ -321,8 +320,7 @@ def repeated_poll_files(spark: SparkSession, folder: str) -> DataFrame:
     lines.  Work is spread by line, so a very large file stays divided.
     """
     lines = distinct_lines(
-        poll_lines(spark, folder).select("file_id", "line_no", "file_name", "value", "arrived_at"),
-        LINE_KEY,
+        poll_lines(spark, folder).select("file_id", "line_no", "file_name", "value", "arrived_at")
     )
     files = lines.groupBy("file_id").agg(
         F.first("file_name").alias("file_name"),
