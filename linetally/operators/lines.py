@@ -180,3 +180,25 @@ def pairs_across_lines(
         .select(*group, F.col("_carried").alias("word1"), F.col("_first").alias("word2"))
     )
     return inside.unionByName(across)
+
+
+def lag_in_order(df: DataFrame, order: Sequence[str], value: str, out: str) -> DataFrame:
+    """Add ``out``: ``value`` of the previous row in the global ``order``.
+
+    A distributed lag without a single-task window: rows are range-partitioned
+    on ``order``, lagged inside each partition, and each partition's first
+    row takes the last value of the nearest earlier non-empty partition from
+    a table with one row per partition.
+    """
+    order = list(order)
+    ranged = df.repartitionByRange(*order).withColumn("_lag_part", F.spark_partition_id())
+    in_part = Window.partitionBy("_lag_part").orderBy(*order)
+    local = ranged.withColumn(out, F.lag(value).over(in_part)).withColumn("_lag_head", F.row_number().over(in_part) == 1)
+    ends = local.groupBy("_lag_part").agg(F.max_by(F.col(value), F.struct(*order)).alias("_lag_part_last"))
+    before = Window.orderBy("_lag_part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ends.select("_lag_part", F.last("_lag_part_last").over(before).alias("_lag_before"))
+    return (
+        local.join(F.broadcast(carried), "_lag_part")
+        .withColumn(out, F.when(F.col("_lag_head"), F.col("_lag_before")).otherwise(F.col(out)))
+        .drop("_lag_part", "_lag_head", "_lag_before")
+    )

@@ -34,6 +34,7 @@ from linetally.functions.text import (
 from linetally.operators.lines import (
     DEFAULT_BLOCK_SIZE,
     distinct_lines,
+    lag_in_order,
     pairs_across_lines,
     pairs_within,
     spread_scan,
@@ -386,22 +387,30 @@ def pair_count_carry_across_files(spark: SparkSession, folder: str, block_size:
     in whatever order its tasks run.  This version fixes that order to the
     corpus order (documents by ``doc_id``, lines by ``line_no``), so the
     carry also links the last word of one document to the first word of the
-    next, and the result is repeatable.  Documents are numbered into one
-    global line order via a per-document offset (a table with one row per
-    document), then the block carry runs over that order.
+    next, and the result is repeatable.
+
+    Pairs inside documents come from the block-wise carry; the links
+    between documents come from one summary row per document (its first
+    and last word), lagged in ``doc_id`` order with a distributed lag.
     """
-    lines = distinct_text_lines(text_lines(spark, folder))
-    ranked = with_sequence(lines, ["doc_id"], "line_no", "_seq", block_size)
-    sizes = ranked.groupBy("doc_id").agg(F.max("_seq").alias("_n"))
-    before = Window.orderBy("doc_id").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("doc_id", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    ordered = ranked.join(offsets, "doc_id").select(
-        F.lit(0).alias("_all"),
-        (F.col("_off") + F.col("_seq")).alias("_pos"),
-        single_pass_words(F.col("line")).alias("_w"),
+    lines = spread_scan(text_lines(spark, folder))
+    words = lines.select("doc_id", "line_no", single_pass_words(F.col("line")).alias("_w"))
+    inside = pairs_across_lines(words, ["doc_id"], "_w", carry_empty=False, block_size=block_size)
+    with_words = F.when(F.size("_w") > 0, F.col("line_no"))
+    docs = (
+        words.groupBy("doc_id")
+        .agg(
+            F.min_by(F.try_element_at("_w", F.lit(1)), with_words).alias("_first"),
+            F.max_by(F.try_element_at("_w", F.lit(-1)), with_words).alias("_last"),
+        )
+        .where(F.col("_first").isNotNull())
+    )
+    links = (
+        lag_in_order(docs, ["doc_id"], "_last", "_carried")
+        .where(F.col("_carried").isNotNull() & (F.col("_carried") != ""))
+        .select(F.col("_carried").alias("word1"), F.col("_first").alias("word2"))
     )
-    pairs = pairs_across_lines(ordered, ["_all"], "_w", order="_pos", carry_empty=False, block_size=block_size)
-    return frequency_list(pairs.drop("_all"), ("word1", "word2"))
+    return frequency_list(inside.select("word1", "word2").unionByName(links), ("word1", "word2"))
 
 
 def pair_counts(lines: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from linetally.operators.lines import pairs_across_lines, with_sequence
+from linetally.operators.lines import lag_in_order, pairs_across_lines, with_sequence
 
 
 def _random_lines(seed: int, n_docs: int = 4, n_lines: int = 60):
@@ -75,3 +75,14 @@ def test_pairs_do_not_depend_on_partitioning(spark):
         df = base.repartition(parts)
         results.append(sorted(tuple(r) for r in pairs_across_lines(df, ["doc_id"], "w", block_size=2).collect()))
     assert results[0] == results[1]
+
+
+@pytest.mark.parametrize("parts", [1, 3, 8])
+def test_lag_in_order_matches_sorted_lag(spark, parts):
+    rnd = random.Random(parts)
+    rows = [(k, f"v{k}") for k in rnd.sample(range(10_000), 300)]
+    df = spark.createDataFrame(rows, "k long, v string").repartition(parts)
+    got = {r.k: r.prev for r in lag_in_order(df, ["k"], "v", "prev").collect()}
+    ordered = sorted(rows)
+    want = {k: (ordered[i - 1][1] if i else None) for i, (k, _) in enumerate(ordered)}
+    assert got == want

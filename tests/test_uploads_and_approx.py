@@ -147,3 +147,23 @@ def test_hot_document_is_split_by_blocks(spark, small_dir):
     plan = pairs._jdf.queryExecution().executedPlan().toString()
     assert "_blk" in plan
     assert pairs.where(F.col("word1").isNull()).count() == 0
+
+
+def test_carry_across_files_matches_brute_force(spark, odd_dir):
+    """One carry over all documents in doc_id order, empty carried words start nothing."""
+    from linetally.functions.text import single_pass_words
+
+    lines = corpus.distinct_text_lines(corpus.text_lines(spark, odd_dir))
+    rows = lines.select("doc_id", "line_no", single_pass_words(F.col("line")).alias("w")).collect()
+    pairs = Counter()
+    carry = None
+    for r in sorted(rows, key=lambda r: (r.doc_id, r.line_no)):
+        if not r.w:
+            continue
+        if carry:
+            pairs[(carry, r.w[0])] += 1
+        for a, b in zip(r.w, r.w[1:]):
+            pairs[(a, b)] += 1
+        carry = r.w[-1]
+    got = {(r.word1, r.word2): r.freq for r in corpus.pair_count_carry_across_files(spark, odd_dir, block_size=5).collect()}
+    assert got == dict(pairs)
