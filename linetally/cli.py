@@ -17,6 +17,11 @@ pair_count_raw         ``count/`` word1 word2<TAB>count; ``sort/`` count<TAB>wor
 pair_count_cleaned     ``cleaned/`` the cleaned corpus; ``sort/`` count<TAB>word1 word2
 pair_count_carry       ``tuple/`` (count,word1 word2), one part file
 =====================  ==========================================================
+
+Jobs listed in :data:`linetally.plans.exports.EXPORTS` (header-free lines,
+quarantine tables, the deduplicated corpus, the cleaned corpus, rendered
+result lines) instead read a folder of stored tables as input and write
+their result straight to the output path.
 """
 
 from __future__ import annotations
@@ -29,7 +34,7 @@ from pyspark.sql import functions as F
 from linetally.functions.render import java_double_text
 from linetally.functions.text import cleaned_words, single_pass_words, tokenizer_words, ascii_words
 from linetally.operators.lines import pairs_across_lines, pairs_within
-from linetally.plans import corpus, tax, voting
+from linetally.plans import corpus, exports, tax, voting
 from linetally.sources import sinks, storage
 from linetally.sources.text_files import read_corpus_files, read_numbered_lines
 
@@ -43,6 +48,9 @@ def _pair_label() -> F.Column:
 
 
 def run(spark: SparkSession, job: str, source: str, out: str) -> None:
+    if job in exports.EXPORTS:
+        exports.export(spark, job, source, out)
+        return
     if storage.exists(spark, out):
         raise FileExistsError(f"output folder {out} already exists")
     if job in ("voters_by_district", "voter_mean_per_record", "voter_mean_per_district"):

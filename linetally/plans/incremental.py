@@ -1,18 +1,19 @@
 """Stored totals updated by scheduled batch runs over newly arrived files.
 
-A store is a folder of runs.  Run ``n`` writes
+A store is a folder of runs.  Attempt ``a`` of run ``n`` writes
 
-* ``run=n/totals``: the full totals table after merging this run;
-* ``run=n/files``:  the file ids this run merged;
-* ``run=n/_COMMITTED``: an empty marker, written last.
+* ``run=n/attempt=a/totals``: the full totals table after merging this run;
+* ``run=n/attempt=a/files``:  the file ids this run merged;
+* ``run=n/attempt=a/_COMMITTED``: an empty marker, written last.
 
 A run reads the latest committed totals, drops lines of every file already
 listed by a committed run (anti-join on ``file_id``, a table with one row
 per file), aggregates the new files, and merges the aggregate into the
-totals by key (a full outer join on the small totals table).  A run that
-died before its marker is ignored and redone under the same number, so a
-failed run leaves no trace; rerunning a finished run finds no new files
-and adds nothing.
+totals by key (a full outer join on the small totals table).  An attempt
+that died before its marker is never read; the run is redone under the
+same number in a new attempt folder, so nothing is deleted and a failed run
+leaves no visible trace.  Rerunning a finished run finds no new files and
+adds nothing.
 """
 
 from __future__ import annotations
@@ -28,9 +29,6 @@ from linetally.operators.records import LINE_KEY, accepted, poll_data, tax_data
 from linetally.sources import storage
 from linetally.sources.tables import POLL_LINES, TAX_LINES, read_table
 
-COMMITTED = "_COMMITTED"
-
-
 @dataclass(frozen=True)
 class Measure:
     """A stored column and how two partial values combine."""
@@ -57,24 +55,31 @@ class TotalsStore:
     measures: tuple[Measure, ...]
     schema: str
 
-    def committed_runs(self) -> list[int]:
-        runs = []
+    def committed(self) -> dict[int, str]:
+        """Run number -> folder of its committed attempt."""
+        runs = {}
         for name in storage.child_names(self.spark, self.root):
-            if name.startswith("run=") and storage.exists(self.spark, f"{self.root}/{name}/{COMMITTED}"):
-                runs.append(int(name[4:]))
-        return sorted(runs)
+            if not name.startswith("run="):
+                continue
+            attempts = storage.committed_children(self.spark, f"{self.root}/{name}", "attempt=")
+            if attempts:
+                runs[int(name[4:])] = f"{self.root}/{name}/{attempts[0]}"
+        return dict(sorted(runs.items()))
+
+    def committed_runs(self) -> list[int]:
+        return list(self.committed())
 
     def totals(self) -> DataFrame:
-        runs = self.committed_runs()
+        runs = self.committed()
         if not runs:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.parquet(f"{self.root}/run={runs[-1]}/totals")
+        return self.spark.read.parquet(f"{runs[max(runs)]}/totals")
 
     def merged_files(self) -> DataFrame:
-        runs = self.committed_runs()
+        runs = self.committed()
         if not runs:
             return self.spark.createDataFrame([], "file_id bigint")
-        return self.spark.read.parquet(*[f"{self.root}/run={r}/files" for r in runs])
+        return self.spark.read.parquet(*[f"{folder}/files" for folder in runs.values()])
 
     def merge_run(self, lines: DataFrame, aggregate: Callable[[DataFrame], DataFrame]) -> int | None:
         """Merge the files of ``lines`` not merged yet; return the run number.
@@ -88,18 +93,20 @@ class TotalsStore:
             return None
         runs = self.committed_runs()
         run = (runs[-1] + 1) if runs else 0
-        folder = f"{self.root}/run={run}"
+        folder = f"{self.root}/run={run}/{storage.new_name('attempt=')}"
         batch = aggregate(new_lines)
         old = self.totals()
         merged = old.alias("o").join(batch.alias("n"), list(self.keys), "full").select(
             *self.keys,
             *[m.combine(F.col(f"o.{m.name}"), F.col(f"n.{m.name}")).alias(m.name) for m in self.measures],
         )
-        # Materialise the new totals before writing file ids and the marker,
-        # so the run is committed only after all of its output exists.
-        merged.write.mode("overwrite").parquet(f"{folder}/totals")
-        new_files.write.mode("overwrite").parquet(f"{folder}/files")
-        storage.touch(self.spark, f"{folder}/{COMMITTED}")
+        # The marker is written last, so the run counts only once all of its
+        # output exists.
+        def write(path: str) -> None:
+            merged.write.parquet(f"{path}/totals")
+            new_files.write.parquet(f"{path}/files")
+
+        storage.write_committed(self.spark, folder, write)
         return run
 
 

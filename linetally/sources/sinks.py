@@ -5,8 +5,10 @@
 * a bare number;
 * plain lines (header-free CSV, cleaned corpus).
 
-Result folders must not exist beforehand (Spark's ``errorifexists``); only
-the line copies overwrite.  A single ordered part file is produced by
+Every writer here creates a new folder and fails if it exists (Spark's
+``errorifexists``); nothing is deleted.  Results that a rerun replaces are
+written as versions (see :func:`linetally.sources.storage.write_version`).
+A single ordered part file is produced by
 sorting in parallel, checkpointing the sorted partitions to the shared
 checkpoint folder, and letting one task stream them out in order, so the
 sort itself never runs in one task.
@@ -48,10 +50,10 @@ def write_scalar(df: DataFrame, column: str, path: str) -> None:
 
 
 def write_lines(df: DataFrame, column: str, path: str) -> None:
-    """Plain lines into one folder, replacing what it held."""
-    write_text(df.select(F.col(column).alias("value")), path, mode="overwrite")
+    """Plain lines into a new folder."""
+    write_text(df.select(F.col(column).alias("value")), path)
 
 
 def write_documents(df: DataFrame, doc_id: str, text: str, path: str) -> None:
-    """Each document's text in its own folder ``<doc_id>=<id>``, replacing earlier output."""
-    df.select(doc_id, F.col(text).alias("value")).write.mode("overwrite").partitionBy(doc_id).text(path)
+    """Each document's text in its own folder ``<doc_id>=<id>`` under a new folder."""
+    df.select(doc_id, F.col(text).alias("value")).write.mode("errorifexists").partitionBy(doc_id).text(path)

@@ -5,12 +5,19 @@ checkpoints, stored totals, merged-file lists) lives under the folder the
 cluster names in ``spark.checkpoint.dir``.  Paths go through Hadoop's
 ``FileSystem`` of the session, so they work on HDFS, object stores and
 local disks alike.
+
+Nothing here deletes.  A result that a rerun must *replace* is written as a
+new version folder ``v=<time>-<id>`` with a ``_COMMITTED`` marker written
+last; readers take the newest committed version.  A half-written version
+(no marker) is never read, so a failed run leaves nothing visible.
 """
 
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -71,3 +78,38 @@ def work_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the work root for one run of ``name``."""
     return f"{work_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+COMMITTED = "_COMMITTED"
+
+
+def new_name(prefix: str) -> str:
+    """A fresh folder name that sorts after every earlier one from this clock."""
+    return f"{prefix}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def committed_children(spark: SparkSession, root: str, prefix: str) -> list[str]:
+    """Names under ``root`` starting with ``prefix`` that hold a commit marker, oldest first."""
+    return [
+        name
+        for name in child_names(spark, root)
+        if name.startswith(prefix) and exists(spark, f"{root}/{name}/{COMMITTED}")
+    ]
+
+
+def write_committed(spark: SparkSession, folder: str, write: Callable[[str], None]) -> str:
+    """Run ``write(folder)`` into a new folder, then mark it committed."""
+    write(folder)
+    touch(spark, f"{folder}/{COMMITTED}")
+    return folder
+
+
+def write_version(spark: SparkSession, root: str, write: Callable[[str], None]) -> str:
+    """Write a new committed version under ``root``; earlier versions stay."""
+    return write_committed(spark, f"{root.rstrip('/')}/{new_name('v=')}", write)
+
+
+def latest_version(spark: SparkSession, root: str) -> str | None:
+    """Path of the newest committed version under ``root``, or None."""
+    versions = committed_children(spark, root, "v=")
+    return f"{root.rstrip('/')}/{versions[-1]}" if versions else None

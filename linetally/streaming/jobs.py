@@ -5,13 +5,14 @@ Shape of every job: a file stream over the stored table -> narrow parse ->
 from the original still counts once) -> ``foreachBatch`` that writes the
 batch's contribution into sink tables.
 
-Sinks are *batch folders*: micro-batch ``n`` writes only to
-``<sink>/batch=n``, overwriting it.  Spark replays an unfinished batch with
-the same id and the same rows after a restart, so a replay replaces its own
-earlier partial output and nothing counts twice; committed batches are
-never re-run.  Totals sinks hold per-batch partial sums (a delta log);
-reading them sums the deltas per key, and :func:`compact_totals` folds the
-log into one folder when it grows long.
+Sinks are *batch folders*: micro-batch ``n`` writes a new attempt folder
+``<sink>/batch=n/attempt=...`` and marks it committed when complete.
+Spark replays an unfinished batch with the same id and the same rows after
+a restart; readers take exactly one committed attempt per batch id, so a
+replay never counts twice and nothing is ever deleted.  Totals sinks hold
+per-batch partial sums (a delta log); reading them sums the deltas per key,
+and :func:`compact_totals` folds the log into one version folder when it
+grows long.
 
 No watermark is used: files arrive days or months late and no line may be
 dropped for lateness, so the copy-removal state keeps every line key.  At
@@ -58,15 +59,29 @@ def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trig
 
 
 def write_batch(df: DataFrame, sink: str, batch_id: int) -> None:
-    """Write one micro-batch's rows to ``<sink>/batch=<id>``, replacing a replay."""
-    df.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+    """Write one micro-batch's rows as a new committed attempt of batch ``batch_id``."""
+    folder = f"{sink}/batch={batch_id:012d}/{storage.new_name('attempt=')}"
+    storage.write_committed(df.sparkSession, folder, lambda path: df.write.parquet(path))
+
+
+def batch_paths(spark: SparkSession, sink: str) -> list[str]:
+    """One committed attempt per batch id (replays of a batch hold equal rows)."""
+    paths = []
+    for batch in storage.child_names(spark, sink):
+        if not batch.startswith("batch="):
+            continue
+        attempts = storage.committed_children(spark, f"{sink}/{batch}", "attempt=")
+        if attempts:
+            paths.append(f"{sink}/{batch}/{attempts[0]}")
+    return paths
 
 
 def read_batches(spark: SparkSession, sink: str, schema: str) -> DataFrame:
     """All rows written to a batch-folder sink (empty if none yet)."""
-    if not storage.exists(spark, sink):
+    paths = batch_paths(spark, sink)
+    if not paths:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(sink).select(*[f.split()[0] for f in schema.split(",")])
+    return spark.read.schema(schema).parquet(*paths).select(*[f.split()[0] for f in schema.split(",")])
 
 
 def summed(spark: SparkSession, sink: str, keys: Sequence[str], schema: str, measures: Sequence[str]) -> DataFrame:
@@ -76,9 +91,10 @@ def summed(spark: SparkSession, sink: str, keys: Sequence[str], schema: str, mea
 
 
 def compact_totals(spark: SparkSession, sink: str, keys: Sequence[str], schema: str,
-                   measures: Sequence[str], into: str) -> None:
-    """Fold a delta log into one folder (e.g. between stream runs)."""
-    summed(spark, sink, keys, schema, measures).write.mode("overwrite").parquet(into)
+                   measures: Sequence[str], into: str) -> str:
+    """Fold a delta log into a new committed version under ``into``; returns its path."""
+    totals = summed(spark, sink, keys, schema, measures)
+    return storage.write_version(spark, into, lambda path: totals.write.parquet(path))
 
 
 def _use_rocksdb_state(spark: SparkSession) -> None:

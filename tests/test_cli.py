@@ -78,3 +78,31 @@ def test_clean_corpus_layout(spark, inputs):
     out = f"{inputs}/out/cleaned_only"
     run(spark, "word_count_cleaned", f"{inputs}/text", out)
     assert "".join(lines_of(f"{out}/cleaned")) == "the cat hat the cat hat the cat  hat the end "
+
+
+def test_exports_from_tables(spark, small_dir, inputs):
+    import pyarrow.parquet as pq
+
+    out = f"{inputs}/exports"
+    for job in ("poll_data_lines", "poll_rows_rejected", "corpus_lines_deduplicated", "clean_corpus",
+                "voter_totals_tab_text", "word_counts_tuple_text", "voter_mean_scalar_text"):
+        run(spark, job, small_dir, f"{out}/{job}")
+    # Replacing outputs may run twice; new-folder outputs may not.
+    run(spark, "poll_data_lines", small_dir, f"{out}/poll_data_lines")
+    run(spark, "corpus_lines_deduplicated", small_dir, f"{out}/corpus_lines_deduplicated")
+    with pytest.raises(Exception):
+        run(spark, "voter_totals_tab_text", small_dir, f"{out}/voter_totals_tab_text")
+    from linetally.plans.exports import latest
+
+    versions = [n for n in os.listdir(f"{out}/poll_data_lines") if n.startswith("v=")]
+    assert len(versions) == 2
+    data = lines_of(latest(spark, f"{out}/poll_data_lines"))
+    assert len(data) == spark.read.parquet(f"{small_dir}/poll_lines.parquet").where("line_no <> 1").select("file_id", "line_no").distinct().count()
+    dedup = pq.read_table(latest(spark, f"{out}/corpus_lines_deduplicated")).num_rows
+    assert dedup == spark.read.parquet(f"{small_dir}/text_lines.parquet").select("doc_id", "line_no").distinct().count()
+    tuples = lines_of(f"{out}/word_counts_tuple_text")
+    counts = [int(t[1:t.index(",")]) for t in tuples]
+    assert counts == sorted(counts, reverse=True)
+    assert len(glob.glob(f"{out}/word_counts_tuple_text/part-*")) == 1
+    assert len(lines_of(f"{out}/voter_mean_scalar_text")) == 1
+    assert glob.glob(f"{latest(spark, f'{out}/clean_corpus')}/doc_id=*/part-*")

@@ -79,12 +79,13 @@ def test_stream_with_stops_equals_batch(spark, odd_dir, table, index):
     assert got == want
 
 
-def test_replayed_batch_overwrites_its_own_output(spark):
+def test_replayed_batch_counts_once(spark):
     sink = tempfile.mkdtemp(prefix="sink-") + "/totals"
     first = spark.createDataFrame([("a", 1), ("b", 2)], jobs.VOTER_DELTA_SCHEMA)
     jobs.write_batch(first, sink, 0)
     jobs.write_batch(first, sink, 1)
     jobs.write_batch(first, sink, 1)  # replay of batch 1 after a failure
+    first.write.parquet(f"{sink}/batch=000000000002/attempt=0-unfinished")  # died before its marker
     got = {r.district: r.total_voters for r in jobs.summed(spark, sink, ["district"], jobs.VOTER_DELTA_SCHEMA, ["total_voters"]).collect()}
     assert got == {"a": 2, "b": 4}
 
@@ -103,8 +104,7 @@ def test_incremental_runs_resume_and_ignore_repeats(spark, odd_dir):
     cutoffs = incremental.arrival_cutoffs(lines, 3)
     store.merge_run(lines.where(F.col("arrived_at") <= F.lit(cutoffs[0])), incremental.aggregate_voters)
     # A run that dies after writing its totals but before its marker is ignored.
-    broken = f"{root}/run=1/totals"
-    store.totals().write.parquet(broken)
+    store.totals().write.parquet(f"{root}/run=1/attempt=0-broken/totals")
     assert store.committed_runs() == [0]
     for cutoff in cutoffs[1:]:
         store.merge_run(lines.where(F.col("arrived_at") <= F.lit(cutoff)), incremental.aggregate_voters)
