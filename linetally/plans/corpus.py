@@ -42,7 +42,7 @@ from linetally.operators.lines import (
 )
 from linetally.sources.tables import TEXT_DOCS, TEXT_LINES, read_table
 
-# DuckDB reference pieces.  Classes use \x{..} escapes, which RE2 reads.
+# DuckDB test SQL pieces.  Classes use \x{..} escapes, which RE2 reads.
 _UNICODE_WORD_RE = (
     r"[^\x{9}-\x{D}\x{1C}-\x{1F}\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+"

@@ -24,7 +24,7 @@ from linetally.operators.lines import distinct_lines, drop_first_line
 from linetally.operators.records import accepted, poll_data, poll_records, rejected
 from linetally.sources.tables import POLL_LINES, read_table
 
-# DuckDB reference for the accepted lines every polling job starts from.
+# DuckDB test SQL for the accepted lines every polling job starts from.
 ACCEPTED_POLL_LINES_SQL = """
 WITH lines AS (
     SELECT DISTINCT file_id, line_no, value, arrived_at FROM poll_lines WHERE line_no <> 1

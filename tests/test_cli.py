@@ -106,3 +106,28 @@ def test_exports_from_tables(spark, small_dir, inputs):
     assert len(glob.glob(f"{out}/word_counts_tuple_text/part-*")) == 1
     assert len(lines_of(f"{out}/voter_mean_scalar_text")) == 1
     assert glob.glob(f"{latest(spark, f'{out}/clean_corpus')}/doc_id=*/part-*")
+
+
+def test_line_numbers_survive_many_splits(spark):
+    """A file cut into many input splits still gets its lines numbered in file order."""
+    from linetally.sources.text_files import read_numbered_lines
+
+    root = tempfile.mkdtemp(prefix="splits-")
+    with open(f"{root}/big.txt", "w", encoding="utf-8") as f:
+        for i in range(1, 50_001):
+            f.write(f"line {i}\n" if i % 7 else "\n")
+    with open(f"{root}/small.txt", "w", encoding="utf-8") as f:
+        f.write("a\r\nb\rc\n")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        df = read_numbered_lines(spark, root)
+        assert spark.read.text(root).rdd.getNumPartitions() > 10
+        rows = df.collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    big = sorted((r.line_no, r.value) for r in rows if r.file_name.endswith("big.txt"))
+    assert big == [(i, f"line {i}" if i % 7 else "") for i in range(1, 50_001)]
+    small = sorted((r.line_no, r.value) for r in rows if r.file_name.endswith("small.txt"))
+    assert small == [(1, "a"), (2, "b"), (3, "c")]
+    assert len({r.file_id for r in rows}) == 2
