@@ -270,30 +270,48 @@ FROM flagged GROUP BY file_id
 """
 
 
+def file_attributes(lines: DataFrame) -> DataFrame:
+    """``(file_id, file_name, arrived_at)``, one row per file.
+
+    A whole-row ``distinct`` collapses to about one row per file inside each
+    map task, so only that little reaches the per-file aggregate; picking
+    the name with a string aggregate over every line would sort all lines.
+    """
+    per_file = lines.select("file_id", "file_name", "arrived_at").distinct()
+    return per_file.groupBy("file_id").agg(
+        F.min("file_name").alias("file_name"), F.min("arrived_at").alias("arrived_at")
+    )
+
+
 def poll_files_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Per received file: lines, header present, accepted and rejected lines, voters."""
+    """Per received file: lines, header present, accepted and rejected lines, voters.
+
+    Line counts come from a hash aggregate over narrow per-line flags; the
+    file name and arrival come from :func:`file_attributes`, joined on
+    ``file_id`` (both sides have one row per file).
+    """
+    raw = poll_lines(spark, folder)
     lines = distinct_lines(
-        poll_records(poll_lines(spark, folder)).select(
+        poll_records(raw).select(
             "file_id",
             "line_no",
-            "file_name",
-            "arrived_at",
             (F.col("value") == F.lit(POLL_HEADER)).alias("is_header"),
             "voters",
-            "reason",
+            F.col("reason").isNull().alias("parsed"),
         )
     )
     data = F.col("line_no") != 1
-    ok = data & F.col("reason").isNull()
-    return lines.groupBy("file_id").agg(
-        F.first("file_name").alias("file_name"),
-        F.first("arrived_at").alias("arrived_at"),
+    ok = data & F.col("parsed")
+    counts = lines.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.coalesce(F.max(F.when(~data, F.col("is_header"))), F.lit(False)).alias("has_header"),
         F.count(F.when(ok, 1)).alias("n_accepted"),
         F.count(F.when(data & ~ok, 1)).alias("n_rejected"),
         F.coalesce(F.sum(F.when(ok, F.col("voters"))), F.lit(0).cast("long")).alias("voters_total"),
     )
+    return counts.join(file_attributes(raw), "file_id").select(
+        "file_id", "file_name", "arrived_at", "n_lines", "has_header", "n_accepted", "n_rejected", "voters_total"
+    )
 
 
 REPEATED_POLL_FILES_SQL = """
@@ -319,14 +337,10 @@ def repeated_poll_files(spark: SparkSession, folder: str) -> DataFrame:
     equal (smallest equals largest), and every copy has the same number of
     lines.  Work is spread by line, so a very large file stays divided.
     """
-    lines = distinct_lines(
-        poll_lines(spark, folder).select("file_id", "line_no", "file_name", "value", "arrived_at")
-    )
-    files = lines.groupBy("file_id").agg(
-        F.first("file_name").alias("file_name"),
-        F.first("arrived_at").alias("arrived_at"),
-        F.count(F.lit(1)).alias("n_lines"),
-    )
+    raw = poll_lines(spark, folder)
+    lines = distinct_lines(raw.select("file_id", "line_no", "value"))
+    sizes = lines.groupBy("file_id").agg(F.count(F.lit(1)).alias("n_lines"))
+    files = file_attributes(raw).join(sizes, "file_id")
     names = (
         files.groupBy("file_name")
         .agg(
@@ -337,17 +351,18 @@ def repeated_poll_files(spark: SparkSession, folder: str) -> DataFrame:
         )
         .where(F.col("n_files") >= 2)
     )
+    copies = files.join(names.select("file_name", "n_files"), "file_name").select("file_id", "file_name", "n_files")
     per_line = (
-        lines.join(names.select("file_name", "n_files"), "file_name", "left_semi")
+        lines.join(copies, "file_id")
         .groupBy("file_name", "line_no")
         .agg(
             F.count(F.lit(1)).alias("copies"),
+            F.first("n_files").alias("n_files"),
             (F.min("value") == F.max("value")).alias("same_value"),
         )
     )
     mismatched = (
-        per_line.join(names.select("file_name", "n_files"), "file_name")
-        .where((F.col("copies") != F.col("n_files")) | ~F.col("same_value"))
+        per_line.where((F.col("copies") != F.col("n_files")) | ~F.col("same_value"))
         .select("file_name")
         .distinct()
         .withColumn("_mismatch", F.lit(True))
