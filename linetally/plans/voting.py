@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from linetally.functions.patterns import POLL_HEADER
 from linetally.functions.render import java_double_text, tab_line
+from linetally.operators.deliveries import delivery_summary, repeated_files
 from linetally.operators.lines import distinct_lines, drop_first_line
 from linetally.operators.records import accepted, poll_data, poll_records, rejected
 from linetally.sources.tables import POLL_LINES, read_table
@@ -270,48 +271,10 @@ FROM flagged GROUP BY file_id
 """
 
 
-def file_attributes(lines: DataFrame) -> DataFrame:
-    """``(file_id, file_name, arrived_at)``, one row per file.
-
-    A whole-row ``distinct`` collapses to about one row per file inside each
-    map task, so only that little reaches the per-file aggregate; picking
-    the name with a string aggregate over every line would sort all lines.
-    """
-    per_file = lines.select("file_id", "file_name", "arrived_at").distinct()
-    return per_file.groupBy("file_id").agg(
-        F.min("file_name").alias("file_name"), F.min("arrived_at").alias("arrived_at")
-    )
-
-
 def poll_files_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Per received file: lines, header present, accepted and rejected lines, voters.
-
-    Line counts come from a hash aggregate over narrow per-line flags; the
-    file name and arrival come from :func:`file_attributes`, joined on
-    ``file_id`` (both sides have one row per file).
-    """
+    """Per received file: lines, header present, accepted and rejected lines, voters."""
     raw = poll_lines(spark, folder)
-    lines = distinct_lines(
-        poll_records(raw).select(
-            "file_id",
-            "line_no",
-            (F.col("value") == F.lit(POLL_HEADER)).alias("is_header"),
-            "voters",
-            F.col("reason").isNull().alias("parsed"),
-        )
-    )
-    data = F.col("line_no") != 1
-    ok = data & F.col("parsed")
-    counts = lines.groupBy("file_id").agg(
-        F.count(F.lit(1)).alias("n_lines"),
-        F.coalesce(F.max(F.when(~data, F.col("is_header"))), F.lit(False)).alias("has_header"),
-        F.count(F.when(ok, 1)).alias("n_accepted"),
-        F.count(F.when(data & ~ok, 1)).alias("n_rejected"),
-        F.coalesce(F.sum(F.when(ok, F.col("voters"))), F.lit(0).cast("long")).alias("voters_total"),
-    )
-    return counts.join(file_attributes(raw), "file_id").select(
-        "file_id", "file_name", "arrived_at", "n_lines", "has_header", "n_accepted", "n_rejected", "voters_total"
-    )
+    return delivery_summary(raw, poll_records(raw), POLL_HEADER, "voters", "voters_total")
 
 
 REPEATED_POLL_FILES_SQL = """
@@ -329,51 +292,8 @@ FROM files GROUP BY file_name HAVING COUNT(*) >= 2
 
 
 def repeated_poll_files(spark: SparkSession, folder: str) -> DataFrame:
-    """File names received under two or more file ids, and whether the copies match.
-
-    Exact comparison without assembling any file: lines of repeated names
-    are grouped by ``(file_name, line_no)``; the copies are identical when
-    every such group holds one line from each copy and all its values are
-    equal (smallest equals largest), and every copy has the same number of
-    lines.  Work is spread by line, so a very large file stays divided.
-    """
-    raw = poll_lines(spark, folder)
-    lines = distinct_lines(raw.select("file_id", "line_no", "value"))
-    sizes = lines.groupBy("file_id").agg(F.count(F.lit(1)).alias("n_lines"))
-    files = file_attributes(raw).join(sizes, "file_id")
-    names = (
-        files.groupBy("file_name")
-        .agg(
-            F.count(F.lit(1)).alias("n_files"),
-            F.min("arrived_at").alias("first_arrived_at"),
-            F.max("arrived_at").alias("last_arrived_at"),
-            (F.min("n_lines") == F.max("n_lines")).alias("same_length"),
-        )
-        .where(F.col("n_files") >= 2)
-    )
-    copies = files.join(names.select("file_name", "n_files"), "file_name").select("file_id", "file_name", "n_files")
-    per_line = (
-        lines.join(copies, "file_id")
-        .groupBy("file_name", "line_no")
-        .agg(
-            F.count(F.lit(1)).alias("copies"),
-            F.first("n_files").alias("n_files"),
-            (F.min("value") == F.max("value")).alias("same_value"),
-        )
-    )
-    mismatched = (
-        per_line.where((F.col("copies") != F.col("n_files")) | ~F.col("same_value"))
-        .select("file_name")
-        .distinct()
-        .withColumn("_mismatch", F.lit(True))
-    )
-    return names.join(mismatched, "file_name", "left").select(
-        "file_name",
-        "n_files",
-        "first_arrived_at",
-        "last_arrived_at",
-        (F.col("same_length") & F.col("_mismatch").isNull()).alias("identical"),
-    )
+    """Polling files received more than once under one name, and whether the copies match."""
+    return repeated_files(poll_lines(spark, folder))
 
 
 VOTER_TOTALS_TAB_TEXT_SQL = ACCEPTED_POLL_LINES_SQL + """
