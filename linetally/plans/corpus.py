@@ -682,10 +682,14 @@ def duplicate_documents(spark: SparkSession, folder: str, block_size: int = DEFA
     character count and two independent 64-bit hash sums over
     ``(position, line)``; sums are order-free to compute, so a document is
     fingerprinted in pieces without ever being assembled.  Documents with
-    equal fingerprints (128 hash bits plus both counts) are copies.
+    equal fingerprints are then checked line by line against the smallest
+    doc_id of their group (a join on ``(group, position)``, so no group is
+    gathered in one task).  Members that differ would form a new group
+    under their own smallest doc_id and be checked again; only the number
+    of such members reaches the driver, so the result is exact.
     """
     lines = text_lines(spark, folder).select("doc_id", "line_no", "line")
-    ranked = with_sequence(lines, ["doc_id"], "line_no", "_seq", block_size)
+    ranked = with_sequence(lines, ["doc_id"], "line_no", "_seq", block_size).select("doc_id", "_seq", "line")
     h1 = F.xxhash64(F.lit("a"), "_seq", "line").cast("decimal(20,0)")
     h2 = F.xxhash64(F.lit("b"), "_seq", "line").cast("decimal(20,0)")
     prints = ranked.groupBy("doc_id").agg(
@@ -695,16 +699,33 @@ def duplicate_documents(spark: SparkSession, folder: str, block_size: int = DEFA
         F.sum(h2).alias("_h2"),
     )
     key = ["n_lines", "_chars", "_h1", "_h2"]
-    groups = prints.groupBy(*key).agg(
-        F.min("doc_id").alias("canonical_doc_id"), F.count(F.lit(1)).alias("n_copies")
-    ).where(F.col("n_copies") > 1)
-    return prints.join(groups, key).select("doc_id", "canonical_doc_id", "n_copies", "n_lines")
-
-
-# Column orders of the streamed counts (word first, count last).
-WORD_COUNT_CLEANED_STREAM_SQL = CLEANED_WORDS_SQL + """
-SELECT word, COUNT(*) AS freq FROM words GROUP BY word
-"""
-PAIR_COUNT_RAW_STREAM_SQL = PAIR_COUNT_RAW_SQL.replace(
-    "SELECT COUNT(*) AS freq, word1, word2 FROM pairs", "SELECT word1, word2, COUNT(*) AS freq FROM pairs"
-)
+    # Tentative groups: equal fingerprints, at least two documents.  Group
+    # sizes are an aggregate joined back, so a document with very many
+    # copies is counted in pieces.
+    shared = prints.groupBy(*key).agg(F.count(F.lit(1)).alias("_size")).where(F.col("_size") > 1)
+    members = prints.join(shared, key, "left_semi").select(
+        "doc_id", "n_lines", F.xxhash64(*key).alias("_group")
+    )
+    confirmed = None
+    pending = members
+    while True:
+        heads = pending.groupBy("_group").agg(F.min("doc_id").alias("canonical_doc_id"))
+        assigned = pending.join(heads, "_group")
+        mine = ranked.join(assigned.select("doc_id", "canonical_doc_id"), "doc_id")
+        theirs = ranked.select(
+            F.col("doc_id").alias("canonical_doc_id"), "_seq", F.col("line").alias("_canonical_line")
+        )
+        differs = (
+            mine.join(theirs, ["canonical_doc_id", "_seq"], "left")
+            .where(F.col("_canonical_line").isNull() | (F.col("line") != F.col("_canonical_line")))
+            .select("doc_id")
+            .distinct()
+        )
+        same = assigned.join(differs, "doc_id", "left_anti").select("doc_id", "canonical_doc_id", "n_lines")
+        confirmed = same if confirmed is None else confirmed.unionByName(same)
+        if differs.isEmpty():
+            break
+        pending = pending.join(differs, "doc_id", "left_semi").withColumn("_group", F.xxhash64("_group", F.lit(1)))
+    sizes = confirmed.groupBy("canonical_doc_id").agg(F.count(F.lit(1)).alias("n_copies"))
+    counted = confirmed.join(sizes.where(F.col("n_copies") > 1), "canonical_doc_id")
+    return counted.select("doc_id", "canonical_doc_id", "n_copies", "n_lines")

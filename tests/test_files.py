@@ -53,3 +53,26 @@ def test_file_summary_counts(spark):
     got = {r.file_id: (r.file_name, r.n_lines, r.has_header, r.n_accepted, r.n_rejected, r.voters_total)
            for r in voting.poll_files_summary(spark, folder).collect()}
     assert got == {1: ("s/x.csv", 7, True, 2, 4, 15), 2: ("s/y.csv", 2, False, 1, 0, 4)}
+
+
+def test_duplicate_documents_checked_line_by_line(spark):
+    """Made-up corpus: copies, a reordered copy, and one line differing in case."""
+    from linetally.plans import corpus
+
+    docs = {
+        10: ["a b", "", "c"],
+        11: ["a b", "", "c"],
+        12: ["a b", "", "c"],
+        13: ["c", "", "a b"],
+        14: ["a b", "", "C"],
+        15: ["x"],
+    }
+    rows = []
+    for doc_id, lines in docs.items():
+        for i, line in enumerate(lines):
+            rows.append((doc_id, (i + 1) * (3 if doc_id == 12 else 1), line))
+    rows.append((11, 1, "a b"))  # a stored copy of a line
+    folder = tempfile.mkdtemp(prefix="docs-")
+    spark.createDataFrame(rows, "doc_id long, line_no int, line string").write.parquet(f"{folder}/text_lines.parquet")
+    got = {r.doc_id: (r.canonical_doc_id, r.n_copies, r.n_lines) for r in corpus.duplicate_documents(spark, folder).collect()}
+    assert got == {10: (10, 3, 3), 11: (10, 3, 3), 12: (10, 3, 3)}
