@@ -54,26 +54,25 @@ def run(spark: SparkSession, job: str, source: str, out: str) -> None:
     if storage.exists(spark, out):
         raise FileExistsError(f"output folder {out} already exists")
     if job in ("voters_by_district", "voter_mean_per_record", "voter_mean_per_district"):
-        rows = voting.accepted_poll_rows(read_numbered_lines(spark, source))
+        lines = read_numbered_lines(spark, source)
         if job == "voters_by_district":
-            totals = voting.district_totals(rows).orderBy("district")
+            totals = voting.district_totals(voting.accepted_poll_rows(lines)).orderBy("district")
             sinks.write_kv_text(totals, ["district"], "total_voters", f"{out}/tab")
             sinks.write_tuple_text(totals, F.col("district"), F.col("total_voters"), f"{out}/tuple")
             return
         if job == "voter_mean_per_record":
-            stats = rows.agg(F.sum("voters").alias("total"), F.count(F.lit(1)).alias("n")).persist()
+            stats = voting.mean_per_record(lines).persist()
             parts = stats.select(F.explode(F.array(
-                F.concat(F.lit("PEOPLE\t"), F.col("total").cast("string")),
-                F.concat(F.lit("count\t"), F.col("n").cast("string")),
+                F.concat(F.lit("PEOPLE\t"), F.col("total_voters").cast("string")),
+                F.concat(F.lit("count\t"), F.col("n_records").cast("string")),
             )).alias("value"))
             sinks.write_text(parts.coalesce(1), f"{out}/components")
-            mean = stats.select(java_double_text(F.try_divide(F.col("total").cast("double"), F.col("n"))).alias("m"))
         else:
-            totals = voting.district_totals(rows)
-            mean = totals.agg(java_double_text(F.avg("total_voters")).alias("m"))
-        mean = mean.persist()
+            stats = voting.mean_of_district_totals(lines).persist()
+        mean = stats.select(java_double_text("mean_voters").alias("m"))
         sinks.write_scalar(mean, "m", f"{out}/mean")
         print(mean.first()["m"])
+        stats.unpersist()
         return
     if job in ("tax_by_state_category", "tax_rows_sorted"):
         rows = tax.accepted_tax_rows(read_numbered_lines(spark, source))

@@ -120,15 +120,23 @@ FROM accepted
 """
 
 
-def voter_mean_per_record(spark: SparkSession, folder: str) -> DataFrame:
-    """Mean voters per accepted line, with the total and the line count."""
-    rows = accepted_poll_rows(poll_lines(spark, folder))
+def mean_per_record(lines: DataFrame) -> DataFrame:
+    """``(total_voters, n_records, mean_voters)``: every accepted line counts once.
+
+    The sum is exact (64-bit) and divided once, as a double.
+    """
+    rows = accepted_poll_rows(lines)
     return rows.agg(
         F.sum("voters").alias("total_voters"),
         F.count(F.lit(1)).alias("n_records"),
     ).withColumn("mean_voters", F.try_divide(F.col("total_voters").cast("double"), F.col("n_records")))
 
 
+def voter_mean_per_record(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean voters per accepted line, with the total and the line count."""
+    return mean_per_record(poll_lines(spark, folder))
+
+
 VOTER_MEAN_PER_DISTRICT_SQL = ACCEPTED_POLL_LINES_SQL + """
 , totals AS (SELECT district, SUM(voters) AS t FROM accepted GROUP BY district)
 SELECT CAST(SUM(t) AS BIGINT) AS total_voters, COUNT(*) AS n_districts,
