@@ -56,7 +56,7 @@ def run(spark: SparkSession, job: str, source: str, out: str) -> None:
     if job in ("voters_by_district", "voter_mean_per_record", "voter_mean_per_district"):
         lines = read_numbered_lines(spark, source)
         if job == "voters_by_district":
-            totals = voting.district_totals(voting.accepted_poll_rows(lines)).orderBy("district")
+            totals = voting.district_totals(voting.poll_rows(lines)).orderBy("district")
             sinks.write_kv_text(totals, ["district"], "total_voters", f"{out}/tab")
             sinks.write_tuple_text(totals, F.col("district"), F.col("total_voters"), f"{out}/tuple")
             return
@@ -75,14 +75,13 @@ def run(spark: SparkSession, job: str, source: str, out: str) -> None:
         stats.unpersist()
         return
     if job in ("tax_by_state_category", "tax_rows_sorted"):
-        rows = tax.accepted_tax_rows(read_numbered_lines(spark, source))
+        lines = read_numbered_lines(spark, source)
         if job == "tax_by_state_category":
-            totals = rows.groupBy("state", "category").agg(F.sum("amount").alias("total_amount"))
-            totals = totals.orderBy("state", "category")
+            totals = tax.totals_by(tax.tax_rows(lines), ["state", "category"]).orderBy("state", "category")
             sinks.write_tuple_text(totals, F.concat_ws(" ", "state", "category"), F.col("total_amount"), f"{out}/tuple")
             sinks.write_kv_text(totals, ["state", "category"], "total_amount", f"{out}/tab")
             return
-        ordered = rows.orderBy("state", "category", "amount")
+        ordered = tax.accepted_tax_rows(lines).orderBy("state", "category", "amount")
         sinks.write_kv_text(ordered, ["state", "category"], "amount", f"{out}/sum")
         sinks.write_kv_text(ordered, ["state", "category"], "amount", f"{out}/sort")
         return

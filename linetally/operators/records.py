@@ -111,3 +111,23 @@ def accepted(records: DataFrame) -> DataFrame:
 def rejected(records: DataFrame) -> DataFrame:
     """Rows whose line did not parse."""
     return records.where(F.col("reason").isNotNull())
+
+
+def accepted_count() -> F.Column:
+    """Number of accepted lines in a group (``reason`` is null)."""
+    return F.count(F.when(F.col("reason").isNull(), 1))
+
+
+def aggregate_accepted(records: DataFrame, keys, *aggregates, rollup: bool = False) -> DataFrame:
+    """Aggregate accepted lines per key, keeping keys with an accepted line.
+
+    ``records`` keep their rejected lines, whose measures are null, so sums,
+    extremes and quantiles see accepted lines only.  Selecting accepted
+    lines with a row filter instead would be pushed below the copy removal
+    and make every line be parsed a second time inside the filter; a
+    condition on an aggregate result stays where it is.
+    """
+    grouped = records.rollup(*keys) if rollup else records.groupBy(*keys)
+    return grouped.agg(accepted_count().alias("_accepted"), *aggregates).where(F.col("_accepted") > 0).drop(
+        "_accepted"
+    )

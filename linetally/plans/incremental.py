@@ -25,7 +25,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linetally.operators.records import LINE_KEY, accepted, poll_data, tax_data
+from linetally.operators.records import LINE_KEY, accepted_count, aggregate_accepted, poll_data, tax_data
 from linetally.sources import storage
 from linetally.sources.tables import POLL_LINES, TAX_LINES, read_table
 
@@ -162,12 +162,15 @@ def aggregate_voters(lines: DataFrame) -> DataFrame:
 
     Files in one run are new, so per-run file counts add up across runs.
     """
-    rows = accepted(poll_data(lines, (*LINE_KEY, "district", "voters", "arrived_at", "reason")))
-    return rows.groupBy("district").agg(
+    rows = poll_data(lines, (*LINE_KEY, "district", "voters", "arrived_at", "reason"))
+    ok = F.col("reason").isNull()
+    return aggregate_accepted(
+        rows,
+        ["district"],
         F.sum("voters").alias("total_voters"),
-        F.count(F.lit(1)).alias("n_lines"),
-        F.countDistinct("file_id").alias("n_files"),
-        F.max("arrived_at").alias("last_arrived_at"),
+        accepted_count().alias("n_lines"),
+        F.countDistinct(F.when(ok, F.col("file_id"))).alias("n_files"),
+        F.max(F.when(ok, F.col("arrived_at"))).alias("last_arrived_at"),
     )
 
 
@@ -201,11 +204,14 @@ def tax_totals_store(spark: SparkSession, root: str) -> TotalsStore:
 
 
 def aggregate_tax(lines: DataFrame) -> DataFrame:
-    rows = accepted(tax_data(lines, (*LINE_KEY, "state", "category", "amount", "arrived_at", "reason")))
-    return rows.groupBy("state", "category").agg(
-        F.count(F.lit(1)).alias("n_rows"),
+    rows = tax_data(lines, (*LINE_KEY, "state", "category", "amount", "arrived_at", "reason"))
+    ok = F.col("reason").isNull()
+    return aggregate_accepted(
+        rows,
+        ["state", "category"],
+        accepted_count().alias("n_rows"),
         F.sum("amount").alias("total_amount"),
-        F.max("arrived_at").alias("last_arrived_at"),
+        F.max(F.when(ok, F.col("arrived_at"))).alias("last_arrived_at"),
     )
 
 

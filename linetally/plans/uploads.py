@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.functions.text import cleaned_words
-from linetally.operators.records import accepted, poll_records
+from linetally.operators.records import poll_records
 from linetally.plans.corpus import frequency_list
 from linetally.plans.voting import district_totals
 from linetally.sources.tables import RAW_UPLOADS, read_table
@@ -29,7 +29,7 @@ def voters_by_district_uploads(spark: SparkSession, folder: str) -> DataFrame:
     upload is the header slot.
     """
     lines = upload_lines(uploads_of_kind(raw_uploads(spark, folder), "poll"))
-    rows = accepted(poll_records(lines.where(F.col("line_no") != 1), value="line"))
+    rows = poll_records(lines.where(F.col("line_no") != 1), value="line")
     return district_totals(rows).orderBy("district")
 
 

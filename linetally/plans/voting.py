@@ -22,7 +22,7 @@ from linetally.functions.patterns import POLL_HEADER
 from linetally.functions.render import java_double_text, tab_line
 from linetally.operators.deliveries import delivery_summary, repeated_files
 from linetally.operators.lines import distinct_lines, drop_first_line
-from linetally.operators.records import accepted, poll_data, poll_records, rejected
+from linetally.operators.records import accepted, accepted_count, aggregate_accepted, poll_data, poll_records, rejected
 from linetally.sources.tables import POLL_LINES, read_table
 
 # DuckDB test SQL for the accepted lines every polling job starts from.
@@ -48,9 +48,15 @@ def accepted_poll_rows(lines: DataFrame, columns=("district", "voters")) -> Data
     return accepted(poll_data(lines, keep)).select(*columns)
 
 
+def poll_rows(lines: DataFrame, columns=("district", "voters")) -> DataFrame:
+    """Parsed polling lines, copies removed, rejected lines kept with null voters."""
+    keep = ("file_id", "line_no", *[c for c in columns if c not in ("file_id", "line_no")], "reason")
+    return poll_data(lines, keep)
+
+
 def district_totals(rows: DataFrame) -> DataFrame:
-    """``(district, total_voters)`` from accepted rows."""
-    return rows.groupBy("district").agg(F.sum("voters").alias("total_voters"))
+    """``(district, total_voters)`` over accepted lines of parsed rows."""
+    return aggregate_accepted(rows, ["district"], F.sum("voters").alias("total_voters"))
 
 
 # --- queries ---------------------------------------------------------------
@@ -62,7 +68,7 @@ SELECT district, CAST(SUM(voters) AS BIGINT) AS total_voters FROM accepted GROUP
 
 def voters_by_district(spark: SparkSession, folder: str) -> DataFrame:
     """Total voters per district, ascending by district code as text."""
-    return district_totals(accepted_poll_rows(poll_lines(spark, folder))).orderBy("district")
+    return district_totals(poll_rows(poll_lines(spark, folder))).orderBy("district")
 
 
 PARSE_POLL_ROWS_SQL = ACCEPTED_POLL_LINES_SQL + """
@@ -125,10 +131,9 @@ def mean_per_record(lines: DataFrame) -> DataFrame:
 
     The sum is exact (64-bit) and divided once, as a double.
     """
-    rows = accepted_poll_rows(lines)
-    return rows.agg(
+    return poll_rows(lines).agg(
         F.sum("voters").alias("total_voters"),
-        F.count(F.lit(1)).alias("n_records"),
+        accepted_count().alias("n_records"),
     ).withColumn("mean_voters", F.try_divide(F.col("total_voters").cast("double"), F.col("n_records")))
 
 
@@ -147,7 +152,7 @@ FROM totals
 
 def mean_of_district_totals(lines: DataFrame) -> DataFrame:
     """``(total_voters, n_districts, mean_voters)``: each district counts once."""
-    totals = district_totals(accepted_poll_rows(lines))
+    totals = district_totals(poll_rows(lines))
     return totals.agg(
         F.sum("total_voters").alias("total_voters"),
         F.count(F.lit(1)).alias("n_districts"),
@@ -175,9 +180,11 @@ FROM accepted GROUP BY district
 
 def district_voter_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per district: accepted lines, total, smallest, largest and mean voters."""
-    rows = accepted_poll_rows(poll_lines(spark, folder))
-    return rows.groupBy("district").agg(
-        F.count(F.lit(1)).alias("n_lines"),
+    rows = poll_rows(poll_lines(spark, folder))
+    return aggregate_accepted(
+        rows,
+        ["district"],
+        accepted_count().alias("n_lines"),
         F.sum("voters").alias("total_voters"),
         F.min("voters").alias("min_voters"),
         F.max("voters").alias("max_voters"),
@@ -197,7 +204,7 @@ def district_voter_share(spark: SparkSession, folder: str) -> DataFrame:
     one-row side is broadcast by size, so no window puts all districts in
     one task.
     """
-    totals = district_totals(accepted_poll_rows(poll_lines(spark, folder)))
+    totals = district_totals(poll_rows(poll_lines(spark, folder)))
     grand = totals.agg(F.sum("total_voters").alias("_grand"))
     return totals.crossJoin(F.broadcast(grand)).select(
         "district",
@@ -215,7 +222,7 @@ FROM totals ORDER BY total_voters DESC, district LIMIT 10
 
 def top_districts_by_voters(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The ``k`` districts with the most voters, ranked from 1."""
-    totals = district_totals(accepted_poll_rows(poll_lines(spark, folder)))
+    totals = district_totals(poll_rows(poll_lines(spark, folder)))
     order = [F.desc("total_voters"), F.asc("district")]
     top = totals.orderBy(*order).limit(k)
     return top.select(
@@ -232,9 +239,9 @@ def voters_quantiles_approx(spark: SparkSession, folder: str, accuracy: int = 10
     merges partial summaries across tasks, so a hot district costs no more
     memory than a small one.  Rank error is at most ``n / accuracy``.
     """
-    rows = accepted_poll_rows(poll_lines(spark, folder))
+    rows = poll_rows(poll_lines(spark, folder))
     q = F.percentile_approx("voters", [0.5, 0.9], accuracy)
-    return rows.groupBy("district").agg(F.count(F.lit(1)).alias("n_lines"), q.alias("_q")).select(
+    return aggregate_accepted(rows, ["district"], accepted_count().alias("n_lines"), q.alias("_q")).select(
         "district", "n_lines", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90")
     )
 
@@ -255,9 +262,12 @@ FROM accepted GROUP BY 1, 2
 
 def voters_by_arrival_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Voters per district per UTC hour of file arrival."""
-    rows = accepted_poll_rows(poll_lines(spark, folder), ("district", "voters", "arrived_at"))
-    return rows.groupBy(hour_start("arrived_at").alias("hour_start"), "district").agg(
-        F.sum("voters").alias("total_voters"), F.count(F.lit(1)).alias("n_lines")
+    rows = poll_rows(poll_lines(spark, folder), ("district", "voters", "arrived_at"))
+    return aggregate_accepted(
+        rows,
+        [hour_start("arrived_at").alias("hour_start"), "district"],
+        F.sum("voters").alias("total_voters"),
+        accepted_count().alias("n_lines"),
     )
 
 
@@ -311,7 +321,7 @@ SELECT district || chr(9) || CAST(CAST(SUM(voters) AS BIGINT) AS VARCHAR) AS lin
 
 def voter_totals_tab_text(spark: SparkSession, folder: str) -> DataFrame:
     """District totals as ``district<TAB>total`` lines, ascending by district."""
-    totals = district_totals(accepted_poll_rows(poll_lines(spark, folder)))
+    totals = district_totals(poll_rows(poll_lines(spark, folder)))
     return totals.orderBy("district").select(tab_line(["district"], "total_voters").alias("line"))
 
 
