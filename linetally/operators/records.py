@@ -131,3 +131,16 @@ def aggregate_accepted(records: DataFrame, keys, *aggregates, rollup: bool = Fal
     return grouped.agg(accepted_count().alias("_accepted"), *aggregates).where(F.col("_accepted") > 0).drop(
         "_accepted"
     )
+
+
+def keep_where(df: DataFrame, condition: F.Column) -> DataFrame:
+    """Rows of ``df`` where ``condition`` holds, without a ``Filter`` node.
+
+    Use when the condition reads expensive computed columns: Catalyst pushes
+    a filter below projections and aggregates by copying those computations
+    into it, so they would run again (and per input row instead of per
+    group).  Exploding a zero-or-one-element array keeps rows at the point
+    where it is written.
+    """
+    packed = F.when(condition, F.array(F.struct(*[F.col(c) for c in df.columns])))
+    return df.select(F.explode(packed).alias("_kept")).select("_kept.*")

@@ -40,6 +40,7 @@ from linetally.operators.lines import (
     spread_scan,
     with_sequence,
 )
+from linetally.operators.records import keep_where
 from linetally.sources.tables import TEXT_DOCS, TEXT_LINES, read_table
 
 # DuckDB test SQL pieces.  Classes use \x{..} escapes, which RE2 reads.
@@ -577,7 +578,10 @@ SELECT * FROM both_ WHERE ordered <> single_pass
 
 
 def cleaner_disagreements(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw words the two cleaners turn into different words, with frequency."""
+    """Raw words the two cleaners turn into different words, with frequency.
+
+    Both cleaners run once per distinct word, after counting.
+    """
     counts = raw_word_counts(text_lines(spark, folder))
     both = counts.select(
         "raw_word",
@@ -585,7 +589,7 @@ def cleaner_disagreements(spark: SparkSession, folder: str) -> DataFrame:
         clean_single_pass(F.col("raw_word")).alias("single_pass"),
         "freq",
     )
-    return both.where(F.col("ordered") != F.col("single_pass"))
+    return keep_where(both, F.col("ordered") != F.col("single_pass"))
 
 
 # --- documents and catalogue --------------------------------------------------
