@@ -104,13 +104,13 @@ def tax_data(lines: DataFrame, columns=("file_id", "line_no", "state", "category
 
 
 def accepted(records: DataFrame) -> DataFrame:
-    """Rows whose line parsed."""
-    return records.where(F.col("reason").isNull())
+    """Rows whose line parsed (kept without a filter the parse would be copied into)."""
+    return keep_where(records, F.col("reason").isNull())
 
 
 def rejected(records: DataFrame) -> DataFrame:
-    """Rows whose line did not parse."""
-    return records.where(F.col("reason").isNotNull())
+    """Rows whose line did not parse (kept without a filter the parse would be copied into)."""
+    return keep_where(records, F.col("reason").isNotNull())
 
 
 def accepted_count() -> F.Column:
