@@ -41,6 +41,7 @@ from linetally.operators.lines import (
     with_sequence,
 )
 from linetally.operators.records import keep_where
+from linetally.sources import storage
 from linetally.sources.tables import TEXT_DOCS, TEXT_LINES, read_table
 
 # DuckDB test SQL pieces.  Classes use \x{..} escapes, which RE2 reads.
@@ -694,6 +695,11 @@ def duplicate_documents(spark: SparkSession, folder: str, block_size: int = DEFA
     """
     lines = text_lines(spark, folder).select("doc_id", "line_no", "line")
     ranked = with_sequence(lines, ["doc_id"], "line_no", "_seq", block_size).select("doc_id", "_seq", "line")
+    # Fingerprints, checks and the result all read the ranked lines; they,
+    # the candidate documents and the differing ones are each computed once
+    # into the shared checkpoint folder.
+    storage.work_root(spark)
+    ranked = ranked.checkpoint(eager=True)
     h1 = F.xxhash64(F.lit("a"), "_seq", "line").cast("decimal(20,0)")
     h2 = F.xxhash64(F.lit("b"), "_seq", "line").cast("decimal(20,0)")
     prints = ranked.groupBy("doc_id").agg(
@@ -709,14 +715,14 @@ def duplicate_documents(spark: SparkSession, folder: str, block_size: int = DEFA
     shared = prints.groupBy(*key).agg(F.count(F.lit(1)).alias("_size")).where(F.col("_size") > 1)
     members = prints.join(shared, key, "left_semi").select(
         "doc_id", "n_lines", F.xxhash64(*key).alias("_group")
-    )
+    ).checkpoint(eager=True)
     confirmed = None
     pending = members
     while True:
         heads = pending.groupBy("_group").agg(F.min("doc_id").alias("canonical_doc_id"))
         assigned = pending.join(heads, "_group")
         mine = ranked.join(assigned.select("doc_id", "canonical_doc_id"), "doc_id")
-        theirs = ranked.select(
+        theirs = ranked.join(heads.select(F.col("canonical_doc_id").alias("doc_id")), "doc_id", "left_semi").select(
             F.col("doc_id").alias("canonical_doc_id"), "_seq", F.col("line").alias("_canonical_line")
         )
         differs = (
@@ -724,6 +730,7 @@ def duplicate_documents(spark: SparkSession, folder: str, block_size: int = DEFA
             .where(F.col("_canonical_line").isNull() | (F.col("line") != F.col("_canonical_line")))
             .select("doc_id")
             .distinct()
+            .checkpoint(eager=True)
         )
         same = assigned.join(differs, "doc_id", "left_anti").select("doc_id", "canonical_doc_id", "n_lines")
         confirmed = same if confirmed is None else confirmed.unionByName(same)
