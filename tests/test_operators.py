@@ -86,3 +86,22 @@ def test_lag_in_order_matches_sorted_lag(spark, parts):
     ordered = sorted(rows)
     want = {k: (ordered[i - 1][1] if i else None) for i, (k, _) in enumerate(ordered)}
     assert got == want
+
+
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_sequence_sorted_numbers_across_partitions(spark, adaptive):
+    from pyspark.sql import functions as F
+
+    from linetally.plans.corpus import sequence_sorted
+
+    rnd = random.Random(3)
+    rows = [(rnd.randint(1, 50), f"w{i}") for i in range(3000)]
+    df = spark.createDataFrame(rows, "freq long, word string").repartition(7)
+    previous = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    try:
+        got = [(r.seq, r.freq, r.word) for r in sequence_sorted(df, [F.desc("freq"), F.asc("word")], "seq").collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", previous)
+    want = sorted(rows, key=lambda t: (-t[0], t[1]))
+    assert sorted(got) == [(i + 1, f, w) for i, (f, w) in enumerate(want)]
