@@ -5,7 +5,7 @@ particular order and sometimes twice.  Copies are removed with one hash
 shuffle on ``(doc_id, line_no)``; word counting then explodes words, counts
 them partially in every task and shuffles only ``(word, partial count)``.
 
-Three word rules exist, each matching one original job:
+Four word rules exist, each matching one original job:
 
 * raw words split at space, tab, LF, CR and FF (``word_count_raw``);
 * raw words split at Java's ``\\s`` (``pair_count_raw``);
