@@ -1,9 +1,10 @@
 """Text corpus jobs: word and adjacent-pair frequencies, cleaning, profiles.
 
 Input is ``text_lines`` (``doc_id, line_no, line``), stored in no
-particular order and sometimes twice.  Copies are removed with one hash
-shuffle on ``(doc_id, line_no)``; word counting then explodes words, counts
-them partially in every task and shuffles only ``(word, partial count)``.
+particular order and sometimes twice.  Copies are equal in every column, so
+one hash aggregate on the whole row removes them; word counting then
+explodes words, counts them partially in every task and shuffles only
+``(word, partial count)``.
 
 Four word rules exist, each matching one original job:
 

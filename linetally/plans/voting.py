@@ -7,9 +7,8 @@ is accepted when it has at least 4 comma-separated fields and field 3 is a
 strict integer.  District is field 0 exactly as written.
 
 Plan shape: Parquet scan (``line_no != 1`` pushed into it) -> narrow parse
--> one hash shuffle on ``(file_id, line_no)`` that removes copies and
-carries only typed columns -> partial aggregate -> small shuffle on the
-grouping key.  A hot district is harmless: partial aggregation collapses
+-> one hash aggregate that removes copies and carries only typed columns
+-> partial aggregate -> small shuffle on the grouping key.  A hot district is harmless: partial aggregation collapses
 it inside each map task before any shuffle.
 """
 
