@@ -70,30 +70,36 @@ def _rank_ok(values: list[int], q: float, answer: int) -> bool:
     return bool(ranks) and min(abs(r - target) for r in ranks) <= 0.01 * n
 
 
-def test_voter_quantiles_within_bound(spark, small_dir):
-    rows = voting.accepted_poll_rows(voting.poll_lines(spark, small_dir)).collect()
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_voter_quantiles_within_bound(spark, request, which):
+    folder = request.getfixturevalue(which)
+    rows = voting.accepted_poll_rows(voting.poll_lines(spark, folder)).collect()
     by = {}
     for r in rows:
         by.setdefault(r.district, []).append(r.voters)
-    for r in voting.voters_quantiles_approx(spark, small_dir).collect():
+    for r in voting.voters_quantiles_approx(spark, folder).collect():
         assert r.n_lines == len(by[r.district])
         assert _rank_ok(by[r.district], 0.5, r.p50) and _rank_ok(by[r.district], 0.9, r.p90)
 
 
-def test_tax_quantiles_within_bound(spark, small_dir):
-    rows = tax.accepted_tax_rows(tax.tax_lines(spark, small_dir), ("category", "amount")).collect()
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_tax_quantiles_within_bound(spark, request, which):
+    folder = request.getfixturevalue(which)
+    rows = tax.accepted_tax_rows(tax.tax_lines(spark, folder), ("category", "amount")).collect()
     by = {}
     for r in rows:
         by.setdefault(r.category, []).append(r.amount)
-    for r in tax.tax_amount_quantiles_approx(spark, small_dir).collect():
+    for r in tax.tax_amount_quantiles_approx(spark, folder).collect():
         for q, v in ((0.25, r.p25), (0.5, r.p50), (0.75, r.p75), (0.99, r.p99)):
             assert _rank_ok(by[r.category], q, v)
 
 
-def test_top_words_meet_bounds(spark, small_dir):
-    exact = {r.word: r.freq for r in corpus.word_count_cleaned(spark, small_dir).collect()}
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_top_words_meet_bounds(spark, request, which):
+    folder = request.getfixturevalue(which)
+    exact = {r.word: r.freq for r in corpus.word_count_cleaned(spark, folder).collect()}
     n = sum(exact.values())
-    top = corpus.word_count_top_approx(spark, small_dir).collect()
+    top = corpus.word_count_top_approx(spark, folder).collect()
     assert [r.rank for r in top] == list(range(1, len(top) + 1))
     f100 = sorted(exact.values(), reverse=True)[min(99, len(exact) - 1)]
     for r in top:
@@ -102,13 +108,15 @@ def test_top_words_meet_bounds(spark, small_dir):
     assert all(w in present for w, f in exact.items() if f > f100 + 0.002 * n)
 
 
-def test_distinct_words_within_five_percent(spark, small_dir):
-    words = corpus.word_rows(corpus.text_lines(spark, small_dir), corpus.cleaned_words).collect()
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_distinct_words_within_five_percent(spark, request, which):
+    folder = request.getfixturevalue(which)
+    words = corpus.word_rows(corpus.text_lines(spark, folder), corpus.cleaned_words).collect()
     per_doc = {}
     for r in words:
         per_doc.setdefault(r.doc_id, set()).add(r.word)
     everything = set().union(*per_doc.values())
-    for r in corpus.distinct_words_approx(spark, small_dir).collect():
+    for r in corpus.distinct_words_approx(spark, folder).collect():
         exact = len(everything) if r.doc_id is None else len(per_doc[r.doc_id])
         assert abs(r.est_distinct - exact) <= 0.05 * exact
 
