@@ -34,6 +34,7 @@ from linetally.functions.text import (
 )
 from linetally.operators.lines import (
     DEFAULT_BLOCK_SIZE,
+    block_of,
     distinct_lines,
     lag_in_order,
     pairs_across_lines,
@@ -496,18 +497,24 @@ def cleaned_fragments(lines: DataFrame) -> DataFrame:
     return distinct_text_lines(lines).select("doc_id", "line_no", fragment.alias("fragment"))
 
 
-def clean_corpus(spark: SparkSession, folder: str) -> DataFrame:
+def _ordered_concat(order: str, text: str) -> F.Column:
+    """Concatenate ``text`` of a group's rows in ``order``."""
+    pieces = F.array_sort(F.collect_list(F.struct(order, text)))
+    return F.array_join(F.transform(pieces, lambda p: p[text]), "")
+
+
+def clean_corpus(spark: SparkSession, folder: str, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
     """Each document flattened to one line of cleaned words, each followed by a space.
 
-    The output is one string per document, so each document's fragments
-    meet in one task; writing the cleaned corpus as files does not need this
-    step (see :func:`linetally.sources.sinks.write_documents`).
+    The text is assembled in two levels: each block of line numbers is
+    joined in order in its own task, then each document joins its ordered
+    block strings.  The result is one string per document, so a document's
+    text still ends in one row; writing the cleaned corpus as files does
+    not need that (see :func:`linetally.sources.sinks.write_documents`).
     """
-    frags = cleaned_fragments(text_lines(spark, folder))
-    ordered = F.array_sort(F.collect_list(F.struct("line_no", "fragment")))
-    return frags.groupBy("doc_id").agg(
-        F.array_join(F.transform(ordered, lambda s: s["fragment"]), "").alias("text")
-    )
+    frags = cleaned_fragments(text_lines(spark, folder)).withColumn("_blk", block_of("line_no", block_size))
+    blocks = frags.groupBy("doc_id", "_blk").agg(_ordered_concat("line_no", "fragment").alias("_text"))
+    return blocks.groupBy("doc_id").agg(_ordered_concat("_blk", "_text").alias("text"))
 
 
 TOKENIZE_LINES_SQL = DISTINCT_TEXT_LINES_SQL + f"""
