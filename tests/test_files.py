@@ -76,3 +76,18 @@ def test_duplicate_documents_checked_line_by_line(spark):
     spark.createDataFrame(rows, "doc_id long, line_no int, line string").write.parquet(f"{folder}/text_lines.parquet")
     got = {r.doc_id: (r.canonical_doc_id, r.n_copies, r.n_lines) for r in corpus.duplicate_documents(spark, folder).collect()}
     assert got == {10: (10, 3, 3), 11: (10, 3, 3), 12: (10, 3, 3)}
+
+
+def test_arrival_hours_do_not_depend_on_session_zone(spark, small_dir):
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    results = []
+    for zone in ("UTC", "Asia/Kolkata"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            df = voting.voters_by_arrival_hour(spark, small_dir)
+            results.append(sorted((r.micros, r.district, r.total_voters) for r in
+                                  df.selectExpr("unix_micros(hour_start) AS micros", "district", "total_voters").collect()))
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", previous)
+    assert results[0] == results[1]
+    assert all(m % 3_600_000_000 == 0 for m, _, _ in results[0])
