@@ -1,0 +1,71 @@
+"""Intermediate results kept in the cluster's shared folder, and fixed-size count tables."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from linetally.sources.storage import fresh_folder
+
+BLOCK = 1 << 14
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet under the shared work folder and read back.
+
+    Cuts the lineage: a lost executor costs a read of these files, not a
+    second run of what made them.
+    """
+    path = fresh_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def bucket_counts(
+    df: DataFrame, buckets_of: Callable[[pa.RecordBatch], Iterator[np.ndarray]], size: int
+) -> np.ndarray:
+    """How often each bucket number below ``size`` occurs over all rows of ``df``.
+
+    ``buckets_of`` yields arrays of bucket numbers for a batch.  Each task adds
+    up its own rows, a second stage adds the tasks' tables block by block, and
+    only ``size`` numbers reach the driver, whatever the input.
+    """
+
+    def count(batches):
+        total, waiting, held = np.zeros(size, np.int64), [], 0
+        for batch in batches:
+            for found in buckets_of(batch):
+                waiting.append(found)
+                held += len(found)
+                if held > size:
+                    total += np.bincount(np.concatenate(waiting), minlength=size)
+                    waiting, held = [], 0
+        if waiting:
+            total += np.bincount(np.concatenate(waiting), minlength=size)
+        if total.any():
+            yield _blocks({i: total[i * BLOCK : (i + 1) * BLOCK] for i in range(-(-size // BLOCK))})
+
+    def add(batches):
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for i, counts in zip(batch["block"].to_pylist(), batch["counts"], strict=True):
+                new = np.frombuffer(counts.as_buffer(), np.int64)
+                sums[i] = sums[i] + new if i in sums else new.copy()
+        if sums:
+            yield _blocks(sums)
+
+    schema = "block int, counts binary"
+    total = np.zeros(size, np.int64)
+    for row in df.mapInArrow(count, schema).repartition("block").mapInArrow(add, schema).collect():
+        total[row["block"] * BLOCK :][:BLOCK] += np.frombuffer(row["counts"], np.int64)
+    return total
+
+
+def _blocks(counts: dict[int, np.ndarray]) -> pa.RecordBatch:
+    return pa.record_batch(
+        [pa.array(list(counts), pa.int32()), pa.array([c.tobytes() for c in counts.values()], pa.binary())],
+        names=["block", "counts"],
+    )
