@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from linetally.llm.words import _BYTE_VALUE, _BASE, _INVERSE, _power, mix, pieces
+from linetally.llm.words import pieces, span_hashes
 
 #: Distinct parts remembered; past that, a task starts its memory anew.
 REMEMBERED = 2_000_000
@@ -80,9 +80,7 @@ class Encoder:
                 yield from ((piece.first + k, self.ids[:0]) for k in range(len(piece.offsets) - 1))
                 continue
             edges = cuts(piece.data, piece.offsets)
-            sums = np.zeros(len(piece.data) + 1, np.uint64)
-            np.cumsum(_BYTE_VALUE[piece.data] * _power(_BASE, len(piece.data)), out=sums[1:])
-            hashes = mix(np.diff(sums[edges]) * _power(_INVERSE, len(piece.data))[edges[:-1]])
+            hashes = span_hashes(piece.data, edges[:-1], edges[1:])
             distinct, first, which = np.unique(hashes, return_index=True, return_inverse=True)
             if len(self.known) > REMEMBERED:
                 self._forget()

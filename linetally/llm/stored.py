@@ -46,14 +46,14 @@ def bucket_counts(
         if waiting:
             total += np.bincount(np.concatenate(waiting), minlength=size)
         if total.any():
-            yield _blocks({i: total[i * BLOCK : (i + 1) * BLOCK] for i in range(-(-size // BLOCK))})
+            yield _blocks({i: total[i * BLOCK : (i + 1) * BLOCK].astype(np.uint32) for i in range(-(-size // BLOCK))})
 
     def add(batches):
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for i, counts in zip(batch["block"].to_pylist(), batch["counts"], strict=True):
-                new = np.frombuffer(counts.as_buffer(), np.int64)
-                sums[i] = sums[i] + new if i in sums else new.copy()
+                new = np.frombuffer(counts.as_buffer(), np.uint32).astype(np.int64)
+                sums[i] = sums[i] + new if i in sums else new
         if sums:
             yield _blocks(sums)
 

@@ -80,6 +80,13 @@ def _power(base: int, n: int) -> np.ndarray:
     return _powers[base][:n]
 
 
+def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, fold_case: bool = False) -> np.ndarray:
+    """Hashes of the bytes from each ``start`` to its ``end``, wherever they lie."""
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((_FOLDED_VALUE if fold_case else _BYTE_VALUE)[data] * _power(_BASE, len(data)), out=sums[1:])
+    return mix((sums[end] - sums[start]) * _power(_INVERSE, len(data) + 1)[start])
+
+
 def words(piece: Piece, fold_case: bool = False) -> Words:
     """All words of a piece in order; ``fold_case`` hashes A-Z as a-z."""
     data, offsets = piece.data, piece.offsets
@@ -93,11 +100,19 @@ def words(piece: Piece, fold_case: bool = False) -> Words:
     edges = np.flatnonzero(edge)
     inside = ~space[edges[:-1]]
     start, end = edges[:-1][inside], edges[1:][inside]
-    values = (_FOLDED_VALUE if fold_case else _BYTE_VALUE)[data] * _power(_BASE, len(data))
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(values, out=sums[1:])
-    hashes = mix((sums[end] - sums[start]) * _power(_INVERSE, len(data))[start])
-    return Words(np.searchsorted(offsets, start, "right") - 1, start, end, hashes)
+    return Words(np.searchsorted(offsets, start, "right") - 1, start, end, span_hashes(data, start, end, fold_case))
+
+
+def ngrams(found: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where each complete run of ``n`` words within a text begins, as a word number, and its hash."""
+    last = len(found.text) - n + 1
+    if last <= 0:
+        return np.empty(0, np.int64), np.empty(0, np.uint64)
+    at = np.flatnonzero(found.text[:last] == found.text[n - 1 :])
+    total = np.zeros(len(at), np.uint64)
+    for k in range(n):
+        total += found.hash[at + k] * _PLACE[k]
+    return at, mix(total)
 
 
 def shingles(found: Words, n: int, texts: int) -> tuple[np.ndarray, np.ndarray]:
