@@ -14,6 +14,7 @@ import heapq
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 MOST_SOURCES = 1_000_000
 BLOCK_WORDS = 256
@@ -119,7 +120,7 @@ def mixed(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), budget: float
     )
 
 
-@F.udf("string", useArrow=True)
+@F.udf(StringType(), useArrow=True)
 def _first_words(text: str, n: int) -> str:
     data = text.encode()
     rest = data.split(None, n)

@@ -10,11 +10,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linetally.llm import hash_tree, jaccard_join, mixture, token_records
+from linetally.llm import byte_network, decontamination, hash_tree, jaccard_join, mixture, paragraphs, quality_rules, token_records, url_rules, warc
 from linetally.llm.stored import stored
 from linetally.sources.storage import fresh_folder
 from linetally.sources.tables import read_table
 
+#: Hosts and paths to allow or block; the longest that fits a URL decides.
+URL_RULES = [
+    ("com/", "allow"),
+    ("example.com/en/", "block"),
+    ("www.example.com/en/", "allow"),
+    ("net/es/", "block"),
+    ("net/fr/", "block"),
+]
+
 
 def placed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents on 24 shards of a region, rack and shard tree, and where one more shard would put them."""
@@ -49,3 +58,42 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix of one and a half times all words takes."""
     docs = read_table(spark, folder, "documents").select("doc_id", "source", mixture.word_count(F.col("text")).alias("size"))
     return mixture.mixed(stored(docs, "sizes")).select("row.doc_id", "row.size", "source_size", "target", "taken")
+
+
+def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document by a network that never sees the labels of a quarter of them."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    labels = read_table(spark, folder, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
+    found = byte_network.scored(docs, byte_network.fitted(docs, labels))
+    return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Host, path, deciding rule and verdict for the URL of every page."""
+    return url_rules.judged_urls(read_table(spark, folder, "pages"), URL_RULES)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words and more that an earlier document already has."""
+    return paragraphs.repeated_passages(read_table(spark, folder, "documents"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page written to WARC archives and read back, repeated payloads as revisits."""
+    archives = fresh_folder(spark, "archives")
+    warc.archive(read_table(spark, folder, "pages"), archives)
+    return warc.archived(spark, archives)
+
+
+def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Size and repetition measures of every document, and whether it reads like the trusted ones."""
+    trusted = read_table(spark, folder, "labels").where("quality = 1")
+    return quality_rules.judged(read_table(spark, folder, "documents"), trusted).select(
+        "doc_id", *quality_rules.MEASURES, "base_failed", "kept", "score"
+    )
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where documents hold benchmark items, replaced words allowed."""
+    return decontamination.contaminated(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
