@@ -22,6 +22,8 @@ Shingles are compared by 64-bit hashes.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -32,7 +34,7 @@ from linetally.llm.stored import bucket_counts, stored
 from linetally.llm.words import mix, pieces, shingles, words
 
 SKETCH_BITS = 20
-PARITY_WORDS = 8
+PARITY_WORDS = 4
 LONGEST = 4
 #: Rows of the prefix join that verifying one pair is worth.
 VERIFY_COST = 20
@@ -164,31 +166,32 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80
 
     traits = stored(classes.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"), "parity").join(posted.select("id").distinct(), "id", "left_semi"), "traits")
 
-    def promising(pairs: DataFrame) -> DataFrame:
-        """Pairs that sizes and parity sketches don't rule out."""
-        one, two = (traits.select(*(F.col(c).alias(f"{c}_{s}") for c in traits.columns)) for s in "ab")
-        apart = sum(F.bit_count(F.col("parity_a")[k].bitwiseXOR(F.col("parity_b")[k])) for k in range(PARITY_WORDS))
+    def close(*more: Column) -> Column:
+        """Sizes and parity sketches of two sides, a and b, don't rule a link out."""
         sizes = F.col("size_a"), F.col("size_b")
-        near = similar(*sizes, percent) & (apart <= most_different(*sizes, percent))
-        return pairs.join(one, F.col("a") == F.col("id_a")).join(two, F.col("b") == F.col("id_b")).where(near).select("a", "b").distinct()
+        apart = sum(F.bit_count(F.col("parity_a")[k].bitwiseXOR(F.col("parity_b")[k])) for k in range(PARITY_WORDS))
+        return similar(*sizes, percent) & reduce(Column.__and__, more, F.lit(True)) & (apart <= most_different(*sizes, percent))
 
     central = posted.where("id != centre").select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct()
-    links = stored(verified(stored(promising(central), "pairs"), docs, shingle_words, percent), "links")
+    one, two = (traits.select(*(F.col(c).alias(f"{c}_{s}") for c in traits.columns)) for s in "ab")
+    central = central.join(one, F.col("a") == F.col("id_a")).join(two, F.col("b") == F.col("id_b")).where(close()).select("a", "b")
+    links = stored(verified(stored(central, "pairs"), docs, shingle_words, percent), "links")
     groups = components(links).withColumnRenamed("node", "id")
 
-    posted = stored(posted.drop("centre").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")), "postings")
-    one, two = (posted.select("token", *(F.col(c).alias(f"{c}_{s}") for c in ("id", "size", "asked", "at", "component"))) for s in "ab")
-    asked, sizes = F.least("asked_a", "asked_b"), (F.col("size_a"), F.col("size_b"))
-    early = F.col("at_a") + F.col("at_b") <= most_different(*sizes, percent) + 2 * (asked - 1)
+    traits = traits.drop("size").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    posted = stored(posted.drop("centre").join(traits, "id"), "postings")
+    one, two = (posted.select("token", *(F.col(c).alias(f"{c}_{s}") for c in posted.columns if c != "token")) for s in "ab")
+    asked = F.least("asked_a", "asked_b")
+    early = F.col("at_a") + F.col("at_b") <= most_different(F.col("size_a"), F.col("size_b"), percent) + 2 * (asked - 1)
     pairs = (
         one.join(two, "token")
-        .where((F.col("id_a") < F.col("id_b")) & (F.col("component_a") != F.col("component_b")) & similar(*sizes, percent) & early)
+        .where((F.col("id_a") < F.col("id_b")) & (F.col("component_a") != F.col("component_b")) & close(early))
         .groupBy(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
         .agg(F.count("*").alias("matches"), F.max(asked).alias("asked"))
         .where("matches >= asked")
         .select("a", "b")
     )
-    more = verified(stored(promising(pairs), "pairs"), docs, shingle_words, percent)
+    more = verified(stored(pairs, "pairs"), docs, shingle_words, percent)
     found = components(links.union(more).union(copies))
     return rows.select("doc_id", "n_shingles").join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
