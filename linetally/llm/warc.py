@@ -27,6 +27,7 @@ from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, DataSource
 from pyspark.sql.types import StringType
 
 from linetally.llm.files import create, locate, open_file
+from linetally.llm.stored import stored
 
 LISTING = "_archives"
 FILE_BYTES = 1 << 30
@@ -237,7 +238,8 @@ def archive(pages: DataFrame, folder: str) -> None:
     register(pages.sparkSession)
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
     rows = pages.select("page_id", "url", payload.alias("payload"), F.sha1(payload).alias("sha1"))
-    first = rows.groupBy("sha1").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    # stored, so that Spark knows its size and moves the payloads only if it is large
+    first = stored(rows.groupBy("sha1").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"), "repeated")
     name = lambda page: F.format_string("<urn:page:%s>", page.cast("string"))
     again = F.coalesce(~F.col("page_id").eqNullSafe(F.col("first")) & F.col("first").isNotNull(), F.lit(False))
     records = rows.join(first, "sha1", "left").select(
