@@ -15,8 +15,8 @@ from tokenizers import Tokenizer
 from linetally.llm.words import pieces, span_hashes
 
 #: Distinct parts remembered; past that, a task starts its memory anew.
-REMEMBERED = 2_000_000
-ENCODE_BYTES = 4 << 20
+REMEMBERED = 1_000_000
+ENCODE_BYTES = 1 << 20
 
 _byte = np.arange(256)
 #: Bytes that begin a character which no tokenizer counts as white space.
