@@ -96,16 +96,21 @@ def whole_amount(text) -> Column:
 def exact_cut(trimmed) -> Column:
     """The accepted literal's value cut toward zero, as a decimal; no rounding.
 
-    Plain literals are cut on their text (the digits before the point);
-    exponent forms go through a 38-digit decimal.  Null for NaN, Infinity
-    and values too large for the decimal.
+    Both plain and exponent forms are cut on their text: the digits before
+    the point, once the exponent has moved it.  Null for NaN, Infinity and
+    values of more than 38 digits.
     """
     number = F.regexp_replace(_col(trimmed), "[fFdD]$", "")
     int_digits = F.regexp_extract(number, r"^[+-]?([0-9]*)", 1)
     sign = F.when(number.startswith("-"), F.lit("-")).otherwise(F.lit(""))
     plain = F.concat(sign, F.when(int_digits == "", F.lit("0")).otherwise(int_digits)).try_cast("decimal(38,0)")
-    as_decimal = number.try_cast("decimal(38,18)")
-    shifted = F.when(as_decimal >= 0, F.floor(as_decimal)).otherwise(F.ceil(as_decimal))
+    exponent = F.regexp_extract(number, r"[eE]([+-]?[0-9]+)$", 1)
+    digits = F.concat(int_digits, F.regexp_extract(number, r"\.([0-9]*)", 1))
+    # where the point ends up among the digits; no accepted amount needs more than a few hundred
+    point = F.length(int_digits) + F.coalesce(exponent.try_cast("long"), F.when(exponent.startswith("-"), F.lit(-1000)).otherwise(F.lit(1000)))
+    near = F.greatest(F.least(point, F.lit(400)), F.lit(0)).cast("int")
+    moved = F.concat(sign, F.rpad(F.substr(digits, F.lit(1), near), near, F.lit("0"))).try_cast("decimal(38,0)")
+    shifted = F.when((point <= 0) | ~digits.rlike("[1-9]"), F.lit(0).cast("decimal(38,0)")).when(point <= 400, moved)
     return (
         F.when(number.rlike("NaN|Infinity"), F.lit(None).cast("decimal(38,0)"))
         .when(number.rlike("[eE]"), shifted)

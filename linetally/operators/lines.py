@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linetally.sources.storage import stored
+
 # Line numbers per block.  A block is the unit of ordered work in one task.
 DEFAULT_BLOCK_SIZE = 1 << 16
 
@@ -43,17 +45,6 @@ def drop_first_line(df: DataFrame, line_no: str = "line_no") -> DataFrame:
     return df.where(F.col(line_no) != 1)
 
 
-def spread_scan(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that yields fewer partitions than the cluster has cores.
-
-    For steps that parse text *before* their first shuffle: a table stored
-    as one row group is otherwise parsed by a single task.  Large tables
-    have many row groups and pass through unchanged.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def block_of(line_no: str, block_size: int) -> Column:
     """Block number of a line: its line number divided by the block size."""
     return F.floor(F.col(line_no) / F.lit(block_size)).cast("long")
@@ -123,7 +114,7 @@ def pairs_within(df: DataFrame, words: str, keep: Sequence[str] = ()) -> DataFra
 def pairs_across_lines(
     df: DataFrame,
     group: Sequence[str],
-    words: str,
+    words: str | Column,
     order: str = "line_no",
     carry_empty: bool = True,
     block_size: int = DEFAULT_BLOCK_SIZE,
@@ -136,13 +127,17 @@ def pairs_across_lines(
     carried word (the empty word) starts no pair, which is how a blank line
     breaks the chain in the single-pass pair job.
 
+    ``words`` is a column of word arrays or an expression over ``line`` that
+    yields one; it is computed after lines were dealt out by block, so a large
+    file is not cleaned by the few tasks that read it.
+
     ``df`` holds one row per stored line and may hold copies: they are
     removed here, in the same shuffle that orders the lines.  Returns
     ``(*group, word1, word2)``, one row per pair occurrence.
     """
     group = list(group)
-    base = df.select(*group, order, F.col(words).alias("_w"))
-    blocked = _blocked(base, group, order, block_size)
+    words = F.col(words) if isinstance(words, str) else words
+    blocked = _blocked(df, group, order, block_size).select(*group, order, "_blk", words.alias("_w"))
 
     def starts_pair(carried: Column) -> Column:
         ok = carried.isNotNull()
@@ -188,10 +183,11 @@ def lag_in_order(df: DataFrame, order: Sequence[str], value: str, out: str) -> D
     A distributed lag without a single-task window: rows are range-partitioned
     on ``order``, lagged inside each partition, and each partition's first
     row takes the last value of the nearest earlier non-empty partition from
-    a table with one row per partition.
+    a table with one row per partition.  The partition numbers are stored, since
+    a second run of the same sort may draw other boundaries.
     """
     order = list(order)
-    ranged = df.repartitionByRange(*order).withColumn("_lag_part", F.spark_partition_id())
+    ranged = stored(df.repartitionByRange(*order).withColumn("_lag_part", F.spark_partition_id()), "lag")
     in_part = Window.partitionBy("_lag_part").orderBy(*order)
     local = ranged.withColumn(out, F.lag(value).over(in_part)).withColumn("_lag_head", F.row_number().over(in_part) == 1)
     ends = local.groupBy("_lag_part").agg(F.max_by(F.col(value), F.struct(*order)).alias("_lag_part_last"))

@@ -39,7 +39,6 @@ from linetally.operators.lines import (
     lag_in_order,
     pairs_across_lines,
     pairs_within,
-    spread_scan,
     with_sequence,
 )
 from linetally.operators.records import keep_where
@@ -177,10 +176,11 @@ def sequence_sorted(df: DataFrame, order, seq: str) -> DataFrame:
     holds the partition index in its upper bits and the row's position in
     its partition in the lower 33 bits; each row's number is that position
     plus the sizes of all earlier partitions (a broadcast table with one row
-    per partition).  The result stays in sorted order.
+    per partition).  The numbered rows are stored before the sizes are taken,
+    since a second run of the same sort may draw other boundaries.
     """
     local_bits = 33
-    ids = df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id())
+    ids = storage.stored(df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()), "sorted")
     part = F.shiftrightunsigned(F.col("_id"), local_bits)
     local = F.col("_id").bitwiseAND(F.lit((1 << local_bits) - 1))
     numbered = ids.select("*", part.alias("_part"), local.alias("_local"))
@@ -191,6 +191,7 @@ def sequence_sorted(df: DataFrame, order, seq: str) -> DataFrame:
         numbered.join(F.broadcast(offsets), "_part")
         .withColumn(seq, (F.col("_offset") + F.col("_local") + 1).cast("long"))
         .drop("_id", "_part", "_local", "_offset")
+        .orderBy(seq)
     )
 
 
@@ -332,8 +333,7 @@ def cleaned_pairs(lines: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> Dat
     Pairs run across line breaks and blank lines within a document, never
     across documents.
     """
-    words = spread_scan(lines).select("doc_id", "line_no", cleaned_words(F.col("line")).alias("_w"))
-    return pairs_across_lines(words, ["doc_id"], "_w", block_size=block_size)
+    return pairs_across_lines(lines.select("doc_id", "line_no", "line"), ["doc_id"], cleaned_words(F.col("line")), block_size=block_size)
 
 
 PAIR_COUNT_CLEANED_SQL = CLEANED_PAIRS_SQL + """
@@ -378,9 +378,8 @@ def pair_count_carry(spark: SparkSession, folder: str, block_size: int = DEFAULT
     The result does not depend on how lines are split across tasks or
     files: order comes from ``line_no`` only.
     """
-    lines = spread_scan(text_lines(spark, folder))
-    words = lines.select("doc_id", "line_no", single_pass_words(F.col("line")).alias("_w"))
-    pairs = pairs_across_lines(words, ["doc_id"], "_w", carry_empty=False, block_size=block_size)
+    lines = text_lines(spark, folder).select("doc_id", "line_no", "line")
+    pairs = pairs_across_lines(lines, ["doc_id"], single_pass_words(F.col("line")), carry_empty=False, block_size=block_size)
     return frequency_list(pairs, ("word1", "word2"))
 
 
@@ -397,9 +396,9 @@ def pair_count_carry_across_files(spark: SparkSession, folder: str, block_size:
     between documents come from one summary row per document (its first
     and last word), lagged in ``doc_id`` order with a distributed lag.
     """
-    lines = spread_scan(text_lines(spark, folder))
+    lines = text_lines(spark, folder).select("doc_id", "line_no", "line")
+    inside = pairs_across_lines(lines, ["doc_id"], single_pass_words(F.col("line")), carry_empty=False, block_size=block_size)
     words = lines.select("doc_id", "line_no", single_pass_words(F.col("line")).alias("_w"))
-    inside = pairs_across_lines(words, ["doc_id"], "_w", carry_empty=False, block_size=block_size)
     with_words = F.when(F.size("_w") > 0, F.col("line_no"))
     docs = (
         words.groupBy("doc_id")

@@ -4,10 +4,9 @@ Decoding drops every byte that is not part of a well-formed UTF-8
 sequence and inserts nothing, yet keeps genuine U+FFFD characters.  Spark's
 ``make_valid_utf8`` marks each ill-formed sequence with U+FFFD, which alone
 cannot tell an inserted mark from a real one.  So real U+FFFD characters
-are first swapped for a marker character that the file does not contain
-(byte-level ``replace`` on the undecoded text), the marks Spark inserts
-are deleted, and the marker is swapped back.  The marker is the first of
-32 noncharacters (U+FDD0..U+FDEF) absent from the file.
+are first written as an escape, the noncharacter U+FDD0 followed by ``1``
+(and U+FDD0 itself, followed by ``0``), the marks Spark inserts are deleted,
+and the escapes are undone.
 
 Lines end at LF, CRLF or CR; a final terminator does not start another
 line; an empty body has no lines.  Each upload is one row, so a file is
@@ -16,13 +15,11 @@ decoded by one task; lines are exploded from it without a shuffle.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 REPLACEMENT = "�"
-MARKERS = tuple(chr(c) for c in range(0xFDD0, 0xFDF0))
+ESCAPE = "\ufdd0"
 
 
 def _col(c) -> Column:
@@ -31,15 +28,13 @@ def _col(c) -> Column:
 
 def decode_utf8_lossy(body) -> Column:
     """Text of a binary column, ill-formed bytes removed, real U+FFFD kept."""
-    raw = _col(body).cast("string")
-    marker = reduce(
-        lambda acc, m: acc.when(~raw.contains(m), F.lit(m)),
-        MARKERS[1:],
-        F.when(~raw.contains(MARKERS[0]), F.lit(MARKERS[0])),
-    ).otherwise(F.raise_error(F.lit("upload holds every marker character; cannot decode losslessly")))
-    swapped = F.replace(raw, F.lit(REPLACEMENT), marker)
-    valid = F.replace(F.make_valid_utf8(swapped), F.lit(REPLACEMENT), F.lit(""))
-    return F.replace(valid, marker, F.lit(REPLACEMENT))
+    text = _col(body).cast("string")
+    for old, new in ((ESCAPE, ESCAPE + "0"), (REPLACEMENT, ESCAPE + "1")):
+        text = F.replace(text, F.lit(old), F.lit(new))
+    text = F.make_valid_utf8(text)
+    for old, new in ((REPLACEMENT, ""), (ESCAPE + "1", REPLACEMENT), (ESCAPE + "0", ESCAPE)):
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text
 
 
 def text_lines_of(text) -> Column:

@@ -158,3 +158,22 @@ def test_java_double_text(spark):
 def test_java_double_text_specials(spark, value, text):
     df = spark.createDataFrame([(value,)], "x double")
     assert df.select(java_double_text("x").alias("t")).first().t == text
+
+
+@pytest.mark.parametrize(
+    "text, whole",
+    [
+        ("9.9999999999999999999e-1", 0),
+        ("16777216.9999999999999999999e0", 16777216),
+        ("-1.29e1", -12),
+        ("0.00123e5", 123),
+        ("12e2", 1200),
+        (".5e1", 5),
+        ("0e999999999999", 0),
+        ("7e-999999999999999999999", 0),
+        ("1e500", 2147483647),
+    ],
+)
+def test_exact_amounts_are_cut_on_their_text(spark, text, whole):
+    row = spark.createDataFrame([(text,)], "t string").select(exact_whole_amount(F.col("t")).alias("v")).first()
+    assert row.v == whole

@@ -6,8 +6,10 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from linetally.operators.lines import lag_in_order, pairs_across_lines, with_sequence
+from linetally.plans.corpus import sequence_sorted
 
 
 def _random_lines(seed: int, n_docs: int = 4, n_lines: int = 60):
@@ -77,31 +79,31 @@ def test_pairs_do_not_depend_on_partitioning(spark):
     assert results[0] == results[1]
 
 
-@pytest.mark.parametrize("parts", [1, 3, 8])
-def test_lag_in_order_matches_sorted_lag(spark, parts):
-    rnd = random.Random(parts)
-    rows = [(k, f"v{k}") for k in rnd.sample(range(10_000), 300)]
-    df = spark.createDataFrame(rows, "k long, v string").repartition(parts)
-    got = {r.k: r.prev for r in lag_in_order(df, ["k"], "v", "prev").collect()}
-    ordered = sorted(rows)
-    want = {k: (ordered[i - 1][1] if i else None) for i, (k, _) in enumerate(ordered)}
+@pytest.fixture(params=[("true", "true"), ("false", "true"), ("false", "false")], ids=["adaptive", "static", "static-no-reuse"])
+def planning(request, spark):
+    """Adaptive execution on and off, and without shared shuffles."""
+    keys = ("spark.sql.adaptive.enabled", "spark.sql.exchange.reuse")
+    before = [spark.conf.get(k) for k in keys]
+    for key, value in zip(keys, request.param, strict=True):
+        spark.conf.set(key, value)
+    yield
+    for key, value in zip(keys, before, strict=True):
+        spark.conf.set(key, value)
+
+
+def test_lag_in_order_matches_sorted_lag(spark, planning):
+    keys = random.Random(5).sample(range(1_000_000), 20_000)
+    df = spark.createDataFrame([(k, f"v{k}", f"extra{k}") for k in keys], "k long, v string, other string").repartition(7)
+    got = {r.k: (r.prev, r.other) for r in lag_in_order(df, ["k"], "v", "prev").collect()}
+    ordered = sorted(keys)
+    want = {k: (f"v{ordered[i - 1]}" if i else None, f"extra{k}") for i, k in enumerate(ordered)}
     assert got == want
 
 
-@pytest.mark.parametrize("adaptive", ["true", "false"])
-def test_sequence_sorted_numbers_across_partitions(spark, adaptive):
-    from pyspark.sql import functions as F
-
-    from linetally.plans.corpus import sequence_sorted
-
+def test_sequence_sorted_numbers_across_partitions(spark, planning):
     rnd = random.Random(3)
-    rows = [(rnd.randint(1, 50), f"w{i}") for i in range(3000)]
+    rows = [(rnd.randint(1, 50), f"w{i}") for i in range(20_000)]
     df = spark.createDataFrame(rows, "freq long, word string").repartition(7)
-    previous = spark.conf.get("spark.sql.adaptive.enabled")
-    spark.conf.set("spark.sql.adaptive.enabled", adaptive)
-    try:
-        got = [(r.seq, r.freq, r.word) for r in sequence_sorted(df, [F.desc("freq"), F.asc("word")], "seq").collect()]
-    finally:
-        spark.conf.set("spark.sql.adaptive.enabled", previous)
+    got = [(r.seq, r.freq, r.word) for r in sequence_sorted(df, [F.desc("freq"), F.asc("word")], "seq").collect()]
     want = sorted(rows, key=lambda t: (-t[0], t[1]))
-    assert sorted(got) == [(i + 1, f, w) for i, (f, w) in enumerate(want)]
+    assert got == [(i + 1, f, w) for i, (f, w) in enumerate(want)]

@@ -175,3 +175,12 @@ def test_carry_across_files_matches_brute_force(spark, odd_dir):
         carry = r.w[-1]
     got = {(r.word1, r.word2): r.freq for r in corpus.pair_count_carry_across_files(spark, odd_dir, block_size=5).collect()}
     assert got == dict(pairs)
+
+
+def test_lossy_decoding_keeps_every_noncharacter(spark):
+    """Bytes made up for the test: all of U+FDD0..U+FDEF, genuine U+FFFD, escapes in the text, broken sequences."""
+    every = "".join(map(chr, range(0xFDD0, 0xFDF0)))
+    bodies = [every.encode() + b"\xff\xef\xbf\xbd0\xc3", "\ufdd01\ufdd00\ufffd1".encode() + b"\xe2\x82", b"\xf0\x9f\x98 ok"]
+    df = spark.createDataFrame([(i, bytearray(b)) for i, b in enumerate(bodies)], "i int, body binary")
+    got = [r.t for r in df.orderBy("i").select(decode_utf8_lossy("body").alias("t")).collect()]
+    assert got == [b.decode("utf-8", "ignore") for b in bodies]
