@@ -12,8 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from linetally.llm import decontamination, jaccard_join, mixture, quality_rules, token_records
-from linetally.llm.stored import stored
-from linetally.sources.storage import fresh_folder
+from linetally.sources.storage import fresh_folder, stored
 from linetally.sources.tables import read_table
 
 

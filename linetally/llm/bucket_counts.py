@@ -1,4 +1,4 @@
-"""Intermediate results kept in the cluster's shared folder, and fixed-size count tables."""
+"""Count tables of a fixed size, added up over any number of rows."""
 
 from __future__ import annotations
 
@@ -8,22 +8,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from linetally.sources.storage import fresh_folder
-
 BLOCK = 1 << 14
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once as Parquet under the shared work folder and read back.
-
-    Cuts the lineage: a lost executor costs a read of these files, not a
-    second run of what made them.
-    """
-    path = fresh_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def bucket_counts(
     df: DataFrame, buckets_of: Callable[[pa.RecordBatch], Iterator[np.ndarray]], size: int
 ) -> np.ndarray:

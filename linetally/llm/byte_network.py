@@ -66,8 +66,9 @@ def strongest(network: Network, data: np.ndarray) -> tuple[np.ndarray, np.ndarra
     best, seen = np.full(FILTERS, -np.inf, np.float32), np.zeros((FILTERS, WIDTH), np.int64)
     for start in range(0, max(1, len(data)), CHUNK):
         before = min(start, GAPS[-1])
-        own = symbols(data[start - before : start + CHUNK + WIDTH])[before:]
-        if start + CHUNK >= len(data):
+        end = start + CHUNK + WIDTH - 1
+        own = symbols(data[start - before : end + 3])[before : before + end - start]
+        if end >= len(data):
             own = np.concatenate([own, np.full(WIDTH, SYMBOLS - 1, np.int32)])
         found = _responses(network, own)
         at = found.argmax(0)

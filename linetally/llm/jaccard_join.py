@@ -30,8 +30,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linetally.llm.components import components
-from linetally.llm.stored import bucket_counts, stored
+from linetally.llm.bucket_counts import bucket_counts
 from linetally.llm.words import mix, pieces, shingles, words
+from linetally.sources.storage import stored
 
 SKETCH_BITS = 20
 PARITY_WORDS = 4

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linetally.llm.stored import bucket_counts
+from linetally.llm.bucket_counts import bucket_counts
 from linetally.llm.words import IS_SPACE, Piece, Words, ngrams, pieces, span_hashes, words
 
 BUCKETS = 1 << 20

@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.llm import byte_network, decontamination, hash_tree, jaccard_join, mixture, paragraphs, quality_rules, token_records, url_rules, warc
-from linetally.llm.stored import stored
-from linetally.sources.storage import fresh_folder
+from linetally.sources.storage import fresh_folder, stored
 from linetally.sources.tables import read_table
 
 #: Hosts and paths to allow or block; the longest that fits a URL decides.
