@@ -3,18 +3,21 @@
 A byte-level tokenizer first splits a text by a fixed pattern, and merges
 never cross those splits.  Texts are cut at a safe subset of the splits, found
 on whole arrays of bytes, and the tokenizers library encodes every distinct
-part once for each task.  The ids equal those of encoding the whole text.
+part once for each worker process.  The ids equal those of encoding the whole text.
 """
 
 from __future__ import annotations
 
+import os
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
 from linetally.llm.words import pieces, span_hashes
 
-#: Distinct parts remembered; past that, a task starts its memory anew.
+#: Distinct parts remembered; past that, a process starts its memory anew.
 REMEMBERED = 1_000_000
 ENCODE_BYTES = 1 << 20
 
@@ -98,3 +101,10 @@ class Encoder:
             bounds = ends[np.searchsorted(edges, piece.offsets)]
             for k in range(len(piece.offsets) - 1):
                 yield piece.first + k, ids[bounds[k] : bounds[k + 1]]
+
+
+@lru_cache(maxsize=1)
+def shared_encoder(tokenizer_json: str) -> Encoder:
+    """One encoder for all tasks of a worker process, which run one after another."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks already use every core
+    return Encoder(tokenizer_json)

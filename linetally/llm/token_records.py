@@ -28,7 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linetally.llm.encode import Encoder
+from linetally.llm.encode import shared_encoder
 from linetally.llm.files import create, open_file
 
 END_ID = 2
@@ -82,7 +82,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, folder: str) -> DataFrame:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def write(batches):
-        encoder, start, documents, tokens = Encoder(shared.value), 0, 0, 0
+        encoder, start, documents, tokens = shared_encoder(shared.value), 0, 0, 0
         end = np.array([END_ID], encoder.kind).tobytes()
         part = TaskContext.get().partitionId()
         path = f"{folder}/part-{part:06d}-{uuid.uuid4().hex}.records"

@@ -1,7 +1,7 @@
 """Words, hashes and shingles of whole Arrow text columns, as NumPy arrays.
 
 A word is a run of bytes other than ASCII white space (0x20, 0x09-0x0D).
-Texts are handled in pieces of about a megabyte, cut between texts, so memory
+Texts are handled in pieces of about 256 KB, cut between texts, so memory
 follows the longest single text and not the size of a batch.  Null texts count
 as empty.  Equal words have equal 64-bit hashes in every process and run.
 """
@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 18
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _random = np.random.default_rng(20240229)
