@@ -8,6 +8,7 @@ result folders inside it, in the layouts earlier runs used:
 voters_by_district     ``tab/`` district<TAB>total; ``tuple/`` (district,total), one part file
 voter_mean_per_record  ``components/`` PEOPLE<TAB>total, count<TAB>n; ``mean/`` bare number
 voter_mean_per_district ``mean/`` bare number (also printed)
+voter_mean_from_totals ``mean/`` the same, from a result folder of voters_by_district
 tax_by_state_category  ``tuple/`` (state category,total), one part file; ``tab/`` state category<TAB>total
 tax_rows_sorted        ``sum/`` and ``sort/`` state category<TAB>amount, sorted
 word_count_raw         ``count/`` word<TAB>count; ``sort/`` count<TAB>word, most frequent first
@@ -32,10 +33,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.functions.render import java_double_text
-from linetally.functions.text import cleaned_words, single_pass_words, tokenizer_words, ascii_words
+from linetally.functions.text import ascii_words, single_pass_words, tokenizer_words, unicode_words
 from linetally.operators.lines import pairs_across_lines, pairs_within
 from linetally.plans import corpus, exports, tax, voting
 from linetally.sources import sinks, storage
+from linetally.sources.saved import read_totals
 from linetally.sources.text_files import read_corpus_files, read_numbered_lines
 
 
@@ -47,41 +49,47 @@ def _pair_label() -> F.Column:
     return F.concat_ws(" ", "word1", "word2")
 
 
+def _write_mean(stats: DataFrame, out: str) -> None:
+    mean = storage.stored(stats.select(java_double_text("mean_voters").alias("m")), "mean")
+    sinks.write_scalar(mean, "m", f"{out}/mean")
+    print(mean.first()["m"])
+
+
 def run(spark: SparkSession, job: str, source: str, out: str) -> None:
     if job in exports.EXPORTS:
         exports.export(spark, job, source, out)
         return
     if storage.exists(spark, out):
         raise FileExistsError(f"output folder {out} already exists")
+    if job == "voter_mean_from_totals":
+        _write_mean(voting.mean_of_totals(read_totals(spark, source), "total"), out)
+        return
     if job in ("voters_by_district", "voter_mean_per_record", "voter_mean_per_district"):
         lines = read_numbered_lines(spark, source)
         if job == "voters_by_district":
-            totals = voting.district_totals(voting.poll_rows(lines)).orderBy("district")
+            totals = storage.stored(voting.district_totals(voting.poll_rows(lines)), "totals").orderBy("district")
             sinks.write_kv_text(totals, ["district"], "total_voters", f"{out}/tab")
             sinks.write_tuple_text(totals, F.col("district"), F.col("total_voters"), f"{out}/tuple")
             return
         if job == "voter_mean_per_record":
-            stats = voting.mean_per_record(lines).persist()
+            stats = storage.stored(voting.mean_per_record(lines), "mean")
             parts = stats.select(F.explode(F.array(
                 F.concat(F.lit("PEOPLE\t"), F.col("total_voters").cast("string")),
                 F.concat(F.lit("count\t"), F.col("n_records").cast("string")),
             )).alias("value"))
             sinks.write_text(parts.coalesce(1), f"{out}/components")
         else:
-            stats = voting.mean_of_district_totals(lines).persist()
-        mean = stats.select(java_double_text("mean_voters").alias("m"))
-        sinks.write_scalar(mean, "m", f"{out}/mean")
-        print(mean.first()["m"])
-        stats.unpersist()
+            stats = voting.mean_of_district_totals(lines)
+        _write_mean(stats, out)
         return
     if job in ("tax_by_state_category", "tax_rows_sorted"):
         lines = read_numbered_lines(spark, source)
         if job == "tax_by_state_category":
-            totals = tax.totals_by(tax.tax_rows(lines), ["state", "category"]).orderBy("state", "category")
+            totals = storage.stored(tax.totals_by(tax.tax_rows(lines), ["state", "category"]), "totals").orderBy("state", "category")
             sinks.write_tuple_text(totals, F.concat_ws(" ", "state", "category"), F.col("total_amount"), f"{out}/tuple")
             sinks.write_kv_text(totals, ["state", "category"], "total_amount", f"{out}/tab")
             return
-        ordered = tax.accepted_tax_rows(lines).orderBy("state", "category", "amount")
+        ordered = storage.stored(tax.accepted_tax_rows(lines), "amounts").orderBy("state", "category", "amount")
         sinks.write_kv_text(ordered, ["state", "category"], "amount", f"{out}/sum")
         sinks.write_kv_text(ordered, ["state", "category"], "amount", f"{out}/sort")
         return
@@ -91,13 +99,15 @@ def run(spark: SparkSession, job: str, source: str, out: str) -> None:
         sinks.write_kv_text(counts.orderBy("word"), ["word"], "freq", f"{out}/count")
         sinks.write_text(counts.select(F.concat_ws("\t", F.col("freq").cast("string"), "word")), f"{out}/sort")
     elif job in ("word_count_cleaned", "pair_count_cleaned"):
-        fragments = corpus.cleaned_fragments(lines)
+        # cleaned once, then counted from what was cleaned
+        fragments = storage.stored(corpus.cleaned_fragments(lines), "cleaned")
         sinks.write_lines(fragments.orderBy("doc_id", "line_no"), "fragment", f"{out}/cleaned")
         if job == "word_count_cleaned":
-            counts = _sorted_counts(lines.select(F.explode(cleaned_words("line")).alias("word")), ["word"])
+            counts = _sorted_counts(fragments.select(F.explode(unicode_words("fragment")).alias("word")), ["word"])
             sinks.write_text(counts.select(F.concat_ws("\t", F.col("freq").cast("string"), "word")), f"{out}/sort")
         else:
-            counts = _sorted_counts(corpus.cleaned_pairs(lines), ["word1", "word2"])
+            pairs = pairs_across_lines(fragments, ["doc_id"], unicode_words("fragment"))
+            counts = _sorted_counts(pairs, ["word1", "word2"])
             sinks.write_text(counts.select(F.concat_ws("\t", F.col("freq").cast("string"), _pair_label())), f"{out}/sort")
     elif job == "word_count_inline":
         counts = _sorted_counts(lines.select(F.explode(single_pass_words("line")).alias("word")), ["word"])

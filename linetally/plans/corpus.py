@@ -488,12 +488,27 @@ SELECT doc_id, string_agg(t, '' ORDER BY line_no) AS text FROM frag GROUP BY doc
 """
 
 
+def cleaned_text(text: str) -> F.Column:
+    """Each word of a text cleaned and followed by one space, empties kept."""
+    return F.array_join(F.transform(unicode_words(F.col(text)), lambda w: F.concat(clean_ordered(w), F.lit(" "))), "")
+
+
 def cleaned_fragments(lines: DataFrame) -> DataFrame:
-    """Per line: each word cleaned and followed by one space, empties kept."""
-    fragment = F.array_join(
-        F.transform(unicode_words(F.col("line")), lambda w: F.concat(clean_ordered(w), F.lit(" "))), ""
-    )
-    return distinct_text_lines(lines).select("doc_id", "line_no", fragment.alias("fragment"))
+    """``(doc_id, line_no, fragment)``: what each line adds to its document's cleaned text."""
+    return distinct_text_lines(lines).select("doc_id", "line_no", cleaned_text("line").alias("fragment"))
+
+
+CLEAN_CORPUS_FILES_SQL = DISTINCT_TEXT_LINES_SQL + f"""
+SELECT doc_id, line_no,
+       array_to_string(list_transform(regexp_extract_all(line, '{_UNICODE_WORD_RE}'),
+               lambda w: {_ORDERED_CLEAN_SQL.replace('{x}', 'w')} || ' '), '') AS text
+FROM lines
+"""
+
+
+def clean_corpus_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned corpus line by line, for writing one file per document whatever its size."""
+    return cleaned_fragments(text_lines(spark, folder)).withColumnRenamed("fragment", "text")
 
 
 def _ordered_concat(order: str, text: str) -> F.Column:

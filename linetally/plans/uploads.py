@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from linetally.functions.text import cleaned_words
 from linetally.operators.records import poll_records
-from linetally.plans.corpus import frequency_list
+from linetally.plans.corpus import cleaned_text, frequency_list
 from linetally.plans.voting import district_totals
 from linetally.sources.tables import RAW_UPLOADS, read_table
-from linetally.sources.uploads import upload_lines, uploads_of_kind
+from linetally.sources.uploads import decode_utf8_lossy, upload_lines, uploads_of_kind
 
 
 def raw_uploads(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,3 +42,20 @@ def word_count_uploads(spark: SparkSession, folder: str) -> DataFrame:
     lines = upload_lines(uploads_of_kind(raw_uploads(spark, folder), "text"))
     words = lines.select(F.explode(cleaned_words(F.col("line"))).alias("word"))
     return frequency_list(words)
+
+
+def preprocess_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """``(upload_id, file_name, content)``: uploads made ready for the counting jobs.
+
+    Texts become one line of cleaned words, each followed by a space.  Polling
+    and tax files lose their first line, and their lines end at LF.
+    """
+    uploads = raw_uploads(spark, folder)
+    text, poll, tax = (uploads_of_kind(uploads, kind) for kind in ("text", "poll", "tax"))
+    headed = poll.unionByName(tax).withColumn("_text", decode_utf8_lossy("body"))
+    without_header = F.regexp_replace("_text", r"\A[^\r\n]*(\r\n|\r|\n|\z)", "")
+    return (
+        text.withColumn("_text", decode_utf8_lossy("body"))
+        .select("upload_id", "file_name", cleaned_text("_text").alias("content"))
+        .unionByName(headed.select("upload_id", "file_name", F.regexp_replace(without_header, r"\r\n|\r", "\n").alias("content")))
+    )

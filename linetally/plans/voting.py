@@ -22,6 +22,9 @@ from linetally.functions.render import java_double_text, tab_line
 from linetally.operators.deliveries import delivery_summary, repeated_files
 from linetally.operators.lines import distinct_lines, drop_first_line
 from linetally.operators.records import accepted, accepted_count, aggregate_accepted, poll_data, poll_records, rejected
+from linetally.sources.saved import read_totals
+from linetally.sources.sinks import write_kv_text, write_tuple_text
+from linetally.sources.storage import fresh_folder, stored
 from linetally.sources.tables import POLL_LINES, read_table
 
 # DuckDB test SQL for the accepted lines every polling job starts from.
@@ -152,10 +155,26 @@ FROM totals
 def mean_of_district_totals(lines: DataFrame) -> DataFrame:
     """``(total_voters, n_districts, mean_voters)``: each district counts once."""
     totals = district_totals(poll_rows(lines))
-    return totals.agg(
-        F.sum("total_voters").alias("total_voters"),
-        F.count(F.lit(1)).alias("n_districts"),
-    ).withColumn("mean_voters", F.try_divide(F.col("total_voters").cast("double"), F.col("n_districts")))
+    return mean_of_totals(totals, "total_voters")
+
+
+def mean_of_totals(totals: DataFrame, total: str) -> DataFrame:
+    """``(total_voters, n_districts, mean_voters)`` over one row per district."""
+    sums = totals.agg(F.sum(total).alias("total_voters"), F.count(total).alias("n_districts"))
+    return sums.withColumn("mean_voters", F.try_divide(F.col("total_voters").cast("double"), F.col("n_districts")))
+
+
+def voter_mean_from_totals_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The mean of district totals read back from written result folders, one row per text layout."""
+    totals = stored(district_totals(poll_rows(poll_lines(spark, folder))), "totals").orderBy("district")
+    out = fresh_folder(spark, "voter_totals")
+    write_kv_text(totals, ["district"], "total_voters", f"{out}/tab")
+    write_tuple_text(totals, F.col("district"), F.col("total_voters"), f"{out}/tuple")
+    tab, tuples = (
+        mean_of_totals(read_totals(spark, f"{out}/{layout}"), "total").select(F.lit(layout).alias("layout"), "*")
+        for layout in ("tab", "tuple")
+    )
+    return tab.union(tuples)
 
 
 def voter_mean_per_district(spark: SparkSession, folder: str) -> DataFrame:

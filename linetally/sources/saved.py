@@ -7,7 +7,7 @@ two-part keys.  All parsing is built-in column expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.functions.parse import field, strict_long
@@ -58,6 +58,20 @@ def parse_kv_lines(saved: DataFrame, value: str = "value", job: str = "job") ->
     return parsed.where("_ok").drop("_ok")
 
 
+def read_totals(spark: SparkSession, path: str) -> DataFrame:
+    """``(key, total)`` from a result folder of ``(key,total)`` or ``key<TAB>total`` lines.
+
+    The total follows the last separator; lines without a strict integer there are skipped.
+    """
+    v = F.col("value")
+    is_tuple = v.startswith("(") & v.endswith(")")
+    body = F.when(is_tuple, F.expr("substring(value, 2, length(value) - 2)")).otherwise(v)
+    text = F.when(is_tuple, F.substring_index(body, ",", -1)).otherwise(F.substring_index(body, "\t", -1))
+    rows = spark.read.option("lineSep", "\n").text(path).select(body.alias("body"), text.alias("text"))
+    key = F.expr("left(body, length(body) - length(text) - 1)")
+    return rows.select(key.alias("key"), strict_long("text").alias("total")).where("total is not null")
+
+
 def word_count_entries(saved: DataFrame) -> DataFrame:
     """``(run_id, word, count)`` from word-count lines of either layout.
 

@@ -6,8 +6,8 @@
 * plain lines (header-free CSV, cleaned corpus).
 
 Every writer here creates a new folder and fails if it exists (Spark's
-``errorifexists``); nothing is deleted.  Results that a rerun replaces are
-written as versions (see :func:`linetally.sources.storage.write_version`).
+``errorifexists``); nothing is deleted.  Results that a rerun replaces go
+through :func:`linetally.sources.storage.replace_result`.
 A single ordered part file is produced by
 sorting in parallel, checkpointing the sorted partitions to the shared
 checkpoint folder, and letting one task stream them out in order, so the
@@ -16,11 +16,12 @@ sort itself never runs in one task.
 
 from __future__ import annotations
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linetally.functions.render import tab_line, tuple_line
-from linetally.sources.storage import work_root
+from linetally.sources.storage import qualified, work_root
 
 
 def write_text(lines: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -54,6 +55,32 @@ def write_lines(df: DataFrame, column: str, path: str) -> None:
     write_text(df.select(F.col(column).alias("value")), path)
 
 
-def write_documents(df: DataFrame, doc_id: str, text: str, path: str) -> None:
-    """Each document's text in its own folder ``<doc_id>=<id>`` under a new folder."""
-    df.select(doc_id, F.col(text).alias("value")).write.mode("errorifexists").partitionBy(doc_id).text(path)
+def write_documents(fragments: DataFrame, path: str) -> None:
+    """One text file per document, in its own folder ``doc_id=<id>`` under a new folder.
+
+    ``fragments`` has doc_id, line_no and text, each text empty or ending in a
+    space.  A document's fragments stream into its file one after another, so it
+    need not fit in a row.  The last space of each is written as the separator.
+    """
+    ordered = fragments.where("text != ''").repartition("doc_id").sortWithinPartitions("doc_id", "line_no")
+    lines = ordered.select("doc_id", F.expr("left(text, length(text) - 1)").alias("value"))
+    lines.write.mode("errorifexists").option("lineSep", " ").partitionBy("doc_id").text(path)
+
+
+def write_exact_files(df: DataFrame, name: str, content: str, path: str) -> None:
+    """One file per row: named by the column ``name``, holding exactly the text ``content``.
+
+    A task that runs again writes the same files again.
+    """
+    path = qualified(df.sparkSession, path)
+
+    def write(batches):
+        store, root = FileSystem.from_uri("file:///" + path[5:].lstrip("/") if path.startswith("file:") else path)
+        store.create_dir(root, recursive=True)
+        for batch in batches:
+            for file, text in zip(batch[name], batch[content], strict=True):
+                with store.open_output_stream(f"{root}/{file.as_py()}") as out:
+                    out.write((text.as_py() or "").encode())
+            yield batch.select([name])
+
+    df.select(name, content).mapInArrow(write, df.select(name).schema).write.format("noop").mode("overwrite").save()

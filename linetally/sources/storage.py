@@ -6,10 +6,9 @@ cluster names in ``spark.checkpoint.dir``.  Paths go through Hadoop's
 ``FileSystem`` of the session, so they work on HDFS, object stores and
 local disks alike.
 
-Nothing here deletes.  A result that a rerun must *replace* is written as a
-new version folder ``v=<time>-<id>`` with a ``_COMMITTED`` marker written
-last; readers take the newest committed version.  A half-written version
-(no marker) is never read, so a failed run leaves nothing visible.
+Nothing here deletes.  A result that a rerun must *replace* is first written
+whole beside its place; then the earlier result is moved aside and the new one
+takes over its path, so plain readers of the path find one result only.
 """
 
 from __future__ import annotations
@@ -46,6 +45,12 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as a full URI, the same for every process of the cluster."""
+    fs, p = _fs_path(spark, path)
+    return str(fs.makeQualified(p).toString())
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, replacing any existing one."""
     fs, p = _fs_path(spark, path)
@@ -109,12 +114,27 @@ def write_committed(spark: SparkSession, folder: str, write: Callable[[str], Non
     return folder
 
 
-def write_version(spark: SparkSession, root: str, write: Callable[[str], None]) -> str:
-    """Write a new committed version under ``root``; earlier versions stay."""
-    return write_committed(spark, f"{root.rstrip('/')}/{new_name('v=')}", write)
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder; ``target`` must not exist."""
+    fs, p = _fs_path(spark, source)
+    if exists(spark, target) or not fs.rename(p, _fs_path(spark, target)[1]):
+        raise OSError(f"can't move {source} to {target}")
 
 
-def latest_version(spark: SparkSession, root: str) -> str | None:
-    """Path of the newest committed version under ``root``, or None."""
-    versions = committed_children(spark, root, "v=")
-    return f"{root.rstrip('/')}/{versions[-1]}" if versions else None
+def replace_result(spark: SparkSession, out: str, name: str, write: Callable[[str], None]) -> None:
+    """Make ``out`` hold the result ``name`` that ``write(folder)`` writes, and nothing else.
+
+    A folder that an earlier run of the same ``name`` wrote is kept beside it as
+    ``_<folder>.before-<time>``, which Spark's readers skip.  Any other existing
+    folder stays as it is, and FileExistsError is raised before anything is written.
+    """
+    out, mark = out.rstrip("/"), f"_RESULT_OF_{name}"
+    parent, _, base = out.rpartition("/")
+    if exists(spark, out) and not exists(spark, f"{out}/{mark}"):
+        raise FileExistsError(f"{out} was not written by {name}")
+    new = f"{parent}/_{base}.{new_name('new-')}"
+    write(new)
+    touch(spark, f"{new}/{mark}")
+    if exists(spark, out):
+        move(spark, out, f"{parent}/_{base}.{new_name('before-')}")
+    move(spark, new, out)

@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 POLL_LINES = "poll_lines"
+STATION_LINES = "station_lines"
 TAX_LINES = "tax_lines"
 TEXT_LINES = "text_lines"
 TEXT_DOCS = "text_docs"

@@ -10,7 +10,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["poll_lines", "tax_lines", "text_lines", "text_docs", "raw_uploads", "saved_outputs"]
+TABLES = ["poll_lines", "station_lines", "tax_lines", "text_lines", "text_docs", "raw_uploads", "saved_outputs"]
 
 
 @pytest.fixture(scope="session")
