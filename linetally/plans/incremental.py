@@ -3,13 +3,12 @@
 A store is a folder of runs.  Attempt ``a`` of run ``n`` writes
 
 * ``run=n/attempt=a/totals``: the full totals table after merging this run;
-* ``run=n/attempt=a/files``:  the file ids this run merged;
+* ``run=n/attempt=a/files``:  the file ids merged by this run and all before;
 * ``run=n/attempt=a/_COMMITTED``: an empty marker, written last.
 
-A run reads the latest committed totals, drops lines of every file already
-listed by a committed run (anti-join on ``file_id``, a table with one row
-per file), aggregates the new files, and merges the aggregate into the
-totals by key (a full outer join on the small totals table).  An attempt
+A run reads the newest committed totals and file ids, finds the new files from
+the narrow ``file_id`` column, aggregates only their lines, and merges the
+aggregate into the totals by key (a full outer join on the small totals table).  An attempt
 that died before its marker is never read; the run is redone under the
 same number in a new attempt folder, so nothing is deleted and a failed run
 leaves no visible trace.  Rerunning a finished run finds no new files and
@@ -55,48 +54,41 @@ class TotalsStore:
     measures: tuple[Measure, ...]
     schema: str
 
-    def committed(self) -> dict[int, str]:
-        """Run number -> folder of its committed attempt."""
-        runs = {}
-        for name in storage.child_names(self.spark, self.root):
-            if not name.startswith("run="):
-                continue
-            attempts = storage.committed_children(self.spark, f"{self.root}/{name}", "attempt=")
+    def newest(self) -> tuple[int, str] | None:
+        """Number of the newest committed run and the folder of its attempt."""
+        runs = (int(n[4:]) for n in storage.child_names(self.spark, self.root) if n.startswith("run="))
+        for run in sorted(runs, reverse=True):
+            attempts = storage.committed_children(self.spark, f"{self.root}/run={run}", "attempt=")
             if attempts:
-                runs[int(name[4:])] = f"{self.root}/{name}/{attempts[0]}"
-        return dict(sorted(runs.items()))
+                return run, f"{self.root}/run={run}/{attempts[0]}"
+        return None
 
-    def committed_runs(self) -> list[int]:
-        return list(self.committed())
+    def _read(self, table: str, schema: str) -> DataFrame:
+        found = self.newest()
+        return self.spark.read.parquet(f"{found[1]}/{table}") if found else self.spark.createDataFrame([], schema)
 
     def totals(self) -> DataFrame:
-        runs = self.committed()
-        if not runs:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.parquet(f"{runs[max(runs)]}/totals")
+        return self._read("totals", self.schema)
 
     def merged_files(self) -> DataFrame:
-        runs = self.committed()
-        if not runs:
-            return self.spark.createDataFrame([], "file_id bigint")
-        return self.spark.read.parquet(*[f"{folder}/files" for folder in runs.values()])
+        return self._read("files", "file_id bigint")
 
     def merge_run(self, lines: DataFrame, aggregate: Callable[[DataFrame], DataFrame]) -> int | None:
         """Merge the files of ``lines`` not merged yet; return the run number.
 
         ``aggregate`` turns the new lines into one row per key holding the
-        measures.  Returns None when there is nothing new.
+        measures.  Returns None when there is nothing new, which takes reading
+        the file ids only; otherwise the lines are gone over once.
         """
-        new_lines = lines.join(self.merged_files(), "file_id", "left_anti")
-        new_files = new_lines.select("file_id").distinct()
+        merged_files = self.merged_files()
+        new_files = storage.stored(lines.select("file_id").distinct().join(merged_files, "file_id", "left_anti"), "new-files")
         if new_files.isEmpty():
             return None
-        runs = self.committed_runs()
-        run = (runs[-1] + 1) if runs else 0
+        found = self.newest()
+        run = found[0] + 1 if found else 0
         folder = f"{self.root}/run={run}/{storage.new_name('attempt=')}"
-        batch = aggregate(new_lines)
-        old = self.totals()
-        merged = old.alias("o").join(batch.alias("n"), list(self.keys), "full").select(
+        batch = aggregate(lines.join(new_files, "file_id", "left_semi"))
+        merged = self.totals().alias("o").join(batch.alias("n"), list(self.keys), "full").select(
             *self.keys,
             *[m.combine(F.col(f"o.{m.name}"), F.col(f"n.{m.name}")).alias(m.name) for m in self.measures],
         )
@@ -104,7 +96,7 @@ class TotalsStore:
         # output exists.
         def write(path: str) -> None:
             merged.write.parquet(f"{path}/totals")
-            new_files.write.parquet(f"{path}/files")
+            merged_files.union(new_files).write.parquet(f"{path}/files")
 
         storage.write_committed(self.spark, folder, write)
         return run

@@ -10,9 +10,9 @@ Sinks are *batch folders*: micro-batch ``n`` writes a new attempt folder
 Spark replays an unfinished batch with the same id and the same rows after
 a restart; readers take exactly one committed attempt per batch id, so a
 replay never counts twice and nothing is ever deleted.  Totals sinks hold
-per-batch partial sums (a delta log); reading them sums the deltas per key,
-and :func:`compact_totals` folds the log into one version folder when it
-grows long.
+per-batch partial sums (a delta log).  After every ``COMPACT_EVERY`` batches the
+log is folded into ``<sink>/upto=n``, so a reader sums that table and the few
+batches after it, however long the stream has run.
 
 No watermark is used: files arrive days or months late and no line may be
 dropped for lateness, so the copy-removal state keeps every line key.  At
@@ -33,12 +33,16 @@ from pyspark.sql.streaming import StreamingQuery
 from linetally.functions.text import ascii_words, cleaned_words
 from linetally.operators.lines import drop_first_line, pairs_within
 from linetally.operators.records import LINE_KEY, accepted, poll_records, rejected, tax_records
+from linetally.plans import stations
 from linetally.sources import storage
-from linetally.sources.tables import POLL_LINES, TAX_LINES, TEXT_LINES, table_path
+from linetally.sources.tables import POLL_LINES, STATION_LINES, TAX_LINES, TEXT_LINES, table_path
 
 STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+#: Micro-batches between two foldings of a totals sink.
+COMPACT_EVERY = 50
+
 
 # --- sources and sinks ---------------------------------------------------------
 
@@ -64,15 +68,25 @@ def write_batch(df: DataFrame, sink: str, batch_id: int) -> None:
     storage.write_committed(df.sparkSession, folder, lambda path: df.write.parquet(path))
 
 
+def newest(spark: SparkSession, sink: str, prefix: str) -> tuple[int, str] | None:
+    """Number and committed folder of the newest ``<prefix><number>`` in a sink."""
+    for name in reversed(storage.child_names(spark, sink)):
+        if name.startswith(prefix) and (attempts := storage.committed_children(spark, f"{sink}/{name}", "attempt=")):
+            return int(name.removeprefix(prefix)), f"{sink}/{name}/{attempts[0]}"
+    return None
+
+
 def batch_paths(spark: SparkSession, sink: str) -> list[str]:
-    """One committed attempt per batch id (replays of a batch hold equal rows)."""
-    paths = []
+    """The newest compacted table of a sink, then one committed attempt of every later batch.
+
+    Replays of a batch hold equal rows, so its first attempt is as good as any.
+    """
+    upto, folder = newest(spark, sink, "upto=") or (-1, None)
+    paths = [folder] if folder else []
     for batch in storage.child_names(spark, sink):
-        if not batch.startswith("batch="):
-            continue
-        attempts = storage.committed_children(spark, f"{sink}/{batch}", "attempt=")
-        if attempts:
-            paths.append(f"{sink}/{batch}/{attempts[0]}")
+        if batch.startswith("batch=") and int(batch.removeprefix("batch=")) > upto:
+            attempts = storage.committed_children(spark, f"{sink}/{batch}", "attempt=")
+            paths += [f"{sink}/{batch}/{a}" for a in attempts[:1]]
     return paths
 
 
@@ -90,11 +104,18 @@ def summed(spark: SparkSession, sink: str, keys: Sequence[str], schema: str, mea
     return deltas.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
 
 
-def compact_totals(spark: SparkSession, sink: str, keys: Sequence[str], schema: str,
-                   measures: Sequence[str], into: str) -> str:
-    """Fold a delta log into a new committed version under ``into``; returns its path."""
-    totals = summed(spark, sink, keys, schema, measures)
-    return storage.write_version(spark, into, lambda path: totals.write.parquet(path))
+def write_compacted(current: DataFrame, sink: str, batch_id: int) -> None:
+    """Store ``current``, the sink's rows folded up to ``batch_id``; readers skip the batches up to there."""
+    folder = f"{sink}/upto={batch_id:012d}/{storage.new_name('attempt=')}"
+    storage.write_committed(current.sparkSession, folder, lambda path: current.write.parquet(path))
+
+
+def add_deltas(deltas: DataFrame, sink: str, batch_id: int, keys: Sequence[str], schema: str, measures: Sequence[str],
+               compact_every: int = COMPACT_EVERY) -> None:
+    """Write one micro-batch's partial sums; fold the log after every ``compact_every`` batches."""
+    write_batch(deltas, sink, batch_id)
+    if (batch_id + 1) % compact_every == 0:
+        write_compacted(summed(deltas.sparkSession, sink, keys, schema, measures), sink, batch_id)
 
 
 def _use_rocksdb_state(spark: SparkSession) -> None:
@@ -137,7 +158,7 @@ def start_voter_totals(spark: SparkSession, folder: str, state: str, trigger: di
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         deltas = accepted(batch).groupBy("district").agg(F.sum("voters").alias("total_voters"))
-        write_batch(deltas, f"{state}/totals", batch_id)
+        add_deltas(deltas, f"{state}/totals", batch_id, ["district"], VOTER_DELTA_SCHEMA, ["total_voters"])
         write_batch(rejected(batch).select(*[c.split()[0] for c in POLL_QUARANTINE_SCHEMA.split(",")]),
                     f"{state}/quarantine", batch_id)
         batch.unpersist()
@@ -179,6 +200,50 @@ def poll_rows_ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
     return read_batches(spark, f"{state}/typed", POLL_TYPED_SCHEMA)
 
 
+# --- station reports -------------------------------------------------------------
+
+REPORT_SCHEMA = (
+    "arrived_at timestamp, file_id bigint, line_no int, district string, station_id string, "
+    "voters bigint, ballots_cast bigint, list_a bigint, list_b bigint, list_c bigint"
+)
+
+
+def start_election_results(spark: SparkSession, folder: str, state: str, trigger: dict | None = None,
+                           max_files: int | None = None, compact_every: int = COMPACT_EVERY) -> StreamingQuery:
+    """District results kept current from streamed station reports.
+
+    Each batch adds the latest report of its stations to the sink ``reports`` and
+    then stores all district results anew in ``results``.  The latest report is a
+    maximum, so late, repeated and replayed lines need no streaming state.
+    """
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        session, sink = batch.sparkSession, f"{state}/reports"
+        found = stations.latest_reports(stations.reports(batch, stations.STATION, stations.RESULTS))
+        write_batch(found, sink, batch_id)
+        latest = stations.latest_reports(read_batches(session, sink, REPORT_SCHEMA))
+        if (batch_id + 1) % compact_every == 0:
+            write_compacted(latest, sink, batch_id)
+        write_batch(stations.district_results(latest), f"{state}/results", batch_id)
+
+    return start(stream_table(spark, folder, STATION_LINES, max_files), process, f"{state}/checkpoint", trigger)
+
+
+def stored_election_results(spark: SparkSession, state: str) -> DataFrame:
+    """District results after the newest finished batch."""
+    _, path = newest(spark, f"{state}/results", "batch=") or (None, None)
+    if path is None:
+        return stations.district_results(spark.createDataFrame([], REPORT_SCHEMA))
+    return spark.read.parquet(path)
+
+
+def election_result_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the election stream over all stored reports; return its results."""
+    state = storage.fresh_folder(spark, "election_result_stream")
+    start_election_results(spark, folder, state).awaitTermination()
+    return stored_election_results(spark, state)
+
+
 # --- tax lines -------------------------------------------------------------------
 
 TAX_DELTA_SCHEMA = "state string, category string, total_amount bigint"
@@ -194,7 +259,7 @@ def start_tax_totals(spark: SparkSession, folder: str, state: str, trigger: dict
 
     def process(batch: DataFrame, batch_id: int) -> None:
         deltas = accepted(batch).groupBy("state", "category").agg(F.sum("amount").alias("total_amount"))
-        write_batch(deltas, f"{state}/totals", batch_id)
+        add_deltas(deltas, f"{state}/totals", batch_id, ["state", "category"], TAX_DELTA_SCHEMA, ["total_amount"])
 
     return start(stream, process, f"{state}/checkpoint", trigger)
 
@@ -228,7 +293,8 @@ def start_word_counts(spark: SparkSession, folder: str, state: str, trigger: dic
 
     def process(batch: DataFrame, batch_id: int) -> None:
         words = batch.select(F.explode(cleaned_words(F.col("line"))).alias("word"))
-        write_batch(words.groupBy("word").agg(F.count(F.lit(1)).alias("freq")), f"{state}/counts", batch_id)
+        counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("freq"))
+        add_deltas(counts, f"{state}/counts", batch_id, ["word"], WORD_DELTA_SCHEMA, ["freq"])
 
     return start(_text_stream(spark, folder, max_files), process, f"{state}/checkpoint", trigger)
 
@@ -252,7 +318,7 @@ def start_raw_pair_counts(spark: SparkSession, folder: str, state: str, trigger:
     def process(batch: DataFrame, batch_id: int) -> None:
         pairs = pairs_within(batch.select(ascii_words(F.col("line")).alias("_w")), "_w")
         counts = pairs.groupBy("word1", "word2").agg(F.count(F.lit(1)).alias("freq"))
-        write_batch(counts, f"{state}/counts", batch_id)
+        add_deltas(counts, f"{state}/counts", batch_id, ["word1", "word2"], PAIR_DELTA_SCHEMA, ["freq"])
 
     return start(_text_stream(spark, folder, max_files), process, f"{state}/checkpoint", trigger)
 

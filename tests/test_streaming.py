@@ -9,7 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from linetally.plans import corpus, incremental, tax, voting
+from linetally.plans import corpus, incremental, stations, tax, voting
 from linetally.streaming import jobs
 from tests.conftest import as_rows
 
@@ -52,6 +52,7 @@ STREAMS = {
         (jobs.start_poll_ingest, lambda s, st: jobs.read_batches(s, f"{st}/typed", jobs.POLL_TYPED_SCHEMA),
          voting.parse_poll_rows),
     ],
+    "station_lines": [(jobs.start_election_results, jobs.stored_election_results, stations.election_result_by_district)],
     "tax_lines": [(jobs.start_tax_totals, jobs.stored_tax_totals, tax.tax_by_state_category)],
     "text_lines": [
         (jobs.start_word_counts, jobs.stored_word_counts,
@@ -90,6 +91,20 @@ def test_replayed_batch_counts_once(spark):
     assert got == {"a": 2, "b": 4}
 
 
+def test_compacted_totals_are_read_with_later_batches_only(spark, odd_dir, monkeypatch):
+    """The log is folded between two runs of a stream, which then restarts."""
+    monkeypatch.setattr(jobs.add_deltas, "__defaults__", (3,))
+    src = _split_table(spark, odd_dir, "poll_lines", "x", 6)
+    state = tempfile.mkdtemp(prefix="stream-state-")
+    n = _n_staged(src)
+    for upto in (n // 2, n):
+        _release(src, "poll_lines", upto)
+        jobs.start_voter_totals(spark, src, state, max_files=1).awaitTermination()
+    paths = jobs.batch_paths(spark, f"{state}/totals")
+    assert "upto=" in paths[0] and len(paths) <= 3
+    assert as_rows(jobs.stored_voter_totals(spark, state).collect()) == as_rows(voting.voters_by_district(spark, odd_dir).collect())
+
+
 def test_quarantine_of_stream_equals_batch_rejects(spark, odd_dir):
     state = tempfile.mkdtemp(prefix="stream-state-")
     jobs.start_voter_totals(spark, odd_dir, state).awaitTermination()
@@ -105,7 +120,7 @@ def test_incremental_runs_resume_and_ignore_repeats(spark, odd_dir):
     store.merge_run(lines.where(F.col("arrived_at") <= F.lit(cutoffs[0])), incremental.aggregate_voters)
     # A run that dies after writing its totals but before its marker is ignored.
     store.totals().write.parquet(f"{root}/run=1/attempt=0-broken/totals")
-    assert store.committed_runs() == [0]
+    assert store.newest()[0] == 0
     for cutoff in cutoffs[1:]:
         store.merge_run(lines.where(F.col("arrived_at") <= F.lit(cutoff)), incremental.aggregate_voters)
     store.merge_run(lines, incremental.aggregate_voters)
