@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linetally.operators.lines import distinct_lines
+from linetally.sources.storage import stored
 
 
 def file_attributes(lines: DataFrame) -> DataFrame:
@@ -67,9 +68,13 @@ def repeated_files(lines: DataFrame) -> DataFrame:
     equal (smallest equals largest), and every copy has the same number of
     lines.
     """
-    distinct = distinct_lines(lines.select("file_id", "line_no", "value"))
+    # one row per file; only lines of files whose name came twice are compared
+    files = stored(file_attributes(lines), "files")
+    twice = files.groupBy("file_name").agg(F.count("*").alias("_n")).where("_n > 1")
+    files = stored(files.join(twice, "file_name", "left_semi"), "repeated-files")
+    distinct = distinct_lines(lines.select("file_id", "line_no", "value").join(files, "file_id", "left_semi"))
     sizes = distinct.groupBy("file_id").agg(F.count(F.lit(1)).alias("n_lines"))
-    files = file_attributes(lines).join(sizes, "file_id")
+    files = files.join(sizes, "file_id")
     names = (
         files.groupBy("file_name")
         .agg(
@@ -78,7 +83,6 @@ def repeated_files(lines: DataFrame) -> DataFrame:
             F.max("arrived_at").alias("last_arrived_at"),
             (F.min("n_lines") == F.max("n_lines")).alias("same_length"),
         )
-        .where(F.col("n_files") >= 2)
     )
     copies = files.join(names.select("file_name", "n_files"), "file_name").select("file_id", "file_name", "n_files")
     per_line = (

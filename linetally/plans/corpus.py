@@ -239,7 +239,8 @@ def word_tfidf(spark: SparkSession, folder: str) -> DataFrame:
     ``doc_id``, document frequencies on ``word``, and the document count as
     a one-row side.  No group is collected.
     """
-    per_doc = doc_word_counts(text_lines(spark, folder))
+    # each join asks one key not to be null; asking it here lets all branches share one computation
+    per_doc = doc_word_counts(text_lines(spark, folder)).where("doc_id is not null and word is not null")
     doc_len = per_doc.groupBy("doc_id").agg(F.sum("freq").alias("_n"))
     doc_freq = per_doc.groupBy("word").agg(F.count(F.lit(1)).alias("_n_docs"))
     n_all = doc_len.agg(F.count(F.lit(1)).alias("_n_all"))
@@ -296,17 +297,15 @@ def ranked_top(df: DataFrame, order, k: int) -> DataFrame:
 
 
 def distinct_words_approx(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct cleaned words per document and for the whole corpus.
+    """Distinct cleaned words per document, and an estimate for the whole corpus.
 
-    HyperLogLog++ sketches (``approx_count_distinct``) per document and one
-    for the corpus (the rollup row with null ``doc_id``); sketches merge
-    across tasks, so memory per group is fixed.
+    A document's distinct words are counted exactly.  The corpus row (null
+    ``doc_id``) comes from one HyperLogLog++ sketch, merged across tasks.
     """
-    words = word_rows(text_lines(spark, folder), cleaned_words)
-    return words.rollup("doc_id").agg(
-        F.count(F.lit(1)).alias("n_words"),
-        F.approx_count_distinct("word", rsd).alias("est_distinct"),
-    )
+    counts = doc_word_counts(text_lines(spark, folder))
+    documents = counts.groupBy("doc_id").agg(F.sum("freq").alias("n_words"), F.count("*").alias("est_distinct"))
+    corpus = counts.agg(F.sum("freq").alias("n_words"), F.approx_count_distinct("word", rsd).alias("est_distinct"))
+    return documents.union(corpus.where("n_words is not null").select(F.lit(None).cast("long"), "*"))
 
 
 # --- pairs ------------------------------------------------------------------
@@ -717,11 +716,9 @@ def duplicate_documents(spark: SparkSession, folder: str, block_size: int = DEFA
     """
     lines = text_lines(spark, folder).select("doc_id", "line_no", "line")
     ranked = with_sequence(lines, ["doc_id"], "line_no", "_seq", block_size).select("doc_id", "_seq", "line")
-    # Fingerprints, checks and the result all read the ranked lines; they,
-    # the candidate documents and the differing ones are each computed once
-    # into the shared checkpoint folder.
+    # Only candidate documents, their lines and the differing ones are stored
+    # in the shared checkpoint folder, never the whole corpus.
     storage.work_root(spark)
-    ranked = ranked.checkpoint(eager=True)
     h1 = F.xxhash64(F.lit("a"), "_seq", "line").cast("decimal(20,0)")
     h2 = F.xxhash64(F.lit("b"), "_seq", "line").cast("decimal(20,0)")
     prints = ranked.groupBy("doc_id").agg(
@@ -738,6 +735,8 @@ def duplicate_documents(spark: SparkSession, folder: str, block_size: int = DEFA
     members = prints.join(shared, key, "left_semi").select(
         "doc_id", "n_lines", F.xxhash64(*key).alias("_group")
     ).checkpoint(eager=True)
+    candidates = lines.join(members, "doc_id", "left_semi")
+    ranked = with_sequence(candidates, ["doc_id"], "line_no", "_seq", block_size).select("doc_id", "_seq", "line").checkpoint(eager=True)
     confirmed = None
     pending = members
     while True:
