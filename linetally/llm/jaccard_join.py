@@ -49,6 +49,12 @@ def shingle_sets(batch: pa.RecordBatch, n: int):
             yield piece.first + k, np.unique(found[bounds[k] : bounds[k + 1]])
 
 
+def parity_sketch(spread: np.ndarray) -> np.ndarray:
+    """Whether an odd number of the mixed hashes falls on each bit; two sets differ in at least as many members as bits."""
+    flips = np.bincount((spread & np.uint64(64 * PARITY_WORDS - 1)).astype(np.int64), minlength=64 * PARITY_WORDS) & 1
+    return np.packbits(flips.astype(np.uint8)).view(np.int64)
+
+
 def _features(docs: DataFrame, n: int, percent: int) -> DataFrame:
     """Per document: size and identity of its set, parity sketch, prefix in order, and matches asked for."""
     mask = np.uint64((1 << SKETCH_BITS) - 1)
@@ -82,10 +88,8 @@ def _features(docs: DataFrame, n: int, percent: int) -> DataFrame:
                 cost = partners[size - least + matches - 1] * (1 + VERIFY_COST / matches)
                 asked = int(matches[np.argmin(cost)])
                 spread = mix(tokens)
-                flips = np.bincount((spread & np.uint64(64 * PARITY_WORDS - 1)).astype(np.int64), minlength=64 * PARITY_WORDS) & 1
-                parity = np.packbits(flips.astype(np.uint8)).view(np.int64)
                 ids = np.array([tokens.sum(), spread.sum()], np.uint64).view(np.int64)
-                out.append((row, size, ids[0], ids[1], parity, tokens[head[: size - least + asked]].view(np.int64), asked))
+                out.append((row, size, ids[0], ids[1], parity_sketch(spread), tokens[head[: size - least + asked]].view(np.int64), asked))
             rows, sizes, one, two, parity, prefix, asked = zip(*out, strict=True) if out else [[]] * 7
             yield pa.record_batch(
                 [
@@ -114,6 +118,13 @@ def most_different(size_a: Column, size_b: Column, percent: int) -> Column:
     return F.floor((100 - percent) * (size_a + size_b) / (100 + percent))
 
 
+def close(percent: int, *more: Column) -> Column:
+    """Sizes and parity sketches of two sides, a and b, don't rule a link out."""
+    sizes = F.col("size_a"), F.col("size_b")
+    apart = sum(F.bit_count(F.col("parity_a")[k].bitwiseXOR(F.col("parity_b")[k])) for k in range(PARITY_WORDS))
+    return similar(*sizes, percent) & reduce(Column.__and__, more, F.lit(True)) & (apart <= most_different(*sizes, percent))
+
+
 def verified(pairs: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
     """The pairs (a, b) of doc_ids whose whole shingle sets are similar enough.
 
@@ -167,15 +178,9 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80
 
     traits = stored(classes.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"), "parity").join(posted.select("id").distinct(), "id", "left_semi"), "traits")
 
-    def close(*more: Column) -> Column:
-        """Sizes and parity sketches of two sides, a and b, don't rule a link out."""
-        sizes = F.col("size_a"), F.col("size_b")
-        apart = sum(F.bit_count(F.col("parity_a")[k].bitwiseXOR(F.col("parity_b")[k])) for k in range(PARITY_WORDS))
-        return similar(*sizes, percent) & reduce(Column.__and__, more, F.lit(True)) & (apart <= most_different(*sizes, percent))
-
     central = posted.where("id != centre").select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct()
     one, two = (traits.select(*(F.col(c).alias(f"{c}_{s}") for c in traits.columns)) for s in "ab")
-    central = central.join(one, F.col("a") == F.col("id_a")).join(two, F.col("b") == F.col("id_b")).where(close()).select("a", "b")
+    central = central.join(one, F.col("a") == F.col("id_a")).join(two, F.col("b") == F.col("id_b")).where(close(percent)).select("a", "b")
     links = stored(verified(stored(central, "pairs"), docs, shingle_words, percent), "links")
     groups = components(links).withColumnRenamed("node", "id")
 
@@ -186,7 +191,7 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80
     early = F.col("at_a") + F.col("at_b") <= most_different(F.col("size_a"), F.col("size_b"), percent) + 2 * (asked - 1)
     pairs = (
         one.join(two, "token")
-        .where((F.col("id_a") < F.col("id_b")) & (F.col("component_a") != F.col("component_b")) & close(early))
+        .where((F.col("id_a") < F.col("id_b")) & (F.col("component_a") != F.col("component_b")) & close(percent, early))
         .groupBy(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
         .agg(F.count("*").alias("matches"), F.max(asked).alias("asked"))
         .where("matches >= asked")

@@ -6,10 +6,11 @@ compared on their whole shingle sets, and form components; all but the first
 occurrence of a component can be removed.  With 16 bands of 4, two paragraphs
 of similarity 0.8 share a bucket in 9,998 of 10,000 cases.
 
-In a bucket each class is compared with one leader, not with all others, and
-then once more the classes left outside the leader's component with a leader of
-their own.  So work stays in proportion to the text however many
-paragraphs are alike.
+In a bucket each class is first compared with one leader, the one that meets
+most others, and then once more the classes left outside the leader's component
+with a leader of their own.  That connects most of a large group at a cost in
+proportion to the text.  Then all classes that share a bucket but not yet a
+component are compared with each other, so no pair is left out.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linetally.llm.components import components
-from linetally.llm.jaccard_join import verified
+from linetally.llm.jaccard_join import close, parity_sketch, shingle_sets, verified
 from linetally.llm.words import _PLACE, Words, mix, pieces, shingles, span_hashes, words
 from linetally.sources.storage import stored
 
@@ -102,6 +103,42 @@ def _texts(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(cut, "doc_id long, text string")
 
 
+def _sketches(texts: DataFrame) -> DataFrame:
+    """Size and parity sketch of the shingle set of each class."""
+
+    def find(batches):
+        for batch in batches:
+            found = [(row, len(tokens), parity_sketch(mix(tokens))) for row, tokens in shingle_sets(batch, SHINGLE_WORDS)]
+            rows, sizes, parity = zip(*found, strict=True) if found else ([], [], [])
+            yield pa.record_batch(
+                [batch["doc_id"].take(pa.array(rows, pa.int64())), pa.array(sizes, pa.int64()), pa.array(parity, pa.list_(pa.int64()))],
+                names=["class", "size", "parity"],
+            )
+
+    return texts.mapInArrow(find, "class long, size long, parity array<long>")
+
+
+def _placed(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """``rows`` with the component of their class; a class without links is its own."""
+    return rows.join(groups, "class", "left").withColumn("component", F.coalesce("component", "class"))
+
+
+def _unlinked_pairs(met: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs (a, b) of classes that share a bucket of ``met`` (bucket, class, component), but no component, and may link.
+
+    The largest component of a bucket is met by the classes outside it only, never paired with itself.
+    """
+    largest = met.groupBy("bucket", "component").count().groupBy("bucket").agg(
+        F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("n")
+    )
+    open_ = met.join(largest.where("n > 1").drop("n"), "bucket")
+    open_ = stored(open_.join(_sketches(texts.join(open_.select(F.col("class").alias("doc_id")).distinct(), "doc_id", "left_semi")), "class"), "buckets")
+    one, two = (open_.select("bucket", *(F.col(c).alias(f"{c}_{s}") for c in ("class", "component", "size", "parity", "largest"))) for s in "ab")
+    once = (F.col("component_b") == F.col("largest_b")) | (F.col("class_a") < F.col("class_b"))
+    pairs = one.where("component_a != largest_a").join(two, "bucket").where((F.col("component_a") != F.col("component_b")) & once & close(PERCENT))
+    return pairs.select(F.least("class_a", "class_b").alias("a"), F.greatest("class_a", "class_b").alias("b")).distinct()
+
+
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """Each paragraph of ``docs`` (doc_id, text) that an earlier one nearly or exactly repeats.
 
@@ -112,24 +149,26 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     """
     found = stored(_occurrences(docs), "paragraphs")
     posted = stored(found.select("class", "buckets").dropDuplicates(["class"]).select("class", F.explode("buckets").alias("bucket")), "buckets")
-    shared = posted.groupBy("bucket").count().where("count > 1").select("bucket")
-    waiting = stored(posted.join(shared, "bucket").withColumn("component", F.col("class")), "buckets")
-    texts = stored(_texts(docs).join(waiting.select(F.col("class").alias("doc_id")).distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "passages")
-    links = None
+    shared = posted.groupBy("bucket").count().where("count > 1")
+    met = posted.join(shared, "bucket")
+    met = stored(met.join(met.groupBy("class").agg(F.sum("count").alias("meets")), "class").drop("count"), "buckets")
+    texts = stored(_texts(docs).join(met.select(F.col("class").alias("doc_id")).distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "passages")
+    waiting, links = met.withColumn("component", F.col("class")), None
     for _ in range(ROUNDS):
-        # another order in each bucket, so a class meets many leaders
-        leader = waiting.groupBy("bucket").agg(F.min_by(F.struct("class", "component"), F.xxhash64("bucket", "class")).alias("leader"))
+        leader = waiting.groupBy("bucket").agg(F.max_by(F.struct("class", "component"), F.struct("meets", F.xxhash64("bucket", "class"))).alias("leader"))
         rest = stored(waiting.join(leader, "bucket").where("component != leader.component"), "buckets")
         if links is not None and rest.isEmpty():
             break
         pairs = rest.select(F.least("class", "leader.class").alias("a"), F.greatest("class", "leader.class").alias("b")).distinct()
         new = verified(pairs, texts, SHINGLE_WORDS, PERCENT)
         links = stored(new if links is None else links.union(new), "links")
+        groups = stored(components(links).select(F.col("node").alias("class"), "component"), "components")
+        waiting = _placed(rest.select("bucket", "class", "meets"), groups)
+    more = stored(_unlinked_pairs(_placed(met.drop("meets"), groups), texts), "pairs")
+    if not more.isEmpty():
+        links = links.union(verified(more, texts, SHINGLE_WORDS, PERCENT))
         groups = components(links).select(F.col("node").alias("class"), "component")
-        waiting = stored(
-            rest.select("bucket", "class").join(groups, "class", "left").select("bucket", "class", F.coalesce("component", "class").alias("component")), "buckets"
-        )
-    placed = found.drop("buckets").join(groups, "class", "left").withColumn("component", F.coalesce("component", "class"))
+    placed = _placed(found.drop("buckets"), groups)
     first = placed.groupBy("component").agg(F.min(F.struct("doc_id", "start")).alias("kept"), F.count("*").alias("n")).where("n > 1")
     again = ~(F.col("doc_id").eqNullSafe(F.col("kept.doc_id")) & (F.col("start") == F.col("kept.start")))
     return placed.join(first, "component").where(again).select(

@@ -200,6 +200,27 @@ def test_repeated_passages_are_found_once(spark, odd_texts):
     assert text[rows[1].start : rows[1].end] == passage
 
 
+def test_all_copies_of_a_passage_are_one_group(spark):
+    # each copy resembles the original, but hardly another copy
+    rnd = random.Random(31)
+    original = prose(rnd, 150, 9000).split()
+    copies = []
+    for k in range(150):
+        copy = original.copy()
+        for at in rnd.sample(range(5, 145), 3):
+            copy[at] = f"changed{k}at{at}"
+        copies.append(" ".join(copy))
+    # in a chain, each resembles its neighbours only
+    link, chain = prose(rnd, 100, 9000).split(), []
+    for k in range(30):
+        link = link.copy()
+        link[7 + 3 * k] = f"link{k}"
+        chain.append(" ".join(link))
+    docs = table(spark, list(enumerate([" ".join(original), *copies, *chain])))
+    rows = paragraphs.repeated_passages(docs).collect()
+    assert sorted((r.doc_id, r.kept_doc_id) for r in rows) == [(k, 0) for k in range(1, 151)] + [(k, 151) for k in range(152, 181)]
+
+
 def test_network_learns_and_scores_any_length(monkeypatch):
     rnd = random.Random(3)
     good = [prose(rnd, rnd.randrange(20, 200)).encode() for _ in range(120)]
