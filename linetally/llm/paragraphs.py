@@ -11,6 +11,9 @@ most others, and then once more the classes left outside the leader's component
 with a leader of their own.  That connects most of a large group at a cost in
 proportion to the text.  Then all classes that share a bucket but not yet a
 component are compared with each other, so no pair is left out.
+
+Equal runs of words inside longer lines, or over several lines, are found by
+``shared_runs`` and added.
 """
 
 from __future__ import annotations
@@ -22,6 +25,7 @@ from pyspark.sql import functions as F
 
 from linetally.llm.components import components
 from linetally.llm.jaccard_join import close, parity_sketch, shingle_sets, verified
+from linetally.llm.shared_runs import repeated_runs, text_ids
 from linetally.llm.words import _PLACE, Words, mix, pieces, shingles, span_hashes, words
 from linetally.sources.storage import stored
 
@@ -65,7 +69,7 @@ def _bands(own: Words, paragraphs: int) -> np.ndarray:
 
 
 def _occurrences(docs: DataFrame) -> DataFrame:
-    """Every paragraph: doc_id, start and end in characters, n_words, its class, and its buckets."""
+    """Every paragraph: doc_id, identity of the text, start and end in characters, n_words, its class, and its buckets."""
 
     def find(batches):
         for batch in batches:
@@ -79,14 +83,14 @@ def _occurrences(docs: DataFrame) -> DataFrame:
                 yield pa.record_batch(
                     [
                         batch["doc_id"].take(pa.array(piece.first + text)),
-                        *(pa.array(c, pa.int64()) for c in (place[begin] - start, place[end] - start, counts, ids)),
+                        *(pa.array(c, pa.int64()) for c in (text_ids(piece)[text], place[begin] - start, place[end] - start, counts, ids)),
                         pa.ListArray.from_arrays(pa.array(np.arange(len(text) + 1) * BANDS, pa.int32()), pa.array(bands.ravel())),
                     ],
-                    names=["doc_id", "start", "end", "n_words", "class", "buckets"],
+                    names=["doc_id", "text_id", "start", "end", "n_words", "class", "buckets"],
                 )
 
     kind = dict(docs.dtypes)["doc_id"]
-    return docs.select("doc_id", "text").mapInArrow(find, f"doc_id {kind}, start long, end long, n_words long, class long, buckets array<long>")
+    return docs.select("doc_id", "text").mapInArrow(find, f"doc_id {kind}, text_id long, start long, end long, n_words long, class long, buckets array<long>")
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -140,12 +144,13 @@ def _unlinked_pairs(met: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
-    """Each paragraph of ``docs`` (doc_id, text) that an earlier one nearly or exactly repeats.
+    """Each passage of ``docs`` (doc_id, text) that repeats an earlier one: nearly or exactly as a paragraph, or exactly as any run of 50 words.
 
     Returns doc_id, start and end (characters of the text, from 0), n_words, and
     kept_doc_id and kept_start of the occurrence that stays: the one with the
     smallest doc_id, then start.  Rows equal in both keep one another.
-    Null texts and shorter paragraphs never count.  Other columns are ignored.
+    Null texts and shorter passages never count.  A run inside a returned
+    paragraph is left out; other passages may overlap.  Other columns are ignored.
     """
     found = stored(_occurrences(docs), "paragraphs")
     posted = stored(found.select("class", "buckets").dropDuplicates(["class"]).select("class", F.explode("buckets").alias("bucket")), "buckets")
@@ -171,6 +176,15 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     placed = _placed(found.drop("buckets"), groups)
     first = placed.groupBy("component").agg(F.min(F.struct("doc_id", "start")).alias("kept"), F.count("*").alias("n")).where("n > 1")
     again = ~(F.col("doc_id").eqNullSafe(F.col("kept.doc_id")) & (F.col("start") == F.col("kept.start")))
-    return placed.join(first, "component").where(again).select(
-        "doc_id", "start", "end", "n_words", F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.start").alias("kept_start")
+    lines = placed.join(first, "component").where(again).select(
+        "doc_id", "text_id", "start", "end", "n_words", F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.start").alias("kept_start")
+    )
+    lines = stored(lines, "repeated")
+    runs, line = repeated_runs(docs).alias("run"), lines.alias("line")
+    inside = (
+        F.col("run.doc_id").eqNullSafe(F.col("line.doc_id"))
+        & (F.col("run.text_id") == F.col("line.text_id"))
+        & (F.col("run.start") >= F.col("line.start"))
+        & (F.col("run.end") <= F.col("line.end"))
     )
+    return lines.union(runs.join(line, inside, "left_anti").select(lines.columns)).drop("text_id")

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from linetally.llm import byte_network, decontamination, hash_tree, jaccard_join, mixture, paragraphs, quality_rules, token_records, url_rules, warc
+from linetally.llm import byte_network, decontamination, hash_tree, jaccard_join, mixture, paragraphs, quality_rules, shared_runs, token_records, url_rules, warc
 from linetally.llm.components import components
 from linetally.llm.encode import Encoder
 from linetally.sources.storage import fresh_folder
@@ -221,6 +221,40 @@ def test_all_copies_of_a_passage_are_one_group(spark):
     assert sorted((r.doc_id, r.kept_doc_id) for r in rows) == [(k, 0) for k in range(1, 151)] + [(k, 151) for k in range(152, 181)]
 
 
+def test_passages_are_found_wherever_lines_break(spark):
+    rnd = random.Random(12)
+    passage, exact = prose(rnd, 60, 9000), prose(rnd, 50, 9000)
+    other = [prose(rnd, 90, 9000) for _ in range(6)]
+    lines = "\n".join(" ".join(passage.split()[k : k + 9]) for k in range(0, 60, 9))
+    texts = [f"{other[0]} {passage} é {exact} {other[1]}", f"é {other[2]} {passage} {other[3]}", f"{other[4]}\n{lines}\n{other[5]}", f"a {exact} b", f"a {exact[:-1]}_ b"]
+    docs = table(spark, [*enumerate(texts), (7, texts[3]), (3, "short"), (None, None)])
+    rows = paragraphs.repeated_passages(docs).orderBy("doc_id").collect()
+    found = [(r.doc_id, texts[min(r.doc_id, 3)][r.start : r.end], r.n_words, r.kept_doc_id, r.kept_start) for r in rows if r.doc_id != 4]
+    begin = texts[0].index(passage), texts[0].index(exact)
+    assert found[:3] == [(1, passage, 60, 0, begin[0]), (2, lines, 60, 0, begin[0]), (3, exact, 50, 0, begin[1])]
+    assert [(r.doc_id, r.kept_doc_id) for r in rows[3:]] == [(4, 3), (7, 3)]
+
+
+def test_repeated_runs_equal_brute_force(spark):
+    rnd = random.Random(8)
+    source = [prose(rnd, 300, 9000).split() for _ in range(4)]
+    texts = []
+    for _ in range(25):
+        cuts = [(rnd.choice(source), rnd.randrange(200), rnd.randrange(30, 90)) for _ in range(5)]
+        texts.append(" ".join(w for text, at, n in cuts for w in text[at : at + n]))
+    seen, expected = set(), set()
+    for k, text in enumerate(texts):
+        found = [(m.start(), m.end()) for m in WORD.finditer(text)]
+        for at in range(len(found) - 49):
+            run = tuple(text[found[at][0] : found[at + 49][1]].split())
+            if run in seen:
+                expected.update((k, start) for start, _ in found[at : at + 50])
+            seen.add(run)
+    rows = shared_runs.repeated_runs(table(spark, list(enumerate(texts)))).collect()
+    covered = {(r.doc_id, r.start + m.start()) for r in rows for m in WORD.finditer(texts[r.doc_id][r.start : r.end])}
+    assert expected and covered == expected
+
+
 def test_network_learns_and_scores_any_length(monkeypatch):
     rnd = random.Random(3)
     good = [prose(rnd, rnd.randrange(20, 200)).encode() for _ in range(120)]
