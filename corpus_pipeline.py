@@ -3,39 +3,68 @@
 Each stage is a function ``(spark, docs, folder) -> DataFrame`` over what the
 stage before kept; ``folder`` holds the tables that a stage compares with.
 All but the last return the columns of ``documents``.
+
+The first three decide about each row alone, by the place where it is stored, so
+rows without doc_id count like others, and rows that share one are told apart.
 """
 
 from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linetally.llm import decontamination, jaccard_join, mixture, quality_rules, token_records
 from linetally.sources.storage import fresh_folder, stored
 from linetally.sources.tables import read_table
 
 
-def _only(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    return docs.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns)
+ROW = "_row_key"
+#: More rows than one file holds.
+FILE_ROWS = 1 << 40
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for each stored row, from its file and position there; rows not read from files are stored first."""
+    try:
+        docs.select("_metadata.row_index")
+    except AnalysisException:
+        docs = stored(docs, "documents")
+    paths = sorted(r[0] for r in docs.select("_metadata.file_path").distinct().collect())
+    files = docs.sparkSession.createDataFrame([(path, k * FILE_ROWS) for k, path in enumerate(paths)], "_file string, _first long")
+    placed = docs.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_at"))
+    return placed.join(F.broadcast(files), "_file").select(*docs.columns, (F.col("_first") + F.col("_at")).alias(ROW))
+
+
+def _rows(keyed: DataFrame) -> DataFrame:
+    """Texts with their row key as doc_id."""
+    return keyed.select(F.col(ROW).alias("doc_id"), "text")
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the plain rules and read like the trusted ones."""
     trusted = read_table(spark, folder, "labels").where("quality = 1")
-    return _only(docs, quality_rules.judged(docs, trusted).where("kept"))
+    keyed = _keyed(docs)
+    good = quality_rules.judged(keyed, trusted, ROW).where("kept").select(ROW)
+    return keyed.join(good, ROW, "left_semi").select(docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group linked by 80 % of their five-word shingles."""
-    found = jaccard_join.similar_documents(docs, 5, 80)
-    return _only(docs, found.where("doc_id = component_id"))
+    """One document of each group linked by 80 % of their five-word shingles: the one with the smallest doc_id."""
+    keyed = _keyed(docs)
+    found = jaccard_join.similar_documents(_rows(keyed), 5, 80).select(F.col("doc_id").alias(ROW), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", ROW)
+    first = found.join(keyed.select(ROW, "doc_id"), ROW).groupBy("component_id").agg(F.min_by(ROW, order).alias(ROW))
+    return keyed.join(first, ROW, "left_semi").select(docs.columns)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    found = decontamination.contaminated(docs, read_table(spark, folder, "benchmark"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    keyed = _keyed(docs)
+    found = decontamination.contaminated(_rows(keyed), read_table(spark, folder, "benchmark"))
+    return keyed.join(found.select(F.col("doc_id").alias(ROW)).distinct(), ROW, "left_anti").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -99,12 +99,13 @@ def trusted_weights(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
     return np.log((target + SMOOTHING) / (expected + SMOOTHING)).astype(np.float32)
 
 
-def judged(docs: DataFrame, trusted: DataFrame) -> DataFrame:
-    """(doc_id, the measures, base_failed, score, kept) for every row of ``docs`` (doc_id, text).
+def judged(docs: DataFrame, trusted: DataFrame, key: str = "doc_id") -> DataFrame:
+    """(``key``, the measures, base_failed, score, kept) for every row of ``docs`` (doc_id, text).
 
     A null or empty text has no words, scores 0 and fails the plain rules.
     Without trusted documents every score is 0, and the plain rules decide.
-    Other columns are ignored.
+    ``key`` names the column that tells the rows apart in the result.  Other
+    columns are ignored.
     """
     weights = docs.sparkSession.sparkContext.broadcast(trusted_weights(docs, trusted))
 
@@ -118,9 +119,9 @@ def judged(docs: DataFrame, trusted: DataFrame) -> DataFrame:
                 ratio = np.bincount(text, weights.value[bucket], texts) / np.maximum(np.bincount(text, minlength=texts), 1)
                 for column, values in zip(columns, [*measures(piece, found), ratio], strict=True):
                     column.append(values)
-            yield pa.record_batch([batch["doc_id"], *(pa.array(np.concatenate(c)) for c in columns)], names=["doc_id", *MEASURES, "score"])
+            yield pa.record_batch([batch[key], *(pa.array(np.concatenate(c)) for c in columns)], names=[key, *MEASURES, "score"])
 
-    kind = dict(docs.dtypes)["doc_id"]
-    found = docs.select("doc_id", "text").mapInArrow(judge, f"doc_id {kind}, {', '.join(f'{m} long' for m in MEASURES)}, score double")
+    kind = dict(docs.dtypes)[key]
+    found = docs.select(key, "text").mapInArrow(judge, f"{key} {kind}, {', '.join(f'{m} long' for m in MEASURES)}, score double")
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return found.withColumn("base_failed", failed).withColumn("kept", ~failed & (F.col("score") >= THRESHOLD))
