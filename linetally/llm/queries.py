@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linetally.llm import byte_network, decontamination, hash_tree, jaccard_join, mixture, paragraphs, quality_rules, token_records, url_rules, warc
+from linetally.llm import byte_network, decontamination, fill_in_middle, hash_tree, jaccard_join, line_dedup, mixture, paragraphs, quality_rules, token_records, url_rules, warc
 from linetally.sources.storage import fresh_folder, stored
 from linetally.sources.tables import read_table
 
@@ -96,3 +96,17 @@ def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where documents hold benchmark items, replaced words allowed."""
     return decontamination.contaminated(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines that each document keeps when long lines of many documents stay in one only."""
+    found = line_dedup.without_repeated_lines(read_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_lines", "n_dropped", F.sha2(F.encode("text", "UTF-8"), 256).alias("kept_sha256"))
+
+
+def middles_moved(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its middle moved to the end, and the text restored from that."""
+    found = fill_in_middle.filled_in_middle(read_table(spark, folder, "documents"))
+    restored = fill_in_middle.restored(F.col("output"), F.col("form"))
+    sums = [F.sha2(F.encode(text, "UTF-8"), 256).alias(name) for text, name in ((F.col("output"), "output_sha256"), (restored, "restored_sha256"))]
+    return found.select("doc_id", F.col("n_lines").alias("n"), "form", "prefix_chars", "middle_chars", *sums)
