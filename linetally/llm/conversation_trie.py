@@ -112,6 +112,9 @@ def _subtrees(nodes: DataFrame, upper: list[DataFrame]) -> DataFrame:
             (F.col("saved_tokens") + F.coalesce("_saved", F.lit(0))).alias("saved_tokens"),
         )
     given = nodes.select("n_leaves", "saved_tokens", F.size("path").alias("n"), F.posexplode("path").alias("k", "id"))
+    # the top of a band has what lies below already, but for the root
+    counted = (F.col("k") > 0) | (F.col("id") == F.lit(ROOT))
+    sums = [F.sum(F.when(counted, F.col(c)).otherwise(0)).alias(c) for c in ("n_leaves", "saved_tokens")]
     return given.groupBy("id").agg(*sums, F.count_if(F.col("k") == F.col("n") - 2).alias("n_children"))
 
 
