@@ -50,7 +50,7 @@ def cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 class Encoder:
-    """Encodes string columns; holds the ids of parts seen before."""
+    """Encodes string columns; holds the parts seen before and their ids."""
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
@@ -59,13 +59,17 @@ class Encoder:
         self._forget()
 
     def _forget(self) -> None:
+        self.parts: dict[int, bytes] = {}
         self.known = np.empty(0, np.uint64)
         self.place = np.empty((0, 2), np.int64)
         self.ids = np.empty(1 << 20, self.kind)
         self.used = 0
 
-    def _learn(self, hashes: np.ndarray, parts: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
+    def _ids(self, texts: list[bytes]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)]
+
+    def _learn(self, hashes: np.ndarray, parts: list[bytes]) -> None:
+        found = self._ids(parts)
         sizes = np.fromiter(map(len, found), np.int64, len(found))
         flat = np.fromiter((i for ids in found for i in ids), self.kind, int(sizes.sum()))
         if self.used + len(flat) > len(self.ids):
@@ -82,20 +86,26 @@ class Encoder:
             if not len(piece.data):
                 yield from ((piece.first + k, self.ids[:0]) for k in range(len(piece.offsets) - 1))
                 continue
-            edges = cuts(piece.data, piece.offsets)
-            hashes = span_hashes(piece.data, edges[:-1], edges[1:])
+            edges, raw = cuts(piece.data, piece.offsets), piece.data.tobytes()
+            start, size = edges[:-1], np.diff(edges)
+            hashes = span_hashes(piece.data, start, edges[1:])
             distinct, first, which = np.unique(hashes, return_index=True, return_inverse=True)
             if len(self.known) > REMEMBERED:
                 self._forget()
-            at = np.searchsorted(self.known, distinct)
-            new = np.ones(len(distinct), bool)
-            inside = at < len(self.known)
-            new[inside] = self.known[at[inside]] != distinct[inside]
+            parts = [raw[a:b] for a, b in zip(start[first].tolist(), edges[first + 1].tolist(), strict=True)]
+            known = [self.parts.setdefault(h, part) for h, part in zip(distinct.tolist(), parts, strict=True)]
+            like = first[which]
+            if known != parts or (size[like] != size).any() or (piece.data[np.arange(len(raw)) + np.repeat(start[like] - start, size)] != piece.data).any():
+                # two parts share a hash, so texts are encoded whole
+                bounds = piece.offsets.tolist()
+                whole = self._ids([raw[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)])
+                yield from ((piece.first + k, np.array(ids, self.kind)) for k, ids in enumerate(whole))
+                self._forget()
+                continue
+            new = np.isin(distinct, self.known, invert=True, assume_unique=True)
             if new.any():
-                raw, start = piece.data.tobytes(), first[new]
-                self._learn(distinct[new], [raw[a:b].decode() for a, b in zip(edges[start].tolist(), edges[start + 1].tolist(), strict=True)])
-                at = np.searchsorted(self.known, distinct)
-            begin, size = self.place[at[which]].T
+                self._learn(distinct[new], [part for part, add in zip(parts, new.tolist(), strict=True) if add])
+            begin, size = self.place[np.searchsorted(self.known, distinct)[which]].T
             ends = np.concatenate([[0], np.cumsum(size)])
             ids = self.ids[np.arange(ends[-1]) + np.repeat(begin - ends[:-1], size)]
             bounds = ends[np.searchsorted(edges, piece.offsets)]

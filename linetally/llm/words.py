@@ -9,6 +9,7 @@ as empty.  Equal words have equal 64-bit hashes in every process and run.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 from typing import NamedTuple
 
 import numpy as np
@@ -17,14 +18,13 @@ import pyarrow as pa
 PIECE_BYTES = 1 << 18
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[65:91] += 32
 _random = np.random.default_rng(20240229)
-_BYTE_VALUE = _random.integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_FOLDED_VALUE = _BYTE_VALUE.copy()
-_FOLDED_VALUE[65:91] = _BYTE_VALUE[97:123]
 _PLACE = _random.integers(1, 1 << 63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_BASE = 0x9E3779B97F4A7C15 | 3
-_INVERSE = pow(_BASE, -1, 1 << 64)
-_powers: dict[int, np.ndarray] = {}
+_STEP = np.uint64(0x9E3779B97F4A7C15)
+#: Spans up to here are hashed eight bytes at a time, all at once; longer ones each by itself.
+SHORT_BYTES = 64
 
 
 class Piece(NamedTuple):
@@ -71,20 +71,27 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h
 
 
-def _power(base: int, n: int) -> np.ndarray:
-    """The first ``n`` powers of ``base`` modulo 2**64."""
-    if len(_powers.get(base, ())) < n:
-        steps = np.full(max(n, PIECE_BYTES + 1), base, np.uint64)
-        steps[0] = 1
-        _powers[base] = np.cumprod(steps)
-    return _powers[base][:n]
-
-
 def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, fold_case: bool = False) -> np.ndarray:
-    """Hashes of the bytes from each ``start`` to its ``end``, wherever they lie."""
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((_FOLDED_VALUE if fold_case else _BYTE_VALUE)[data] * _power(_BASE, len(data)), out=sums[1:])
-    return mix((sums[end] - sums[start]) * _power(_INVERSE, len(data) + 1)[start])
+    """Hashes of the bytes from each ``start`` to its ``end``, wherever they lie.
+
+    Spans of more than ``SHORT_BYTES``, with room to make two collide on purpose, get a cryptographic hash.
+    """
+    padded = np.zeros(len(data) + 8, np.uint8)
+    padded[:-8] = _LOWER[data] if fold_case else data
+    eight = np.ndarray((len(data) + 1,), "<u8", padded, strides=(1,))  # the eight bytes from each place on
+    size = end - start
+    out = size.astype(np.uint64) * _STEP
+    at = np.flatnonzero((size > 0) & (size <= SHORT_BYTES))
+    done = 0
+    while len(at):
+        left = np.minimum(size[at] - done, 8).astype(np.uint64)
+        own = eight[start[at] + done] & (~np.uint64(0) >> (np.uint64(64) - np.uint64(8) * left))
+        out[at] = mix(out[at] + own) * _STEP ^ own
+        done += 8
+        at = at[size[at] > done]
+    for k in np.flatnonzero(size > SHORT_BYTES).tolist():
+        out[k] = int.from_bytes(blake2b(padded[start[k] : end[k]], digest_size=8).digest(), "little")
+    return mix(out)
 
 
 def words(piece: Piece, fold_case: bool = False) -> Words:

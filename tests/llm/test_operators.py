@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from linetally.llm import byte_network, decontamination, hash_tree, jaccard_join, mixture, paragraphs, quality_rules, shared_runs, token_records, url_rules, warc
 from linetally.llm.components import components
 from linetally.llm.encode import Encoder
+from linetally.llm.words import pieces, span_hashes, words
 from linetally.sources.storage import fresh_folder
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -110,6 +111,26 @@ def test_parts_encode_like_whole_texts(tokenizer):
         assert ids.tolist() == encoder.tokenizer.encode(texts[row] or "", add_special_tokens=False).ids
 
 
+def test_parts_with_one_hash_are_told_apart(tokenizer, monkeypatch):
+    """Also where every hash collides, within a text and from one text to the next."""
+    texts = ["one two", "two one", "a few more words, 123", "", "one two"]
+    with open(tokenizer, encoding="utf-8") as file:
+        encoder = Encoder(file.read())
+    for bits in (0, 1, 3):
+        monkeypatch.setattr("linetally.llm.encode.span_hashes", lambda *span, bits=bits: span_hashes(*span) & np.uint64((1 << bits) - 1))
+        for column in ([t] for t in texts):
+            assert [ids.tolist() for _, ids in encoder.encode(pa.array(column))] == [encoder.tokenizer.encode(column[0], add_special_tokens=False).ids]
+
+
+def test_hashes_of_long_words_differ():
+    """Two words of a and b whose polynomial hashes are equal modulo 2**64, whatever the base."""
+    word, swap = "a", str.maketrans("ab", "ba")
+    for _ in range(10):
+        word += word.translate(swap)
+    one, two, upper = (words(next(pieces(pa.array([w]))), fold_case=True).hash[0] for w in (word, word.translate(swap), word.upper()))
+    assert one != two and one == upper
+
+
 def test_token_files_round_trip(spark, odd_texts, tokenizer):
     files = token_records.write_tokens(table(spark, odd_texts), tokenizer, fresh_folder(spark, "tokens"))
     rows = token_records.read_tokens(spark, files).orderBy("start").collect()
