@@ -34,11 +34,12 @@ from pyspark.sql import functions as F
 
 from linetally.functions.render import java_double_text
 from linetally.functions.text import ascii_words, single_pass_words, tokenizer_words, unicode_words
-from linetally.operators.lines import pairs_across_lines, pairs_within
+from linetally.operators.lines import drop_first_line, pairs_across_lines, pairs_within
+from linetally.operators.records import poll_records, tax_records
 from linetally.plans import corpus, exports, tax, voting
 from linetally.sources import sinks, storage
 from linetally.sources.saved import read_totals
-from linetally.sources.text_files import read_corpus_files, read_numbered_lines
+from linetally.sources.text_files import read_lines, read_numbered_lines
 
 
 def _sorted_counts(df: DataFrame, keys) -> DataFrame:
@@ -65,61 +66,61 @@ def run(spark: SparkSession, job: str, source: str, out: str) -> None:
         _write_mean(voting.mean_of_totals(read_totals(spark, source), "total"), out)
         return
     if job in ("voters_by_district", "voter_mean_per_record", "voter_mean_per_district"):
-        lines = read_numbered_lines(spark, source)
+        rows = drop_first_line(read_numbered_lines(spark, source, ("district", "voters", "reason"), poll_records))
         if job == "voters_by_district":
-            totals = storage.stored(voting.district_totals(voting.poll_rows(lines)), "totals").orderBy("district")
+            totals = storage.stored(voting.district_totals(rows), "totals").orderBy("district")
             sinks.write_kv_text(totals, ["district"], "total_voters", f"{out}/tab")
             sinks.write_tuple_text(totals, F.col("district"), F.col("total_voters"), f"{out}/tuple")
             return
         if job == "voter_mean_per_record":
-            stats = storage.stored(voting.mean_per_record(lines), "mean")
+            stats = storage.stored(voting.mean_per_record(rows), "mean")
             parts = stats.select(F.explode(F.array(
                 F.concat(F.lit("PEOPLE\t"), F.col("total_voters").cast("string")),
                 F.concat(F.lit("count\t"), F.col("n_records").cast("string")),
             )).alias("value"))
             sinks.write_text(parts.coalesce(1), f"{out}/components")
         else:
-            stats = voting.mean_of_district_totals(lines)
+            stats = voting.mean_of_district_totals(rows)
         _write_mean(stats, out)
         return
     if job in ("tax_by_state_category", "tax_rows_sorted"):
-        lines = read_numbered_lines(spark, source)
+        rows = drop_first_line(read_numbered_lines(spark, source, ("state", "category", "amount", "reason"), tax_records))
         if job == "tax_by_state_category":
-            totals = storage.stored(tax.totals_by(tax.tax_rows(lines), ["state", "category"]), "totals").orderBy("state", "category")
+            totals = storage.stored(tax.totals_by(rows, ["state", "category"]), "totals").orderBy("state", "category")
             sinks.write_tuple_text(totals, F.concat_ws(" ", "state", "category"), F.col("total_amount"), f"{out}/tuple")
             sinks.write_kv_text(totals, ["state", "category"], "total_amount", f"{out}/tab")
             return
-        ordered = storage.stored(tax.accepted_tax_rows(lines), "amounts").orderBy("state", "category", "amount")
+        ordered = rows.where("reason is null").select("state", "category", "amount").orderBy("state", "category", "amount")
         sinks.write_kv_text(ordered, ["state", "category"], "amount", f"{out}/sum")
         sinks.write_kv_text(ordered, ["state", "category"], "amount", f"{out}/sort")
         return
-    lines = corpus.distinct_text_lines(read_corpus_files(spark, source))
+    lines = read_lines(spark, source)
     if job == "word_count_raw":
-        counts = _sorted_counts(lines.select(F.explode(tokenizer_words("line")).alias("word")), ["word"])
+        counts = _sorted_counts(lines.select(F.explode(tokenizer_words("value")).alias("word")), ["word"])
         sinks.write_kv_text(counts.orderBy("word"), ["word"], "freq", f"{out}/count")
         sinks.write_text(counts.select(F.concat_ws("\t", F.col("freq").cast("string"), "word")), f"{out}/sort")
     elif job in ("word_count_cleaned", "pair_count_cleaned"):
         # cleaned once, then counted from what was cleaned
-        fragments = storage.stored(corpus.cleaned_fragments(lines), "cleaned")
-        sinks.write_lines(fragments.orderBy("doc_id", "line_no"), "fragment", f"{out}/cleaned")
+        fragments = read_numbered_lines(spark, source, ("fragment",), lambda df: df.withColumn("fragment", corpus.cleaned_text("value")))
+        sinks.write_lines(fragments.orderBy("file_id", "line_no"), "fragment", f"{out}/cleaned")
         if job == "word_count_cleaned":
             counts = _sorted_counts(fragments.select(F.explode(unicode_words("fragment")).alias("word")), ["word"])
             sinks.write_text(counts.select(F.concat_ws("\t", F.col("freq").cast("string"), "word")), f"{out}/sort")
         else:
-            pairs = pairs_across_lines(fragments, ["doc_id"], unicode_words("fragment"))
+            pairs = pairs_across_lines(fragments, ["file_id"], unicode_words("fragment"))
             counts = _sorted_counts(pairs, ["word1", "word2"])
             sinks.write_text(counts.select(F.concat_ws("\t", F.col("freq").cast("string"), _pair_label())), f"{out}/sort")
     elif job == "word_count_inline":
-        counts = _sorted_counts(lines.select(F.explode(single_pass_words("line")).alias("word")), ["word"])
+        counts = _sorted_counts(lines.select(F.explode(single_pass_words("value")).alias("word")), ["word"])
         sinks.write_tuple_text(counts, F.col("freq"), F.col("word"), f"{out}/tuple")
     elif job == "pair_count_raw":
-        pairs = pairs_within(lines.select(ascii_words("line").alias("_w")), "_w")
+        pairs = pairs_within(lines.select(ascii_words("value").alias("_w")), "_w")
         counts = _sorted_counts(pairs, ["word1", "word2"])
         sinks.write_kv_text(counts.orderBy("word1", "word2"), [_pair_label()], "freq", f"{out}/count")
         sinks.write_text(counts.select(F.concat_ws("\t", F.col("freq").cast("string"), _pair_label())), f"{out}/sort")
     elif job == "pair_count_carry":
-        words = lines.select("doc_id", "line_no", single_pass_words("line").alias("_w"))
-        pairs = pairs_across_lines(words, ["doc_id"], "_w", carry_empty=False)
+        words = read_numbered_lines(spark, source, ("words",), lambda df: df.withColumn("words", single_pass_words("value")))
+        pairs = pairs_across_lines(words, ["file_id"], "words", carry_empty=False)
         counts = _sorted_counts(pairs, ["word1", "word2"])
         sinks.write_tuple_text(counts, F.col("freq"), _pair_label(), f"{out}/tuple")
     else:

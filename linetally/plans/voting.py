@@ -128,12 +128,12 @@ FROM accepted
 """
 
 
-def mean_per_record(lines: DataFrame) -> DataFrame:
-    """``(total_voters, n_records, mean_voters)``: every accepted line counts once.
+def mean_per_record(rows: DataFrame) -> DataFrame:
+    """``(total_voters, n_records, mean_voters)`` of parsed rows: every accepted line counts once.
 
     The sum is exact (64-bit) and divided once, as a double.
     """
-    return poll_rows(lines).agg(
+    return rows.agg(
         F.sum("voters").alias("total_voters"),
         accepted_count().alias("n_records"),
     ).withColumn("mean_voters", F.try_divide(F.col("total_voters").cast("double"), F.col("n_records")))
@@ -141,7 +141,7 @@ def mean_per_record(lines: DataFrame) -> DataFrame:
 
 def voter_mean_per_record(spark: SparkSession, folder: str) -> DataFrame:
     """Mean voters per accepted line, with the total and the line count."""
-    return mean_per_record(poll_lines(spark, folder))
+    return mean_per_record(poll_rows(poll_lines(spark, folder)))
 
 
 VOTER_MEAN_PER_DISTRICT_SQL = ACCEPTED_POLL_LINES_SQL + """
@@ -152,10 +152,9 @@ FROM totals
 """
 
 
-def mean_of_district_totals(lines: DataFrame) -> DataFrame:
-    """``(total_voters, n_districts, mean_voters)``: each district counts once."""
-    totals = district_totals(poll_rows(lines))
-    return mean_of_totals(totals, "total_voters")
+def mean_of_district_totals(rows: DataFrame) -> DataFrame:
+    """``(total_voters, n_districts, mean_voters)`` of parsed rows: each district counts once."""
+    return mean_of_totals(district_totals(rows), "total_voters")
 
 
 def mean_of_totals(totals: DataFrame, total: str) -> DataFrame:
@@ -179,12 +178,12 @@ def voter_mean_from_totals_folder(spark: SparkSession, folder: str) -> DataFrame
 
 def voter_mean_per_district(spark: SparkSession, folder: str) -> DataFrame:
     """Unweighted mean of district totals."""
-    return mean_of_district_totals(poll_lines(spark, folder))
+    return mean_of_district_totals(poll_rows(poll_lines(spark, folder)))
 
 
 def voter_mean_scalar_text(spark: SparkSession, folder: str) -> DataFrame:
     """The mean of district totals as one bare number, Java's double text."""
-    return mean_of_district_totals(poll_lines(spark, folder)).select(
+    return mean_of_district_totals(poll_rows(poll_lines(spark, folder))).select(
         java_double_text("mean_voters").alias("line")
     )
 

@@ -170,7 +170,7 @@ def test_line_numbers_survive_many_splits(spark):
     previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
     try:
-        df = read_numbered_lines(spark, root)
+        df = read_numbered_lines(spark, root, ("file_name", "value"))
         assert spark.read.text(root).rdd.getNumPartitions() > 10
         rows = df.collect()
     finally:
@@ -180,3 +180,22 @@ def test_line_numbers_survive_many_splits(spark):
     small = sorted((r.line_no, r.value) for r in rows if r.file_name.endswith("small.txt"))
     assert small == [(1, "a"), (2, "b"), (3, "c")]
     assert len({r.file_id for r in rows}) == 2
+
+
+def test_files_are_scanned_once_and_lines_never_shuffled(spark, inputs):
+    """The plan over stored rows has no text scan, and the text scan has no shuffle."""
+    from linetally.operators.records import poll_records
+    from linetally.sources import text_files
+
+    seen = []
+
+    def parse(lines):
+        parsed = poll_records(lines)
+        seen.append(parsed._jdf.queryExecution().executedPlan().toString())
+        return parsed
+
+    rows = text_files.read_numbered_lines(spark, f"{inputs}/poll", ("district", "voters"), parse)
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert len(seen) == 1 and seen[0].count("FileScan text") == 1 and "Exchange" not in seen[0]
+    assert "FileScan text" not in plan and "value" not in plan
+    assert [(r.line_no, r.district, r.voters) for r in rows.orderBy("line_no").limit(2).collect()] == [(1, "district", None), (2, "1", 100)]
