@@ -10,7 +10,8 @@ that many more shingles before they are verified.
 The plan, all of it linear in the text but for pairs that nearly link:
 
 1. count shingles in a table of fixed size, which gives the order;
-2. per document, write its prefix and a short parity sketch of its set;
+2. per document, write its prefix and two parity sketches of its set: a short one
+   that goes along with every prefix shingle, and a wide one for the pairs that are left;
 3. collapse equal sets into classes, so copies are joined once;
 4. link each class to the most central class that shares a prefix shingle,
    which already connects most of a large group of near copies;
@@ -49,14 +50,22 @@ def shingle_sets(batch: pa.RecordBatch, n: int):
             yield piece.first + k, np.unique(found[bounds[k] : bounds[k + 1]])
 
 
-def parity_sketch(spread: np.ndarray) -> np.ndarray:
-    """Whether an odd number of the mixed hashes falls on each bit; two sets differ in at least as many members as bits."""
-    flips = np.bincount((spread & np.uint64(64 * PARITY_WORDS - 1)).astype(np.int64), minlength=64 * PARITY_WORDS) & 1
+def parity_sketch(spread: np.ndarray, words: int = PARITY_WORDS) -> np.ndarray:
+    """Whether an odd number of the mixed hashes falls on each bit; two sets differ in at least as many members as bits.
+
+    A sketch of half as many ``words``, a power of two, is one half XOR the other.
+    """
+    flips = np.bincount((spread & np.uint64(64 * words - 1)).astype(np.int64), minlength=64 * words) & 1
     return np.packbits(flips.astype(np.uint8)).view(np.int64)
 
 
+def wide_sketch(spread: np.ndarray) -> np.ndarray:
+    """A parity sketch with a bit or two for each member, so large sets are told apart as well as small ones."""
+    return parity_sketch(spread, max(PARITY_WORDS, 1 << (len(spread) // 64).bit_length()))
+
+
 def _features(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """Per document: size and identity of its set, parity sketch, prefix in order, and matches asked for."""
+    """Per document: size and identity of its set, short and wide parity sketch, prefix in order, and matches asked for."""
     mask = np.uint64((1 << SKETCH_BITS) - 1)
 
     def buckets(batch):
@@ -74,7 +83,7 @@ def _features(docs: DataFrame, n: int, percent: int) -> DataFrame:
             for row, tokens in shingle_sets(batch, n):
                 size = len(tokens)
                 if not size:
-                    out.append((row, 0, 0, 0, [0] * PARITY_WORDS, [], 1))
+                    out.append((row, 0, 0, 0, [0] * PARITY_WORDS, [], [], 1))
                     continue
                 counts = frequency[tokens & mask]
                 least = -(-percent * size // 100)
@@ -89,22 +98,23 @@ def _features(docs: DataFrame, n: int, percent: int) -> DataFrame:
                 asked = int(matches[np.argmin(cost)])
                 spread = mix(tokens)
                 ids = np.array([tokens.sum(), spread.sum()], np.uint64).view(np.int64)
-                out.append((row, size, ids[0], ids[1], parity_sketch(spread), tokens[head[: size - least + asked]].view(np.int64), asked))
-            rows, sizes, one, two, parity, prefix, asked = zip(*out, strict=True) if out else [[]] * 7
+                wide = wide_sketch(spread)
+                parity = np.bitwise_xor.reduce(wide.reshape(-1, PARITY_WORDS))
+                out.append((row, size, ids[0], ids[1], parity, wide, tokens[head[: size - least + asked]].view(np.int64), asked))
+            rows, sizes, one, two, parity, wide, prefix, asked = zip(*out, strict=True) if out else [[]] * 8
             yield pa.record_batch(
                 [
                     batch["doc_id"].take(pa.array(rows, pa.int64())),
                     pa.array(sizes, pa.int64()),
                     pa.array(one, pa.int64()),
                     pa.array(two, pa.int64()),
-                    pa.array(parity, pa.list_(pa.int64())),
-                    pa.array(prefix, pa.list_(pa.int64())),
+                    *(pa.array(c, pa.list_(pa.int64())) for c in (parity, wide, prefix)),
                     pa.array(asked, pa.int32()),
                 ],
-                names=["doc_id", "n_shingles", "set1", "set2", "parity", "prefix", "asked"],
+                names=["doc_id", "n_shingles", "set1", "set2", "parity", "wide", "prefix", "asked"],
             )
 
-    schema = "doc_id long, n_shingles long, set1 long, set2 long, parity array<long>, prefix array<long>, asked int"
+    schema = "doc_id long, n_shingles long, set1 long, set2 long, parity array<long>, wide array<long>, prefix array<long>, asked int"
     return docs.select("doc_id", "text").mapInArrow(features, schema)
 
 
@@ -125,6 +135,20 @@ def close(percent: int, *more: Column) -> Column:
     return similar(*sizes, percent) & reduce(Column.__and__, more, F.lit(True)) & (apart <= most_different(*sizes, percent))
 
 
+def _plausible(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) that the wide sketches in ``sketches`` (id, size, wide) don't rule out."""
+    one, two = (sketches.select(F.col("id").alias(s), *(F.col(c).alias(f"{c}_{s}") for c in ("size", "wide"))) for s in "ab")
+    # similar sets have equally many words, or one has twice as many
+    words = F.least(F.size("wide_a"), F.size("wide_b"))
+
+    def folded(wide, k):
+        return wide[k].bitwiseXOR(F.when(F.size(wide) > words, wide[k + words]).otherwise(0))
+
+    differ = F.transform(F.sequence(F.lit(0), words - 1), lambda k: F.bit_count(folded(F.col("wide_a"), k).bitwiseXOR(folded(F.col("wide_b"), k))))
+    apart = F.aggregate(differ, F.lit(0), lambda total, n: total + n)
+    return pairs.join(one, "a").join(two, "b").where(apart <= most_different(F.col("size_a"), F.col("size_b"), percent)).select("a", "b")
+
+
 def verified(pairs: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
     """The pairs (a, b) of doc_ids whose whole shingle sets are similar enough.
 
@@ -174,6 +198,7 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80
 
     posted = classes.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"), "asked", F.posexplode("prefix").alias("at", "token"))
     shared = posted.groupBy("token").agg(F.count("*").alias("n"), F.min(F.struct("at", "id")).alias("centre")).where("n > 1")
+    sketches = classes.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"), "wide")
     posted = stored(posted.join(shared.select("token", F.col("centre.id").alias("centre")), "token"), "postings")
 
     traits = stored(classes.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"), "parity").join(posted.select("id").distinct(), "id", "left_semi"), "traits")
@@ -181,7 +206,7 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80
     central = posted.where("id != centre").select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct()
     one, two = (traits.select(*(F.col(c).alias(f"{c}_{s}") for c in traits.columns)) for s in "ab")
     central = central.join(one, F.col("a") == F.col("id_a")).join(two, F.col("b") == F.col("id_b")).where(close(percent)).select("a", "b")
-    links = stored(verified(stored(central, "pairs"), docs, shingle_words, percent), "links")
+    links = stored(verified(stored(_plausible(central, sketches, percent), "pairs"), docs, shingle_words, percent), "links")
     groups = components(links).withColumnRenamed("node", "id")
 
     traits = traits.drop("size").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
@@ -197,7 +222,7 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80
         .where("matches >= asked")
         .select("a", "b")
     )
-    more = verified(stored(pairs, "pairs"), docs, shingle_words, percent)
+    more = verified(stored(_plausible(pairs, sketches, percent), "pairs"), docs, shingle_words, percent)
     found = components(links.union(more).union(copies))
     return rows.select("doc_id", "n_shingles").join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
