@@ -116,12 +116,13 @@ def train(texts: list[bytes], labels: list[int], seed: int = 0) -> Network:
 
 
 def fitted(docs: DataFrame, labels: DataFrame) -> Network:
-    """A network trained on at most ``MOST_LABELLED`` rows of ``labels`` (doc_id, label 0 or 1)."""
+    """A network trained on at most ``MOST_LABELLED`` rows of ``labels`` (doc_id, label 0 or 1).
+
+    Without any labelled text it stays as it begins, and its scores say nothing.
+    """
     sample = labels.where("doc_id is not null and label in (0, 1)").orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(MOST_LABELLED)
     # at most MOST_LABELLED ids and labels
     rows = docs.join(F.broadcast(sample), "doc_id").select("doc_id", "text", "label").orderBy("doc_id").collect()
-    if not rows:
-        raise ValueError("no labelled texts")
     return train([(r["text"] or "").encode() for r in rows], [r["label"] for r in rows])
 
 

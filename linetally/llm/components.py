@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from linetally.sources.storage import stored
 
+from linetally.sources.storage import clearing, stored
 
 
 def _lowest(edges: DataFrame) -> DataFrame:
@@ -14,6 +14,7 @@ def _lowest(edges: DataFrame) -> DataFrame:
     return edges.join(lowest, "u").withColumn("m", F.least("u", "m"))
 
 
+@clearing
 def components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of ``links`` (a, b): the smallest node it can reach.
 

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linetally.llm.mixture import word_count
-from linetally.sources.storage import stored
+from linetally.sources.storage import clearing, stored
 
 BAND = 16
 ROOT = b"\0"
@@ -162,6 +162,7 @@ def _member_hashes(ends: DataFrame) -> DataFrame:
     return pieces.repartition("id").sortWithinPartitions("id", "first").mapInArrow(digest, "id binary, n_ends long, ends_sha256 string")
 
 
+@clearing
 def conversation_trie(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
     """A row for each distinct beginning of the conversations in ``turns`` (conv_id, turn, role, text).
 

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from linetally.llm.components import components
 from linetally.llm.bucket_counts import bucket_counts
 from linetally.llm.words import mix, pieces, shingles, words
-from linetally.sources.storage import stored
+from linetally.sources.storage import clearing, stored
 
 SKETCH_BITS = 20
 PARITY_WORDS = 4
@@ -149,6 +149,7 @@ def _plausible(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame
     return pairs.join(one, "a").join(two, "b").where(apart <= most_different(F.col("size_a"), F.col("size_b"), percent)).select("a", "b")
 
 
+@clearing
 def verified(pairs: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
     """The pairs (a, b) of doc_ids whose whole shingle sets are similar enough.
 
@@ -179,6 +180,7 @@ def verified(pairs: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFra
     return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(compare, "a long, b long").distinct()
 
 
+@clearing
 def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of ``docs`` (doc_id, text).
 
@@ -206,7 +208,7 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80
     central = posted.where("id != centre").select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct()
     one, two = (traits.select(*(F.col(c).alias(f"{c}_{s}") for c in traits.columns)) for s in "ab")
     central = central.join(one, F.col("a") == F.col("id_a")).join(two, F.col("b") == F.col("id_b")).where(close(percent)).select("a", "b")
-    links = stored(verified(stored(_plausible(central, sketches, percent), "pairs"), docs, shingle_words, percent), "links")
+    links = verified(stored(_plausible(central, sketches, percent), "pairs"), docs, shingle_words, percent)
     groups = components(links).withColumnRenamed("node", "id")
 
     traits = traits.drop("size").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))

@@ -4,8 +4,9 @@ Every source gets a target number of words.  Sainte-Laguë apportionment turns
 the targets into whole numbers of equal blocks, first for the sources, then
 for the shards of each source.  Within a shard, documents in a seeded order
 form one stream of words, and its first blocks are taken until the shard's
-quota is met, after whole passes where the quota exceeds the shard.  Only the
-document at which the quota ends is taken in part.
+quota is met, after whole passes where the quota exceeds the shard.  Of the
+document at which the quota ends, only some words count; the mix itself takes it
+whole or leaves it.
 """
 
 from __future__ import annotations
@@ -14,7 +15,8 @@ import heapq
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+
+from linetally.sources.storage import stored
 
 MOST_SOURCES = 1_000_000
 BLOCK_WORDS = 256
@@ -74,11 +76,12 @@ def mixed(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), budget: float
     ``docs`` has doc_id, source and size (words).  Sources in code point order,
     null last, weigh ``weights`` in turn.  Rows equal in doc_id and size are
     treated alike, so where a quota ends at such rows it is met to within them.
-    Rows of no words are never taken.  ``docs`` is read three times.
+    Rows of no words are never taken.  ``docs`` is read twice.
     """
     spark = docs.sparkSession
     row = docs.select(F.struct("*").alias("row"), F.xxhash64(F.lit(seed), "doc_id", "size").alias("key"), "source", "size")
-    totals = row.groupBy("source").agg(F.sum("size").alias("n")).orderBy(F.col("source").asc_nulls_last()).limit(MOST_SOURCES + 1).collect()
+    sizes_only = stored(row.select("source", "key", "size"), "sizes")
+    totals = sizes_only.groupBy("source").agg(F.sum("size").alias("n")).orderBy(F.col("source").asc_nulls_last()).limit(MOST_SOURCES + 1).collect()
     if len(totals) > MOST_SOURCES:
         raise ValueError(f"more than {MOST_SOURCES} sources: mix by a coarser column")
     sizes = [t["n"] for t in totals]
@@ -91,7 +94,10 @@ def mixed(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), budget: float
         "source string, place int, source_size long, target double, shards int",
     )
     # one row per source, at most MOST_SOURCES of them
-    placed = row.join(F.broadcast(source), row["source"].eqNullSafe(source["source"])).drop("source").withColumn("shard", F.pmod("key", "shards"))
+    def in_shards(rows: DataFrame) -> DataFrame:
+        return rows.join(F.broadcast(source), rows["source"].eqNullSafe(source["source"])).drop("source").withColumn("shard", F.pmod("key", "shards"))
+
+    placed = in_shards(sizes_only)
 
     # at most MOST_SHARDS per source, and no more than one for each SHARD_WORDS
     by_source: dict[int, list] = {}
@@ -115,25 +121,18 @@ def mixed(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), budget: float
     )
     ends = cells.join(last, ["place", "shard"], "left").select("place", "shard", "passes", F.col("last.key").alias("last"), F.col("last.part").alias("part"))
     part = F.when(F.col("key") < F.col("last"), F.col("size")).when(F.col("key") == F.col("last"), F.least("part", "size")).otherwise(0)
-    return placed.join(F.broadcast(ends), ["place", "shard"]).select(
+    return in_shards(row).join(F.broadcast(ends), ["place", "shard"]).select(
         "row", "source_size", "target", (F.col("passes") * F.col("size") + part).alias("taken")
     )
 
 
-@F.udf(StringType(), useArrow=True)
-def _first_words(text: str, n: int) -> str:
-    data = text.encode()
-    rest = data.split(None, n)
-    return (data[: len(data) - len(rest[n])] if len(rest) > n else data).rstrip(b" \t\n\v\f\r").decode()
-
-
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
-    """The mix itself, with the columns of ``docs``: whole texts, again for each repeat, and the parts taken.
+    """The mix itself, with the columns of ``docs``: whole texts, again for each repeat.
 
-    A document taken in part appears with its first words only.
+    The document at which a shard's quota ends is taken once more if the quota
+    covers half of it or more, and left otherwise.  Rows without words are never taken; a null
+    source is a source of its own; equal rows are taken alike.
     """
     sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.struct("*").alias("document"))
-    taken = mixed(sized, **options).where("taken > 0").select("row.document", F.col("row.size").alias("size"), "taken")
-    copies = taken.withColumn("words", F.explode(F.transform(F.sequence(F.lit(0), F.expr("cast((taken - 1) div size as int)")), lambda k: F.least("size", F.col("taken") - k * F.col("size")))))
-    text = F.when(F.col("words") < F.col("size"), _first_words("document.text", "words")).otherwise(F.col("document.text"))
-    return copies.select(*(text.alias(c) if c == "text" else F.col("document")[c].alias(c) for c in docs.columns))
+    taken = mixed(sized, **options).select("row.document", F.round(F.try_divide("taken", "row.size")).cast("int").alias("times"))
+    return taken.where("times > 0").select("document", F.explode(F.sequence(F.lit(1), "times"))).select("document.*")

@@ -27,7 +27,7 @@ from linetally.llm.components import components
 from linetally.llm.jaccard_join import close, parity_sketch, shingle_sets, verified
 from linetally.llm.shared_runs import repeated_runs, text_ids
 from linetally.llm.words import _PLACE, Words, mix, pieces, shingles, span_hashes, words
-from linetally.sources.storage import stored
+from linetally.sources.storage import clearing, stored
 
 LEAST_WORDS = 50
 SHINGLE_WORDS = 5
@@ -143,6 +143,7 @@ def _unlinked_pairs(met: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs.select(F.least("class_a", "class_b").alias("a"), F.greatest("class_a", "class_b").alias("b")).distinct()
 
 
+@clearing
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """Each passage of ``docs`` (doc_id, text) that repeats an earlier one: nearly or exactly as a paragraph, or exactly as any run of 50 words.
 

@@ -99,29 +99,47 @@ def trusted_weights(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
     return np.log((target + SMOOTHING) / (expected + SMOOTHING)).astype(np.float32)
 
 
-def judged(docs: DataFrame, trusted: DataFrame, key: str = "doc_id") -> DataFrame:
-    """(``key``, the measures, base_failed, score, kept) for every row of ``docs`` (doc_id, text).
+def _judge(texts: pa.Array, weights: np.ndarray) -> list[np.ndarray]:
+    """``MEASURES``, whether the plain rules fail, the score and the verdict of each text."""
+    columns = [[np.empty(0, np.int64)] for _ in MEASURES] + [[np.empty(0)]]
+    for piece in pieces(texts):
+        found = words(piece)
+        text, bucket = _grams(found)
+        count = len(piece.offsets) - 1
+        ratio = np.bincount(text, weights[bucket], count) / np.maximum(np.bincount(text, minlength=count), 1)
+        for column, values in zip(columns, [*measures(piece, found), ratio], strict=True):
+            column.append(values)
+    *found, score = (np.concatenate(c) for c in columns)
+    failed = (found[0] < LEAST_WORDS) | (100 * found[-1] > 50 * found[0])
+    return [*found, failed, score, ~failed & (score >= THRESHOLD)]
+
+
+def judged(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """(doc_id, the measures, base_failed, score, kept) for every row of ``docs`` (doc_id, text).
 
     A null or empty text has no words, scores 0 and fails the plain rules.
     Without trusted documents every score is 0, and the plain rules decide.
-    ``key`` names the column that tells the rows apart in the result.  Other
-    columns are ignored.
+    Other columns are ignored.
     """
     weights = docs.sparkSession.sparkContext.broadcast(trusted_weights(docs, trusted))
 
     def judge(batches):
         for batch in batches:
-            columns = [[np.empty(0, np.int64)] for _ in MEASURES] + [[np.empty(0)]]
-            for piece in pieces(batch["text"]):
-                found = words(piece)
-                text, bucket = _grams(found)
-                texts = len(piece.offsets) - 1
-                ratio = np.bincount(text, weights.value[bucket], texts) / np.maximum(np.bincount(text, minlength=texts), 1)
-                for column, values in zip(columns, [*measures(piece, found), ratio], strict=True):
-                    column.append(values)
-            yield pa.record_batch([batch[key], *(pa.array(np.concatenate(c)) for c in columns)], names=[key, *MEASURES, "score"])
-
-    kind = dict(docs.dtypes)[key]
-    found = docs.select(key, "text").mapInArrow(judge, f"{key} {kind}, {', '.join(f'{m} long' for m in MEASURES)}, score double")
-    failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    return found.withColumn("base_failed", failed).withColumn("kept", ~failed & (F.col("score") >= THRESHOLD))
+            yield pa.record_batch([batch["doc_id"], *map(pa.array, _judge(batch["text"], weights.value))], names=["doc_id", *MEASURES, "base_failed", "score", "kept"])
+
+    measured = ", ".join(f"{m} long" for m in MEASURES)
+    return docs.select("doc_id", "text").mapInArrow(judge, f"doc_id {dict(docs.dtypes)['doc_id']}, {measured}, base_failed boolean, score double, kept boolean")
+
+
+def good_documents(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that ``judged`` keeps, with all columns; each is decided where it is read."""
+    weights = docs.sparkSession.sparkContext.broadcast(trusted_weights(docs, trusted))
+
+    text = docs.columns.index("text")
+
+    def keep(batches):
+        for batch in batches:
+            yield batch.filter(pa.array(_judge(batch.column(text), weights.value)[-1]))
+
+    numbered = docs.toDF(*(f"column{k}" for k in range(len(docs.columns))))  # names with dots don't pass
+    return numbered.mapInArrow(keep, numbered.schema).toDF(*docs.columns)

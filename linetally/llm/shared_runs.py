@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linetally.llm.words import Piece, Words, ngrams, pieces, span_hashes, words
-from linetally.sources.storage import stored
+from linetally.sources.storage import clearing, stored
 
 RUN_WORDS = 50
 SEED_WORDS = 25
@@ -120,6 +120,7 @@ def _runs(texts: DataFrame) -> DataFrame:
     return texts.select("text_id", "text", "seeds").mapInArrow(find, "text_id long, at long, start long, end long, run long")
 
 
+@clearing
 def repeated_runs(docs: DataFrame) -> DataFrame:
     """Each longest span of ``docs`` (doc_id, text) all of whose 50-word runs stand in an earlier place too.
 

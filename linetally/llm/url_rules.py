@@ -27,8 +27,6 @@ from linetally.llm.files import create
 from linetally.sources.storage import fresh_folder
 
 VERDICTS = ("allow", "block")
-#: The file of rules is made by one process, so longer lists are refused.
-MOST_RULES = 100_000_000
 _PARTS = re.compile(r"(?s).*?://([^/?#]*)([^?#]*)")
 _LOWER = {c: c + 32 for c in range(65, 91)}
 
@@ -42,8 +40,6 @@ def split_url(url: str | None) -> tuple[str, str]:
 def write_rules(rules: Iterable[tuple[str, str]], path: str) -> None:
     """Write (rule, verdict) pairs as a digest file; of equal rules the last counts."""
     known = dict(rules)
-    if len(known) > MOST_RULES:
-        raise ValueError(f"more than {MOST_RULES} rules")
     texts = [r.encode() for r in known]
     keys = np.array([xxhash.xxh64_intdigest(t) for t in texts], np.uint64)
     order = np.argsort(keys, kind="stable")
@@ -80,11 +76,11 @@ class Rules:
         return found
 
 
-def _candidates(host: str, path: str, lengths: list[int]) -> list[str]:
-    """Every rule that would fit, longest first; of equally long ones, that with the longer host."""
-    labels = host.split(".") if host else []
-    hosts = [".".join(labels[k:]) for k in range(len(labels))]
-    return sorted((h + path[:n] for h in hosts for n in lengths if n <= len(path)), key=len, reverse=True)
+def _candidates(host: str, path: str, lengths: list[int], longest: int) -> list[str]:
+    """Every rule of up to ``longest`` characters that would fit, longest first; of equally long ones, that with the longer host."""
+    starts = [k + 1 for k in range(max(0, len(host) - longest) - 1, len(host)) if k < 0 or host[k] == "."] if host else []
+    hosts = [host[k:] for k in starts if len(host) - k <= longest]
+    return sorted((h + path[:n] for h in hosts for n in lengths if n <= len(path) and len(h) + n <= longest), key=len, reverse=True)
 
 
 def judged_urls(pages: DataFrame, rules: Iterable[tuple[str, str]]) -> DataFrame:
@@ -102,9 +98,10 @@ def judged_urls(pages: DataFrame, rules: Iterable[tuple[str, str]]) -> DataFrame
     def judge(batches):
         known = Rules(SparkFiles.get(name))
         lengths = known.lengths.tolist()
+        longest = int(np.diff(known.ends).max(initial=0))  # bytes, at least as many as characters
         for batch in batches:
             parts = [split_url(url) for url in batch["url"].to_pylist()]
-            tried = [_candidates(*p, lengths) for p in parts]
+            tried = [_candidates(*p, lengths, longest) for p in parts]
             found = known.find([c for row in tried for c in row])
             rule, verdict, at = [], [], 0
             for row in tried:

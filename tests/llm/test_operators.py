@@ -6,6 +6,7 @@ import itertools
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -162,7 +163,10 @@ def test_mix_meets_targets(spark, odd_texts):
     assert len(rows) == len(odd_texts) and all(0 <= r.taken <= 2 * r["size"] for r in rows)
     whole = mixture.mixed_documents(docs)
     assert whole.schema == docs.schema
-    assert whole.select(F.sum(mixture.word_count(F.col("text")))).first()[0] == sum(r.taken for r in rows)
+    copies = Counter(r.text for r in whole.collect())
+    taken = [(dict(odd_texts[:-2]).get(r.doc_id) if r.doc_id != 6 else None, r.taken, r["size"]) for r in rows]
+    assert all(copies[text] == int(n / size + 0.5) for text, n, size in taken if text and size > 200)
+    assert set(copies) <= {t for _, t in odd_texts}  # never cut
     assert mixture.targets([100, 100, 0], [5, 1, 2], 1.5, 2.0) == [200.0, 100.0, 0.0]
 
 
@@ -299,3 +303,11 @@ def test_empty_tables(spark, tokenizer):
     assert decontamination.contaminated(docs, spark.createDataFrame([], "item_id long, text string")).count() == 0
     assert mixture.mixed_documents(docs).count() == 0
     assert token_records.read_tokens(spark, token_records.write_tokens(docs, tokenizer, folder)).count() == 0
+    network = byte_network.fitted(docs, spark.createDataFrame([], "doc_id long, label int"))
+    assert byte_network.scored(docs, network).count() == 0
+    assert 0 <= byte_network.scored(table(spark, [(1, None)]), network).first().score <= 1
+    assert url_rules.judged_urls(docs.select(F.col("doc_id").alias("page_id"), F.col("text").alias("url"), F.lit(1).alias("host")), []).count() == 0
+    assert docs.select(hash_tree.shard_of(F.col("doc_id"), hash_tree.even_tree(2, 3, 4))).count() == 0
+    archives = fresh_folder(spark, "archives")
+    warc.archive(docs.select(F.col("doc_id").alias("page_id"), F.col("text").alias("url"), F.col("text").alias("html"), F.lit(1).alias("record_type")), archives)
+    assert warc.archived(spark, archives).count() == 0

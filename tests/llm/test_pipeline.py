@@ -34,3 +34,17 @@ def test_rows_are_told_apart_without_doc_ids(spark, small_dir):
         [(None, one), (-1, two), (-2, three)], key=str
     )
     assert kept(corpus_pipeline.drop_benchmark_text, [*good, (None, item), (-1, item)]) == sorted(good, key=repr)
+
+
+def test_any_other_column_and_no_rows(spark, small_dir):
+    names = ["_first", "_file", "_at", "_metadata", "row", "key", "path", "at", "first", "size", "taken", "times", "document", "a.b"]
+    rnd = random.Random(5)
+    text = " ".join(f"w{rnd.randrange(9000)}" for _ in range(100))
+    schema = "doc_id long, text string, source string, " + ", ".join(f"`{n}` int" for n in names)
+    docs = stored(spark.createDataFrame([(-1, text, "s", *range(len(names)))], schema), "rows")
+    for name, stage in corpus_pipeline.STAGES:
+        none = stage(spark, docs.limit(0), small_dir)
+        assert none.count() == 0, name
+        if name != "token files":
+            assert stage(spark, docs, small_dir).columns == docs.columns == none.columns, name
+            assert stage(spark, docs, small_dir).count() == 1, name
