@@ -4,8 +4,9 @@ Each stage is a function ``(spark, docs, folder) -> DataFrame`` over what the
 stage before kept; ``folder`` holds the tables that a stage compares with.
 All but the last return the columns of ``documents``.
 
-The first three decide about each row alone, by the place where it is stored, so
-rows without doc_id count like others, and rows that share one are told apart.
+Rows are told apart by the place where they are stored, so those without doc_id
+count like others, and so do those that share one.  An empty table stays empty, and
+columns of any other name are passed on.
 """
 
 from __future__ import annotations
@@ -21,59 +22,67 @@ from linetally.sources.storage import fresh_folder, stored
 from linetally.sources.tables import read_table
 
 
-ROW = "_row_key"
 #: More rows than one file holds.
 FILE_ROWS = 1 << 40
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` with a number for each stored row, from its file and position there; rows not read from files are stored first."""
+    """``row``, the rows of ``docs``, with a number ``key`` for each, from its file and position there; rows not read from files are stored first."""
     try:
-        docs.select("_metadata.row_index")
+        docs.select(docs.metadataColumn("_metadata")["row_index"])
     except AnalysisException:
         docs = stored(docs, "documents")
-    paths = sorted(r[0] for r in docs.select("_metadata.file_path").distinct().collect())
-    files = docs.sparkSession.createDataFrame([(path, k * FILE_ROWS) for k, path in enumerate(paths)], "_file string, _first long")
-    placed = docs.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_at"))
-    return placed.join(F.broadcast(files), "_file").select(*docs.columns, (F.col("_first") + F.col("_at")).alias(ROW))
+    place = docs.metadataColumn("_metadata")
+    paths = sorted(r[0] for r in docs.select(place["file_path"]).distinct().collect())
+    files = docs.sparkSession.createDataFrame([(path, k * FILE_ROWS) for k, path in enumerate(paths)], "path string, first long")
+    placed = docs.select(F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("row"), place["file_path"].alias("path"), place["row_index"].alias("at"))
+    return placed.join(F.broadcast(files), "path").select("row", (F.col("first") + F.col("at")).alias("key"))
 
 
-def _rows(keyed: DataFrame) -> DataFrame:
-    """Texts with their row key as doc_id."""
-    return keyed.select(F.col(ROW).alias("doc_id"), "text")
+def _texts(keyed: DataFrame) -> DataFrame:
+    """Texts with their row's key as doc_id."""
+    return keyed.select(F.col("key").alias("doc_id"), "row.text")
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that pass the plain rules and read like the trusted ones."""
-    trusted = read_table(spark, folder, "labels").where("quality = 1")
-    keyed = _keyed(docs)
-    good = quality_rules.judged(keyed, trusted, ROW).where("kept").select(ROW)
-    return keyed.join(good, ROW, "left_semi").select(docs.columns)
+    """Documents that pass the plain rules and read like the trusted ones; null and empty texts never do."""
+    return quality_rules.good_documents(docs, read_table(spark, folder, "labels").where("quality = 1"))
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group linked by 80 % of their five-word shingles: the one with the smallest doc_id."""
+    """One document of each group linked by 80 % of their five-word shingles: the one with the smallest doc_id.
+
+    A missing doc_id is the largest.  Of rows equal in text and doc_id one stays.  Rows without words all stay.
+    """
     keyed = _keyed(docs)
-    found = jaccard_join.similar_documents(_rows(keyed), 5, 80).select(F.col("doc_id").alias(ROW), "component_id")
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", ROW)
-    first = found.join(keyed.select(ROW, "doc_id"), ROW).groupBy("component_id").agg(F.min_by(ROW, order).alias(ROW))
-    return keyed.join(first, ROW, "left_semi").select(docs.columns)
+    found = jaccard_join.similar_documents(_texts(keyed), 5, 80).select(F.col("doc_id").alias("key"), "component_id")
+    order = F.struct(F.col("row.doc_id").isNull(), "row.doc_id", "key")
+    linked = found.join(found.groupBy("component_id").count().where("count > 1"), "component_id").join(keyed, "key")
+    first = linked.groupBy("component_id").agg(F.min(order).alias("first"))
+    others = linked.select("component_id", "key").join(first, "component_id").where("key != first.key").select("key")
+    return keyed.join(others, "key", "left_anti").select("row.*")
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
+    """Documents that hold no benchmark item; null and empty texts hold none."""
     keyed = _keyed(docs)
-    found = decontamination.contaminated(_rows(keyed), read_table(spark, folder, "benchmark"))
-    return keyed.join(found.select(F.col("doc_id").alias(ROW)).distinct(), ROW, "left_anti").select(docs.columns)
+    found = decontamination.contaminated(_texts(keyed), read_table(spark, folder, "benchmark"))
+    return keyed.join(found.select(F.col("doc_id").alias("key")).distinct(), "key", "left_anti").select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Sources in their target proportions, some documents twice and some in part."""
+    """Sources in their target proportions: whole documents, some of them twice, some left out.
+
+    A null source is a source of its own.  Null and empty texts are left out.  Repeated rows are taken alike.
+    """
     return mixture.mixed_documents(docs)
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The mix as record files of token ids; returns where each document's ids lie."""
+    """The mix as record files of token ids; returns where each document's ids lie.
+
+    Documents without doc_id come first.  A null text has its end id only; repeated rows are all written.
+    """
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return token_records.read_tokens(spark, token_records.write_tokens(docs, tokenizer, fresh_folder(spark, "tokens")))
 

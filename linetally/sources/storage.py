@@ -6,7 +6,8 @@ cluster names in ``spark.checkpoint.dir``.  Paths go through Hadoop's
 ``FileSystem`` of the session, so they work on HDFS, object stores and
 local disks alike.
 
-Nothing here deletes.  A result that a rerun must *replace* is first written
+Only tables that a computation stored on its own way are deleted, once its
+result is stored (:func:`clearing`).  A result that a rerun must *replace* is first written
 whole beside its place; then the earlier result is moved aside and the new one
 takes over its path, so plain readers of the path find one result only.
 """
@@ -17,6 +18,8 @@ import tempfile
 import time
 import uuid
 from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -86,10 +89,42 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     same rows instead of computing them again.
     """
     path = fresh_folder(df.sparkSession, name)
+    if _STEPS.get():
+        _STEPS.get()[-1].append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: Folders that ``stored`` wrote in each call of a clearing function that has not ended.
+_STEPS: ContextVar[tuple[list[str], ...]] = ContextVar("steps", default=())
+
+
+def clearing(function: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let ``function`` leave nothing behind but its result, which is stored.
+
+    Tables that it passed through :func:`stored` are deleted once the result, which
+    reads them, is written.  Its arguments and all other folders stay.
+    """
+
+    @wraps(function)
+    def run(*args, **kwargs) -> DataFrame:
+        steps: list[str] = []
+        outer = _STEPS.get()
+        token = _STEPS.set((*outer, steps))
+        try:
+            result = function(*args, **kwargs)
+            _STEPS.set(outer)
+            kept = stored(result, function.__name__)
+        finally:
+            _STEPS.reset(token)
+        for path in steps:
+            fs, p = _fs_path(kept.sparkSession, path)
+            fs.delete(p, True)
+        return kept
+
+    return run
+
+
 COMMITTED = "_COMMITTED"
 
 
