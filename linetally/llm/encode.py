@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from linetally.llm.words import pieces, span_hashes
+from linetally.llm.words import contents, pieces, span_hashes
 
 #: Distinct parts remembered; past that, a process starts its memory anew.
 REMEMBERED = 1_000_000
@@ -59,8 +59,9 @@ class Encoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.parts: dict[int, bytes] = {}
+        self.long: dict[int, bytes] = {}
         self.known = np.empty(0, np.uint64)
+        self.seen = np.empty((0, 4), np.uint64)
         self.place = np.empty((0, 2), np.int64)
         self.ids = np.empty(1 << 20, self.kind)
         self.used = 0
@@ -68,7 +69,7 @@ class Encoder:
     def _ids(self, texts: list[bytes]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)]
 
-    def _learn(self, hashes: np.ndarray, parts: list[bytes]) -> None:
+    def _learn(self, hashes: np.ndarray, seen: np.ndarray, parts: list[bytes]) -> None:
         found = self._ids(parts)
         sizes = np.fromiter(map(len, found), np.int64, len(found))
         flat = np.fromiter((i for ids in found for i in ids), self.kind, int(sizes.sum()))
@@ -77,7 +78,7 @@ class Encoder:
         self.ids[self.used : self.used + len(flat)] = flat
         place = np.stack([self.used + np.cumsum(sizes) - sizes, sizes], 1)
         at = np.searchsorted(self.known, hashes)
-        self.known, self.place = np.insert(self.known, at, hashes), np.insert(self.place, at, place, 0)
+        self.known, self.seen, self.place = np.insert(self.known, at, hashes), np.insert(self.seen, at, seen, 0), np.insert(self.place, at, place, 0)
         self.used += len(flat)
 
     def encode(self, texts: pa.Array):
@@ -92,22 +93,25 @@ class Encoder:
             distinct, first, which = np.unique(hashes, return_index=True, return_inverse=True)
             if len(self.known) > REMEMBERED:
                 self._forget()
-            parts = [raw[a:b] for a, b in zip(start[first].tolist(), edges[first + 1].tolist(), strict=True)]
-            known = [self.parts.setdefault(h, part) for h, part in zip(distinct.tolist(), parts, strict=True)]
-            like = first[which]
-            if known != parts or (size[like] != size).any() or (piece.data[np.arange(len(raw)) + np.repeat(start[like] - start, size)] != piece.data).any():
+            at = np.searchsorted(self.known, distinct)
+            new = np.ones(len(distinct), bool)
+            inside = at < len(self.known)
+            new[inside] = self.known[at[inside]] != distinct[inside]
+            seen = contents(piece.data, start, edges[1:])
+            # parts of up to 24 bytes are equal if these are
+            equal = (seen[first[which]] == seen).all() and (self.seen[at[~new]] == seen[first[~new]]).all()
+            long = np.flatnonzero(size > 24)
+            texts = [raw[a:b] for a, b in zip(start[long].tolist(), edges[long + 1].tolist(), strict=True)]
+            if not equal or any(self.long.setdefault(h, text) != text for h, text in zip(hashes[long].tolist(), texts, strict=True)):
                 # two parts share a hash, so texts are encoded whole
                 bounds = piece.offsets.tolist()
                 whole = self._ids([raw[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)])
                 yield from ((piece.first + k, np.array(ids, self.kind)) for k, ids in enumerate(whole))
                 self._forget()
                 continue
-            at = np.searchsorted(self.known, distinct)
-            new = np.ones(len(distinct), bool)
-            inside = at < len(self.known)
-            new[inside] = self.known[at[inside]] != distinct[inside]
             if new.any():
-                self._learn(distinct[new], [part for part, add in zip(parts, new.tolist(), strict=True) if add])
+                begin = first[new]
+                self._learn(distinct[new], seen[begin], [raw[a:b] for a, b in zip(start[begin].tolist(), edges[begin + 1].tolist(), strict=True)])
             begin, size = self.place[np.searchsorted(self.known, distinct)[which]].T
             ends = np.concatenate([[0], np.cumsum(size)])
             ids = self.ids[np.arange(ends[-1]) + np.repeat(begin - ends[:-1], size)]

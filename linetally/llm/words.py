@@ -71,26 +71,45 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h
 
 
+def _eights(data: np.ndarray) -> np.ndarray:
+    """The eight bytes from each place on as a number, with zeros after the end."""
+    padded = np.zeros(len(data) + 8, np.uint8)
+    padded[:-8] = data
+    return np.ndarray((len(data) + 1,), "<u8", padded, strides=(1,))
+
+
+def _first(eights: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Only the first ``size`` bytes of each, 1 to 8."""
+    return eights & (~np.uint64(0) >> (np.uint64(64) - np.uint64(8) * size.astype(np.uint64)))
+
+
+def contents(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A row of numbers for each span, none empty: its size and up to 24 of its bytes, so these tell shorter spans apart."""
+    eights, size = _eights(data), end - start
+    out = np.zeros((len(start), 4), np.uint64)
+    out[:, 0], out[:, 1] = size, _first(eights[start], np.minimum(size, 8))
+    long = np.flatnonzero(size > 8)
+    out[long, 2] = _first(eights[start[long] + 8], np.minimum(size[long] - 8, 8))
+    out[long, 3] = eights[end[long] - 8]
+    return out
+
+
 def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, fold_case: bool = False) -> np.ndarray:
     """Hashes of the bytes from each ``start`` to its ``end``, wherever they lie.
 
     Spans of more than ``SHORT_BYTES``, with room to make two collide on purpose, get a cryptographic hash.
     """
-    padded = np.zeros(len(data) + 8, np.uint8)
-    padded[:-8] = _LOWER[data] if fold_case else data
-    eight = np.ndarray((len(data) + 1,), "<u8", padded, strides=(1,))  # the eight bytes from each place on
-    size = end - start
+    data = _LOWER[data] if fold_case else data
+    eights, size = _eights(data), end - start
     out = size.astype(np.uint64) * _STEP
-    at = np.flatnonzero((size > 0) & (size <= SHORT_BYTES))
-    done = 0
+    at, done = np.flatnonzero((size > 0) & (size <= SHORT_BYTES)), 0
     while len(at):
-        left = np.minimum(size[at] - done, 8).astype(np.uint64)
-        own = eight[start[at] + done] & (~np.uint64(0) >> (np.uint64(64) - np.uint64(8) * left))
+        own = _first(eights[start[at] + done], np.minimum(size[at] - done, 8))
         out[at] = mix(out[at] + own) * _STEP ^ own
         done += 8
         at = at[size[at] > done]
     for k in np.flatnonzero(size > SHORT_BYTES).tolist():
-        out[k] = int.from_bytes(blake2b(padded[start[k] : end[k]], digest_size=8).digest(), "little")
+        out[k] = int.from_bytes(blake2b(data[start[k] : end[k]], digest_size=8).digest(), "little")
     return mix(out)
 
 

@@ -47,4 +47,5 @@ def test_any_other_column_and_no_rows(spark, small_dir):
         assert none.count() == 0, name
         if name != "token files":
             assert stage(spark, docs, small_dir).columns == docs.columns == none.columns, name
-            assert stage(spark, docs, small_dir).count() == 1, name
+            # half as many words again are wanted, and documents stay whole
+            assert stage(spark, docs, small_dir).count() == (2 if name == "source mix" else 1), name
