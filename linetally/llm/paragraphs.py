@@ -144,17 +144,10 @@ def _unlinked_pairs(met: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 @clearing
-def repeated_passages(docs: DataFrame) -> DataFrame:
-    """Each passage of ``docs`` (doc_id, text) that repeats an earlier one: nearly or exactly as a paragraph, or exactly as any run of 50 words.
-
-    Returns doc_id, start and end (characters of the text, from 0), n_words, and
-    kept_doc_id and kept_start of the occurrence that stays: the one with the
-    smallest doc_id, then start.  Rows equal in both keep one another.
-    Null texts and shorter passages never count.  A run inside a returned
-    paragraph is left out; other passages may overlap.  Other columns are ignored.
-    """
+def repeated_paragraphs(docs: DataFrame) -> DataFrame:
+    """Each paragraph of ``docs`` that repeats an earlier one, nearly or exactly; columns as below, and text_id."""
     found = stored(_occurrences(docs), "paragraphs")
-    posted = stored(found.select("class", "buckets").dropDuplicates(["class"]).select("class", F.explode("buckets").alias("bucket")), "buckets")
+    posted = stored(found.select("class", "buckets").dropDuplicates(["class"]), "classes").select("class", F.explode("buckets").alias("bucket"))
     shared = posted.groupBy("bucket").count().where("count > 1")
     met = posted.join(shared, "bucket")
     met = stored(met.join(met.groupBy("class").agg(F.sum("count").alias("meets")), "class").drop("count"), "buckets")
@@ -177,10 +170,22 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     placed = _placed(found.drop("buckets"), groups)
     first = placed.groupBy("component").agg(F.min(F.struct("doc_id", "start")).alias("kept"), F.count("*").alias("n")).where("n > 1")
     again = ~(F.col("doc_id").eqNullSafe(F.col("kept.doc_id")) & (F.col("start") == F.col("kept.start")))
-    lines = placed.join(first, "component").where(again).select(
+    return placed.join(first, "component").where(again).select(
         "doc_id", "text_id", "start", "end", "n_words", F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.start").alias("kept_start")
     )
-    lines = stored(lines, "repeated")
+
+
+@clearing
+def repeated_passages(docs: DataFrame) -> DataFrame:
+    """Each passage of ``docs`` (doc_id, text) that repeats an earlier one: nearly or exactly as a paragraph, or exactly as any run of 50 words.
+
+    Returns doc_id, start and end (characters of the text, from 0), n_words, and
+    kept_doc_id and kept_start of the occurrence that stays: the one with the
+    smallest doc_id, then start.  Rows equal in both keep one another.
+    Null texts and shorter passages never count.  A run inside a returned
+    paragraph is left out; other passages may overlap.  Other columns are ignored.
+    """
+    lines = repeated_paragraphs(docs)
     runs, line = repeated_runs(docs).alias("run"), lines.alias("line")
     inside = (
         F.col("run.doc_id").eqNullSafe(F.col("line.doc_id"))

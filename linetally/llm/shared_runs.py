@@ -114,10 +114,13 @@ def _runs(texts: DataFrame) -> DataFrame:
                 text, place = found.text[at], _characters(piece)
                 first = np.searchsorted(found.text, text)
                 start = place[piece.offsets[text]]
-                columns = (ids[piece.first + text], at - first, place[found.start[at]] - start, place[found.end[at + RUN_WORDS - 1]] - start, hashes.view(np.int64))
-                yield pa.record_batch([pa.array(c, pa.int64()) for c in columns], names=["text_id", "at", "start", "end", "run"])
+                places = (at - first, place[found.start[at]] - start, place[found.end[at + RUN_WORDS - 1]] - start)
+                yield pa.record_batch(
+                    [pa.array(ids[piece.first + text]), *(pa.array(c, pa.int32()) for c in places), pa.array(hashes.view(np.int64))],
+                    names=["text_id", "at", "start", "end", "run"],
+                )
 
-    return texts.select("text_id", "text", "seeds").mapInArrow(find, "text_id long, at long, start long, end long, run long")
+    return texts.select("text_id", "text", "seeds").mapInArrow(find, "text_id long, at int, start int, end int, run long")
 
 
 @clearing

@@ -6,6 +6,7 @@ import itertools
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -204,14 +205,54 @@ def test_quality_measures_and_empty_texts(spark, odd_texts):
     assert got[51].n_repeat_words == 4 and not got[0].kept and got[0].base_failed and got[11].kept
 
 
-def test_substituted_benchmark_text_is_found(spark, odd_texts):
+def test_substituted_benchmark_text_is_found(spark, odd_texts, monkeypatch):
     rnd = random.Random(6)
     item = prose(rnd, 40, 9000).split()
     changed = [("other" if k % 9 == 4 else w) for k, w in enumerate(item)]
     docs = table(spark, [*odd_texts, (70, "lead in " + " ".join(changed).upper() + " tail"), (71, " ".join(item[:12])), (72, prose(rnd, 300, 9000))])
     bench = spark.createDataFrame([(1, " ".join(item)), (2, None), (3, ""), (4, "short item")], "item_id long, text string")
-    rows = decontamination.contaminated(docs, bench).collect()
-    assert [(r.doc_id, r.item_id, r.start, r.n_words, r.n_equal) for r in rows] == [(70, 1, 2, 40, 36)]
+    for most in (decontamination.SENT_CHARS, 0):  # the benchmark sent to the tasks, or joined
+        monkeypatch.setattr(decontamination, "SENT_CHARS", most)
+        rows = decontamination.contaminated(docs, bench).collect()
+        assert [(r.doc_id, r.item_id, r.start, r.n_words, r.n_equal) for r in rows] == [(70, 1, 2, 40, 36)]
+
+
+def test_benchmark_runs_equal_brute_force():
+    """Every alignment of every pair, without seeds; items and texts share whole and changed parts."""
+    rnd = random.Random(21)
+    items = [[rnd.choice("abcdefghijklmnopqrstuvwxyz") + str(rnd.randrange(20)) for _ in range(rnd.randrange(5, 60))] for _ in range(12)]
+    items += [["x", "y"] * 20, ["z"] * 30, items[0][:20] + items[1][:20] + items[0][:20]]
+    texts = []
+    for _ in range(60):
+        part = rnd.choice(items)
+        part = part[rnd.randrange(5) :][: rnd.randrange(10, 60)]
+        part = [w if rnd.random() > 0.04 else "other" for w in part]
+        texts.append([f"q{rnd.randrange(999)}" for _ in range(rnd.randrange(9))] + part + rnd.choice(items)[:14])
+    bench = decontamination.Benchmark([" ".join(i) for i in items])
+    got = set()
+    for piece in pieces(pa.array([" ".join(t) for t in texts])):
+        got |= {(piece.first + text, item) for text, item, *_ in bench.matches(piece)}
+    expected = set()
+    for t, text in enumerate(texts):
+        for i, item in enumerate(items):
+            for shift in range(-len(item), len(text)):
+                low, high = max(0, -shift), min(len(item), len(text) - shift)
+                if high - low >= 13:
+                    agree = np.array([item[k] == text[k + shift] for k in range(low, high)])
+                    first, last = decontamination.best_run(agree)
+                    # with at most one word replaced in any 13, a seed fits in between
+                    if last - first >= 13 and all(agree[k : k + 13].sum() >= 12 for k in range(first, last - 12)):
+                        expected.add((t, i))
+    assert expected and expected <= got
+
+
+def test_repeated_words_take_time_in_proportion():
+    words_ = "again " * 20_000
+    bench = decontamination.Benchmark([words_, "one two " * 10_000])
+    began = time.process_time()
+    found = list(bench.matches(next(pieces(pa.array([words_ + "one two " * 10_000])))))
+    assert time.process_time() - began < 5
+    assert found == [(0, 0, 0, 20_000, 20_000), (0, 1, 20_000, 20_000, 20_000)]
 
 
 def test_repeated_passages_are_found_once(spark, odd_texts):
