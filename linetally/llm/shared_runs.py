@@ -96,7 +96,7 @@ def _identified(docs: DataFrame) -> DataFrame:
 
 
 def _runs(texts: DataFrame) -> DataFrame:
-    """Each run of ``RUN_WORDS`` words around a seed of ``texts`` (text_id, text, seeds): first word, characters and hash."""
+    """Each run of ``RUN_WORDS`` words around a seed of ``texts`` (owner, text_id, text, seeds): first word, characters and hash."""
 
     def find(batches):
         for batch in batches:
@@ -116,11 +116,12 @@ def _runs(texts: DataFrame) -> DataFrame:
                 start = place[piece.offsets[text]]
                 places = (at - first, place[found.start[at]] - start, place[found.end[at + RUN_WORDS - 1]] - start)
                 yield pa.record_batch(
-                    [pa.array(ids[piece.first + text]), *(pa.array(c, pa.int32()) for c in places), pa.array(hashes.view(np.int64))],
-                    names=["text_id", "at", "start", "end", "run"],
+                    [batch["owner"].take(pa.array(piece.first + text)), pa.array(ids[piece.first + text]), *(pa.array(c, pa.int32()) for c in places), pa.array(hashes.view(np.int64))],
+                    names=["owner", "text_id", "at", "start", "end", "run"],
                 )
 
-    return texts.select("text_id", "text", "seeds").mapInArrow(find, "text_id long, at int, start int, end int, run long")
+    kind = dict(texts.dtypes)["owner"]
+    return texts.select("owner", "text_id", "text", "seeds").mapInArrow(find, f"owner {kind}, text_id long, at int, start int, end int, run long")
 
 
 @clearing
@@ -137,14 +138,14 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     posted = rows.dropDuplicates(["text_id"]).select("text_id", F.explode("seeds").alias("seed"))
     shared = posted.groupBy("seed").count().where("count > 1").select("seed")
     wanted = posted.join(shared, "seed").groupBy("text_id").agg(F.collect_set("seed").alias("seeds"))
-    texts = _identified(docs).join(wanted, "text_id").dropDuplicates(["text_id"])
+    texts = _identified(docs).join(wanted.join(owners, "text_id"), "text_id").dropDuplicates(["text_id"])
     runs = stored(_runs(texts), "runs")
 
     place = F.struct(F.col("owner").alias("doc_id"), "text_id", "start")
-    first = runs.join(owners, "text_id").groupBy("run").agg(F.min(place).alias("kept"), F.count("*").alias("n")).where("n > 1").drop("n")
+    first = runs.groupBy("run").agg(F.min(place).alias("kept"), F.count("*").alias("n")).where("n > 1").drop("n")
     again = runs.join(first, "run").where("text_id != kept.text_id or start != kept.start")
     # neighbours have the same difference to their rank
-    ranked = again.withColumn("span", F.col("at") - F.row_number().over(Window.partitionBy("text_id").orderBy("at")))
+    ranked = again.drop("owner", "run").withColumn("span", F.col("at") - F.row_number().over(Window.partitionBy("text_id").orderBy("at")))
     spans = ranked.groupBy("text_id", "span").agg(
         F.min("start").alias("start"), F.max("end").alias("end"), (F.count("*") + RUN_WORDS - 1).alias("n_words"), F.min_by("kept", "at").alias("kept")
     )
