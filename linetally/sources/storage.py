@@ -91,10 +91,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = fresh_folder(df.sparkSession, name)
     if _STEPS.get():
         _STEPS.get()[-1].append(path)
-    df.write.parquet(path)
+    conf = df.sparkSession.conf
+    before = conf.get(SHUFFLE_CLEANUP, "false")
+    # what was shuffled for these rows is not needed once they are written
+    conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(SHUFFLE_CLEANUP, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 #: Folders that ``stored`` wrote in each call of a clearing function that has not ended.
 _STEPS: ContextVar[tuple[list[str], ...]] = ContextVar("steps", default=())
 
