@@ -1,18 +1,14 @@
 """Structured Streaming jobs that keep totals current while lines arrive.
 
 Shape of every job: a file stream over the stored table -> narrow parse ->
-``dropDuplicates`` on the line key (streaming state, so a copy stored far
-from the original still counts once) -> ``foreachBatch`` that writes the
-batch's contribution into sink tables.
-
-Sinks are *batch folders*: micro-batch ``n`` writes a new attempt folder
-``<sink>/batch=n/attempt=...`` and marks it committed when complete.
-Spark replays an unfinished batch with the same id and the same rows after
-a restart; readers take exactly one committed attempt per batch id, so a
-replay never counts twice and nothing is ever deleted.  Totals sinks hold
-per-batch partial sums (a delta log).  After every ``COMPACT_EVERY`` batches the
-log is folded into ``<sink>/upto=n``, so a reader sums that table and the few
-batches after it, however long the stream has run.
+``dropDuplicates`` on the line key, so a copy stored far from the original still
+counts once -> a streaming aggregate.  Spark keeps both states and restores
+them from the checkpoint after a restart.
+
+After each micro-batch the totals that changed are appended to one table, with the
+batch's number; the newest row of a key is its total.  A replayed batch adds
+rows equal to those it wrote before, which changes nothing, so no bookkeeping is needed.
+Typed rows go to Spark's own file sink, which lists each batch's files once.
 
 No watermark is used: files arrive days or months late and no line may be
 dropped for lateness, so the copy-removal state keeps every line key.  At
@@ -24,15 +20,14 @@ provider.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from linetally.functions.text import ascii_words, cleaned_words
 from linetally.operators.lines import drop_first_line, pairs_within
-from linetally.operators.records import LINE_KEY, accepted, poll_records, rejected, tax_records
+from linetally.operators.records import LINE_KEY, poll_records, tax_records
 from linetally.plans import stations
 from linetally.sources import storage
 from linetally.sources.tables import POLL_LINES, STATION_LINES, TAX_LINES, TEXT_LINES, table_path
@@ -40,9 +35,6 @@ from linetally.sources.tables import POLL_LINES, STATION_LINES, TAX_LINES, TEXT_
 STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-#: Micro-batches between two foldings of a totals sink.
-COMPACT_EVERY = 50
-
 
 # --- sources and sinks ---------------------------------------------------------
 
@@ -62,60 +54,26 @@ def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trig
     return reader.option("pathGlobFilter", base).parquet(parent)
 
 
-def write_batch(df: DataFrame, sink: str, batch_id: int) -> None:
-    """Write one micro-batch's rows as a new committed attempt of batch ``batch_id``."""
-    folder = f"{sink}/batch={batch_id:012d}/{storage.new_name('attempt=')}"
-    storage.write_committed(df.sparkSession, folder, lambda path: df.write.parquet(path))
-
-
-def newest(spark: SparkSession, sink: str, prefix: str) -> tuple[int, str] | None:
-    """Number and committed folder of the newest ``<prefix><number>`` in a sink."""
-    for name in reversed(storage.child_names(spark, sink)):
-        if name.startswith(prefix) and (attempts := storage.committed_children(spark, f"{sink}/{name}", "attempt=")):
-            return int(name.removeprefix(prefix)), f"{sink}/{name}/{attempts[0]}"
-    return None
+def names(schema: str) -> list[str]:
+    return [column.split()[0] for column in schema.split(",")]
 
 
-def batch_paths(spark: SparkSession, sink: str) -> list[str]:
-    """The newest compacted table of a sink, then one committed attempt of every later batch.
-
-    Replays of a batch hold equal rows, so its first attempt is as good as any.
-    """
-    upto, folder = newest(spark, sink, "upto=") or (-1, None)
-    paths = [folder] if folder else []
-    for batch in storage.child_names(spark, sink):
-        if batch.startswith("batch=") and int(batch.removeprefix("batch=")) > upto:
-            attempts = storage.committed_children(spark, f"{sink}/{batch}", "attempt=")
-            paths += [f"{sink}/{batch}/{a}" for a in attempts[:1]]
-    return paths
-
-
-def read_batches(spark: SparkSession, sink: str, schema: str) -> DataFrame:
-    """All rows written to a batch-folder sink (empty if none yet)."""
-    paths = batch_paths(spark, sink)
-    if not paths:
+def read_sink(spark: SparkSession, sink: str, schema: str) -> DataFrame:
+    """All rows that a stream wrote to ``sink`` (none before its first batch)."""
+    if not storage.exists(spark, sink):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths).select(*[f.split()[0] for f in schema.split(",")])
-
+    return spark.read.schema(schema).parquet(sink)
 
-def summed(spark: SparkSession, sink: str, keys: Sequence[str], schema: str, measures: Sequence[str]) -> DataFrame:
-    """Current totals of a delta-log sink: the deltas summed per key."""
-    deltas = read_batches(spark, sink, schema)
-    return deltas.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
 
+def append_batch(df: DataFrame, sink: str, batch_id: int) -> None:
+    """Add one micro-batch's rows, with its number as ``batch``."""
+    df.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("append").parquet(sink)
 
-def write_compacted(current: DataFrame, sink: str, batch_id: int) -> None:
-    """Store ``current``, the sink's rows folded up to ``batch_id``; readers skip the batches up to there."""
-    folder = f"{sink}/upto={batch_id:012d}/{storage.new_name('attempt=')}"
-    storage.write_committed(current.sparkSession, folder, lambda path: current.write.parquet(path))
 
-
-def add_deltas(deltas: DataFrame, sink: str, batch_id: int, keys: Sequence[str], schema: str, measures: Sequence[str],
-               compact_every: int = COMPACT_EVERY) -> None:
-    """Write one micro-batch's partial sums; fold the log after every ``compact_every`` batches."""
-    write_batch(deltas, sink, batch_id)
-    if (batch_id + 1) % compact_every == 0:
-        write_compacted(summed(deltas.sparkSession, sink, keys, schema, measures), sink, batch_id)
+def newest_totals(spark: SparkSession, sink: str, schema: str) -> DataFrame:
+    """The newest row of each key; the last column of ``schema`` is the total, the others are the key."""
+    *keys, total = names(schema)
+    return read_sink(spark, sink, f"{schema}, batch bigint").groupBy(*keys).agg(F.max_by(total, "batch").alias(total))
 
 
 def _use_rocksdb_state(spark: SparkSession) -> None:
@@ -123,18 +81,25 @@ def _use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_PROVIDER)
 
 
-def start(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str,
-          trigger: dict | None = None) -> StreamingQuery:
-    """Start ``stream`` into ``process`` with its checkpoint; default: all available data."""
-    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(**(trigger or {"availableNow": True}))
-    return writer.start()
+def start(writer: DataStreamWriter, state: str, trigger: dict | None = None) -> StreamingQuery:
+    """Start a stream with its checkpoint in ``state``; default: all available data."""
+    return writer.option("checkpointLocation", f"{state}/checkpoint").trigger(**(trigger or {"availableNow": True})).start()
+
+
+def start_totals(totals: DataFrame, state: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep ``totals``, a streaming aggregate, current in the table ``totals`` of ``state``."""
+    writer = totals.writeStream.outputMode("update").foreachBatch(lambda batch, n: append_batch(batch, f"{state}/totals", n))
+    return start(writer, state, trigger)
 
 
 # --- polling-station lines -------------------------------------------------------
 
-VOTER_DELTA_SCHEMA = "district string, total_voters bigint"
+VOTER_TOTAL_SCHEMA = "district string, total_voters bigint"
 POLL_TYPED_SCHEMA = "file_id bigint, line_no int, district string, voters bigint, arrived_at timestamp"
+POLL_ROW_SCHEMA = (
+    "file_id bigint, line_no int, value string, district string, voters bigint, voters_text string, "
+    "reason string, arrived_at timestamp, accepted boolean"
+)
 POLL_QUARANTINE_SCHEMA = "file_id bigint, line_no int, value string, reason string, voters_text string"
 
 
@@ -148,26 +113,17 @@ def _poll_stream(spark: SparkSession, folder: str, max_files: int | None) -> Dat
 
 def start_voter_totals(spark: SparkSession, folder: str, state: str, trigger: dict | None = None,
                        max_files: int | None = None) -> StreamingQuery:
-    """District totals and a quarantine, kept current from streamed poll lines.
+    """District totals kept current from streamed poll lines.
 
-    ``state`` holds the checkpoint and the sinks ``totals`` (delta log) and
-    ``quarantine``.  Restarting with the same ``state`` resumes.
+    ``state`` holds the checkpoint and the totals.  Restarting with the same ``state`` resumes.
     """
     _use_rocksdb_state(spark)
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        deltas = accepted(batch).groupBy("district").agg(F.sum("voters").alias("total_voters"))
-        add_deltas(deltas, f"{state}/totals", batch_id, ["district"], VOTER_DELTA_SCHEMA, ["total_voters"])
-        write_batch(rejected(batch).select(*[c.split()[0] for c in POLL_QUARANTINE_SCHEMA.split(",")]),
-                    f"{state}/quarantine", batch_id)
-        batch.unpersist()
-
-    return start(_poll_stream(spark, folder, max_files), process, f"{state}/checkpoint", trigger)
+    rows = _poll_stream(spark, folder, max_files).where("reason is null")
+    return start_totals(rows.groupBy("district").agg(F.sum("voters").alias("total_voters")), state, trigger)
 
 
 def stored_voter_totals(spark: SparkSession, state: str) -> DataFrame:
-    return summed(spark, f"{state}/totals", ["district"], VOTER_DELTA_SCHEMA, ["total_voters"])
+    return newest_totals(spark, f"{state}/totals", VOTER_TOTAL_SCHEMA)
 
 
 def voters_by_district_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -179,25 +135,27 @@ def voters_by_district_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def start_poll_ingest(spark: SparkSession, folder: str, state: str, trigger: dict | None = None,
                       max_files: int | None = None) -> StreamingQuery:
-    """Append accepted poll lines to a typed table and the rest to a quarantine."""
+    """Append parsed poll lines, each once, to a table that holds accepted and rejected ones apart."""
     _use_rocksdb_state(spark)
-    typed_cols = [c.split()[0] for c in POLL_TYPED_SCHEMA.split(",")]
-    quarantine_cols = [c.split()[0] for c in POLL_QUARANTINE_SCHEMA.split(",")]
+    rows = _poll_stream(spark, folder, max_files).withColumn("accepted", F.col("reason").isNull()).select(names(POLL_ROW_SCHEMA))
+    return start(rows.writeStream.format("parquet").partitionBy("accepted").option("path", f"{state}/rows"), state, trigger)
+
+
+def ingested_poll_rows(spark: SparkSession, state: str) -> DataFrame:
+    """Typed rows of accepted lines."""
+    return read_sink(spark, f"{state}/rows", POLL_ROW_SCHEMA).where("accepted").select(names(POLL_TYPED_SCHEMA))
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        write_batch(accepted(batch).select(*typed_cols), f"{state}/typed", batch_id)
-        write_batch(rejected(batch).select(*quarantine_cols), f"{state}/quarantine", batch_id)
-        batch.unpersist()
 
-    return start(_poll_stream(spark, folder, max_files), process, f"{state}/checkpoint", trigger)
+def quarantined_poll_rows(spark: SparkSession, state: str) -> DataFrame:
+    """Rejected lines with the reason."""
+    return read_sink(spark, f"{state}/rows", POLL_ROW_SCHEMA).where("not accepted").select(names(POLL_QUARANTINE_SCHEMA))
 
 
 def poll_rows_ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Run the ingestion stream over all stored lines; return the typed table."""
     state = storage.fresh_folder(spark, "poll_rows_ingest_stream")
     start_poll_ingest(spark, folder, state).awaitTermination()
-    return read_batches(spark, f"{state}/typed", POLL_TYPED_SCHEMA)
+    return ingested_poll_rows(spark, state)
 
 
 # --- station reports -------------------------------------------------------------
@@ -209,32 +167,23 @@ REPORT_SCHEMA = (
 
 
 def start_election_results(spark: SparkSession, folder: str, state: str, trigger: dict | None = None,
-                           max_files: int | None = None, compact_every: int = COMPACT_EVERY) -> StreamingQuery:
-    """District results kept current from streamed station reports.
+                           max_files: int | None = None) -> StreamingQuery:
+    """The latest report of every station, kept current from streamed station reports.
 
-    Each batch adds the latest report of its stations to the sink ``reports`` and
-    then stores all district results anew in ``results``.  The latest report is a
+    Each batch adds the latest report of its stations.  The latest report is a
     maximum, so late, repeated and replayed lines need no streaming state.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        session, sink = batch.sparkSession, f"{state}/reports"
         found = stations.latest_reports(stations.reports(batch, stations.STATION, stations.RESULTS))
-        write_batch(found, sink, batch_id)
-        latest = stations.latest_reports(read_batches(session, sink, REPORT_SCHEMA))
-        if (batch_id + 1) % compact_every == 0:
-            write_compacted(latest, sink, batch_id)
-        write_batch(stations.district_results(latest), f"{state}/results", batch_id)
+        append_batch(found.select(names(REPORT_SCHEMA)), f"{state}/reports", batch_id)
 
-    return start(stream_table(spark, folder, STATION_LINES, max_files), process, f"{state}/checkpoint", trigger)
+    return start(stream_table(spark, folder, STATION_LINES, max_files).writeStream.foreachBatch(process), state, trigger)
 
 
 def stored_election_results(spark: SparkSession, state: str) -> DataFrame:
-    """District results after the newest finished batch."""
-    _, path = newest(spark, f"{state}/results", "batch=") or (None, None)
-    if path is None:
-        return stations.district_results(spark.createDataFrame([], REPORT_SCHEMA))
-    return spark.read.parquet(path)
+    """District results from the latest reports so far."""
+    return stations.district_results(stations.latest_reports(read_sink(spark, f"{state}/reports", REPORT_SCHEMA)))
 
 
 def election_result_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -246,7 +195,7 @@ def election_result_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- tax lines -------------------------------------------------------------------
 
-TAX_DELTA_SCHEMA = "state string, category string, total_amount bigint"
+TAX_TOTAL_SCHEMA = "state string, category string, total_amount bigint"
 
 
 def start_tax_totals(spark: SparkSession, folder: str, state: str, trigger: dict | None = None,
@@ -254,18 +203,13 @@ def start_tax_totals(spark: SparkSession, folder: str, state: str, trigger: dict
     """Tax totals per (state, category) kept current from streamed tax lines."""
     _use_rocksdb_state(spark)
     lines = drop_first_line(stream_table(spark, folder, TAX_LINES, max_files))
-    parsed = tax_records(lines).select("file_id", "line_no", "state", "category", "amount", "reason")
-    stream = parsed.dropDuplicates(list(LINE_KEY))
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        deltas = accepted(batch).groupBy("state", "category").agg(F.sum("amount").alias("total_amount"))
-        add_deltas(deltas, f"{state}/totals", batch_id, ["state", "category"], TAX_DELTA_SCHEMA, ["total_amount"])
-
-    return start(stream, process, f"{state}/checkpoint", trigger)
+    rows = tax_records(lines).select(*LINE_KEY, "state", "category", "amount", "reason").dropDuplicates(list(LINE_KEY))
+    totals = rows.where("reason is null").groupBy("state", "category").agg(F.sum("amount").alias("total_amount"))
+    return start_totals(totals, state, trigger)
 
 
 def stored_tax_totals(spark: SparkSession, state: str) -> DataFrame:
-    return summed(spark, f"{state}/totals", ["state", "category"], TAX_DELTA_SCHEMA, ["total_amount"])
+    return newest_totals(spark, f"{state}/totals", TAX_TOTAL_SCHEMA)
 
 
 def tax_by_state_category_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -277,8 +221,8 @@ def tax_by_state_category_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- corpus lines ----------------------------------------------------------------
 
-WORD_DELTA_SCHEMA = "word string, freq bigint"
-PAIR_DELTA_SCHEMA = "word1 string, word2 string, freq bigint"
+WORD_TOTAL_SCHEMA = "word string, freq bigint"
+PAIR_TOTAL_SCHEMA = "word1 string, word2 string, freq bigint"
 
 
 def _text_stream(spark: SparkSession, folder: str, max_files: int | None) -> DataFrame:
@@ -290,17 +234,12 @@ def start_word_counts(spark: SparkSession, folder: str, state: str, trigger: dic
                       max_files: int | None = None) -> StreamingQuery:
     """Cleaned word counts kept current from streamed corpus lines."""
     _use_rocksdb_state(spark)
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        words = batch.select(F.explode(cleaned_words(F.col("line"))).alias("word"))
-        counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("freq"))
-        add_deltas(counts, f"{state}/counts", batch_id, ["word"], WORD_DELTA_SCHEMA, ["freq"])
-
-    return start(_text_stream(spark, folder, max_files), process, f"{state}/checkpoint", trigger)
+    words = _text_stream(spark, folder, max_files).select(F.explode(cleaned_words(F.col("line"))).alias("word"))
+    return start_totals(words.groupBy("word").agg(F.count(F.lit(1)).alias("freq")), state, trigger)
 
 
 def stored_word_counts(spark: SparkSession, state: str) -> DataFrame:
-    return summed(spark, f"{state}/counts", ["word"], WORD_DELTA_SCHEMA, ["freq"])
+    return newest_totals(spark, f"{state}/totals", WORD_TOTAL_SCHEMA)
 
 
 def word_count_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -314,17 +253,12 @@ def start_raw_pair_counts(spark: SparkSession, folder: str, state: str, trigger:
                           max_files: int | None = None) -> StreamingQuery:
     """Within-line raw word pair counts kept current from streamed corpus lines."""
     _use_rocksdb_state(spark)
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        pairs = pairs_within(batch.select(ascii_words(F.col("line")).alias("_w")), "_w")
-        counts = pairs.groupBy("word1", "word2").agg(F.count(F.lit(1)).alias("freq"))
-        add_deltas(counts, f"{state}/counts", batch_id, ["word1", "word2"], PAIR_DELTA_SCHEMA, ["freq"])
-
-    return start(_text_stream(spark, folder, max_files), process, f"{state}/checkpoint", trigger)
+    pairs = pairs_within(_text_stream(spark, folder, max_files).select(ascii_words(F.col("line")).alias("_w")), "_w")
+    return start_totals(pairs.groupBy("word1", "word2").agg(F.count(F.lit(1)).alias("freq")), state, trigger)
 
 
 def stored_raw_pair_counts(spark: SparkSession, state: str) -> DataFrame:
-    return summed(spark, f"{state}/counts", ["word1", "word2"], PAIR_DELTA_SCHEMA, ["freq"])
+    return newest_totals(spark, f"{state}/totals", PAIR_TOTAL_SCHEMA)
 
 
 def pair_count_raw_stream(spark: SparkSession, folder: str) -> DataFrame:

@@ -49,8 +49,8 @@ def _n_staged(src: str) -> int:
 STREAMS = {
     "poll_lines": [
         (jobs.start_voter_totals, jobs.stored_voter_totals, voting.voters_by_district),
-        (jobs.start_poll_ingest, lambda s, st: jobs.read_batches(s, f"{st}/typed", jobs.POLL_TYPED_SCHEMA),
-         voting.parse_poll_rows),
+        (jobs.start_poll_ingest, jobs.ingested_poll_rows, voting.parse_poll_rows),
+        (jobs.start_poll_ingest, jobs.quarantined_poll_rows, voting.poll_rows_rejected),
     ],
     "station_lines": [(jobs.start_election_results, jobs.stored_election_results, stations.election_result_by_district)],
     "tax_lines": [(jobs.start_tax_totals, jobs.stored_tax_totals, tax.tax_by_state_category)],
@@ -80,36 +80,16 @@ def test_stream_with_stops_equals_batch(spark, odd_dir, table, index):
     assert got == want
 
 
-def test_replayed_batch_counts_once(spark):
+def test_replayed_batch_changes_nothing(spark):
+    """A batch whose rows were written, in part or whole, before the stream died is written again."""
     sink = tempfile.mkdtemp(prefix="sink-") + "/totals"
-    first = spark.createDataFrame([("a", 1), ("b", 2)], jobs.VOTER_DELTA_SCHEMA)
-    jobs.write_batch(first, sink, 0)
-    jobs.write_batch(first, sink, 1)
-    jobs.write_batch(first, sink, 1)  # replay of batch 1 after a failure
-    first.write.parquet(f"{sink}/batch=000000000002/attempt=0-unfinished")  # died before its marker
-    got = {r.district: r.total_voters for r in jobs.summed(spark, sink, ["district"], jobs.VOTER_DELTA_SCHEMA, ["total_voters"]).collect()}
-    assert got == {"a": 2, "b": 4}
-
-
-def test_compacted_totals_are_read_with_later_batches_only(spark, odd_dir, monkeypatch):
-    """The log is folded between two runs of a stream, which then restarts."""
-    monkeypatch.setattr(jobs.add_deltas, "__defaults__", (3,))
-    src = _split_table(spark, odd_dir, "poll_lines", "x", 6)
-    state = tempfile.mkdtemp(prefix="stream-state-")
-    n = _n_staged(src)
-    for upto in (n // 2, n):
-        _release(src, "poll_lines", upto)
-        jobs.start_voter_totals(spark, src, state, max_files=1).awaitTermination()
-    paths = jobs.batch_paths(spark, f"{state}/totals")
-    assert "upto=" in paths[0] and len(paths) <= 3
-    assert as_rows(jobs.stored_voter_totals(spark, state).collect()) == as_rows(voting.voters_by_district(spark, odd_dir).collect())
-
-
-def test_quarantine_of_stream_equals_batch_rejects(spark, odd_dir):
-    state = tempfile.mkdtemp(prefix="stream-state-")
-    jobs.start_voter_totals(spark, odd_dir, state).awaitTermination()
-    got = as_rows(jobs.read_batches(spark, f"{state}/quarantine", jobs.POLL_QUARANTINE_SCHEMA).collect())
-    assert got == as_rows(voting.poll_rows_rejected(spark, odd_dir).collect())
+    schema = jobs.VOTER_TOTAL_SCHEMA
+    assert jobs.newest_totals(spark, sink, schema).count() == 0
+    jobs.append_batch(spark.createDataFrame([("a", 1), ("b", 2)], schema), sink, 0)
+    jobs.append_batch(spark.createDataFrame([("a", -5)], schema), sink, 1)
+    jobs.append_batch(spark.createDataFrame([("a", -5), ("c", 4)], schema), sink, 1)
+    got = {r.district: r.total_voters for r in jobs.newest_totals(spark, sink, schema).collect()}
+    assert got == {"a": -5, "b": 2, "c": 4}
 
 
 def test_incremental_runs_resume_and_ignore_repeats(spark, odd_dir):
