@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linetally.functions.parse import csv_fields, field, strict_long
@@ -165,3 +165,78 @@ FROM sums
 def election_result_by_district(spark: SparkSession, folder: str) -> DataFrame:
     """Turnout, votes per list and winner of every district, each station counted once by its latest report."""
     return district_results(latest_reports(reports(read_table(spark, folder, STATION_LINES), STATION, RESULTS)))
+
+
+# accepted reports with all figures, each stored line once
+REPORTS_SQL = """
+WITH lines AS (
+    SELECT DISTINCT file_id, line_no, arrived_at, string_split(value, ',') AS f FROM station_lines WHERE line_no <> 1
+), reports AS (
+    SELECT file_id, line_no, arrived_at, f[1] AS district, f[3] AS station_id,
+           TRY_CAST(f[4] AS BIGINT) AS voters, TRY_CAST(f[6] AS BIGINT) AS ballots_cast,
+           TRY_CAST(f[7] AS BIGINT) AS list_a, TRY_CAST(f[8] AS BIGINT) AS list_b, TRY_CAST(f[9] AS BIGINT) AS list_c
+    FROM lines
+    WHERE len(f) >= 9 AND len(list_filter([f[4], f[6], f[7], f[8], f[9]], lambda x: regexp_full_match(x, '[+-]?[0-9]+'))) = 5
+), accepted AS (SELECT * FROM reports WHERE voters + ballots_cast + list_a + list_b + list_c IS NOT NULL)
+"""
+VOTES_BY_TURNOUT_SQL = REPORTS_SQL + """
+, latest AS (
+    SELECT * FROM accepted
+    QUALIFY row_number() OVER (PARTITION BY district, station_id ORDER BY arrived_at DESC, file_id DESC, line_no DESC) = 1
+)
+SELECT CASE WHEN voters > 0 AND ballots_cast >= 0 THEN CAST(least(101, (100 * ballots_cast::HUGEINT) // voters) AS INT) END AS turnout_pct,
+       COUNT(*) AS n_stations, SUM(voters)::BIGINT AS voters, SUM(ballots_cast)::BIGINT AS ballots_cast,
+       SUM(list_a)::BIGINT AS list_a, SUM(list_b)::BIGINT AS list_b, SUM(list_c)::BIGINT AS list_c
+FROM latest GROUP BY 1
+"""
+
+
+def votes_by_turnout(spark: SparkSession, folder: str) -> DataFrame:
+    """Stations and votes per list at each whole percent of turnout, to see whom unusual turnout favours.
+
+    101 stands for more than 100 %; null for stations without a meaningful turnout.
+    """
+    latest = latest_reports(reports(read_table(spark, folder, STATION_LINES), STATION, RESULTS))
+    voters, cast = (F.col(c).cast("decimal(20,0)") for c in ("voters", "ballots_cast"))
+    over = 100 * cast >= 101 * voters
+    # the quotient is exact and at most 100
+    percent = F.when(over, F.lit(101)).otherwise(F.floor(F.try_divide(100 * F.when(~over, cast), voters)).cast("int"))
+    known = (F.col("voters") > 0) & (F.col("ballots_cast") >= 0)
+    placed = latest.withColumn("turnout_pct", F.when(known, percent))
+    return placed.groupBy("turnout_pct").agg(F.count("*").alias("n_stations"), *(F.sum(c).alias(c) for c in RESULTS))
+
+
+STATION_REPORT_HISTORY_SQL = REPORTS_SQL + """
+, changes AS (
+    SELECT *, (voters, ballots_cast, list_a, list_b, list_c) IS DISTINCT FROM
+              lag((voters, ballots_cast, list_a, list_b, list_c)) OVER w AS opens
+    FROM accepted WINDOW w AS (PARTITION BY district, station_id ORDER BY arrived_at, file_id, line_no)
+), versions AS (
+    SELECT *, CAST(SUM(CAST(opens AS INT)) OVER (PARTITION BY district, station_id ORDER BY arrived_at, file_id, line_no) AS INT) AS version
+    FROM changes
+), spans AS (
+    SELECT district, station_id, version, MIN(arrived_at) AS valid_from, COUNT(*) AS n_reports,
+           voters, ballots_cast, list_a, list_b, list_c
+    FROM versions GROUP BY ALL
+)
+SELECT district, station_id, version, valid_from,
+       lead(valid_from) OVER (PARTITION BY district, station_id ORDER BY version) AS valid_to,
+       n_reports, voters, ballots_cast, list_a, list_b, list_c
+FROM spans
+"""
+
+
+def station_report_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every set of figures that a station reported and how long it stood, to recompute the result of any past moment.
+
+    Reports that repeat the figures before them prolong a version.  All windows and the
+    aggregate share one shuffle, on the station.
+    """
+    rows = distinct_lines(reports(read_table(spark, folder, STATION_LINES), STATION, RESULTS))
+    in_order = Window.partitionBy(*STATION).orderBy(*ORIGIN)
+    figures = F.struct(*RESULTS)
+    opens = ~figures.eqNullSafe(F.lag(figures).over(in_order))
+    versions = rows.withColumn("_opens", opens.cast("int")).withColumn("version", F.sum("_opens").over(in_order).cast("int"))
+    spans = versions.groupBy(*STATION, "version", *RESULTS).agg(F.min("arrived_at").alias("valid_from"), F.count("*").alias("n_reports"))
+    following = F.lead("valid_from").over(Window.partitionBy(*STATION).orderBy("version"))
+    return spans.withColumn("valid_to", following).select(*STATION, "version", "valid_from", "valid_to", "n_reports", *RESULTS)
