@@ -10,10 +10,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from linetally.functions.patterns import (
-    DECIMAL_LITERAL,
     INT32_MAX,
     INT32_MIN,
     JAVA_TRIM,
+    NUMBER_LITERAL,
     STRICT_INT,
     anchored,
 )
@@ -49,13 +49,14 @@ def java_trim(text) -> Column:
     return F.regexp_replace(_col(text), rf"\A[{JAVA_TRIM}]+|[{JAVA_TRIM}]+\z", "")
 
 
-def is_decimal_literal(text) -> Column:
+def is_number_literal(text) -> Column:
     """True when the trimmed text is a number Java's Float.parseFloat reads.
 
     Accepted: optional sign, digits with an optional point, optional
-    exponent, optional f/F/d/D suffix; or a signed NaN or Infinity.
+    exponent, optional f/F/d/D suffix; the same in hexadecimal with a binary
+    exponent (``0x1.8p3`` is 12); or a signed NaN or Infinity.
     """
-    return java_trim(text).rlike(anchored(DECIMAL_LITERAL))
+    return java_trim(text).rlike(anchored(NUMBER_LITERAL))
 
 
 def _clamp_int32(value: Column) -> Column:
@@ -65,10 +66,39 @@ def _clamp_int32(value: Column) -> Column:
     )
 
 
+def _is_hexadecimal(literal: Column) -> Column:
+    return literal.contains("x") | literal.contains("X")
+
+
+def hexadecimal_value(literal: Column) -> Column:
+    """The value of an accepted hexadecimal literal, as a double.
+
+    The first 13 digits fill 52 bits; one more bit tells whether anything follows
+    them, which is enough for cutting or rounding to single precision without error.
+    """
+    whole, fraction, exponent = (
+        F.regexp_extract(literal, r"0[xX]([0-9a-fA-F]*)\.?([0-9a-fA-F]*)[pP]([+-]?[0-9]+)", g) for g in (1, 2, 3)
+    )
+    digits = F.regexp_replace(F.concat(whole, fraction), "^0+", "")
+    rest = F.substr(digits, F.lit(14))
+    head = F.conv(F.concat(F.lit("0"), F.substr(digits, F.lit(1), F.lit(13))), 16, 10).cast("double")
+    bits = head * 2 + F.when(rest.rlike("[^0]"), 1).otherwise(0)
+    far = F.when(exponent.startswith("-"), F.lit(-(1 << 40))).otherwise(F.lit(1 << 40))
+    power = F.coalesce(exponent.try_cast("long"), far) - 4 * F.length(fraction) + 4 * F.length(rest) - 1
+    sign = F.when(literal.startswith("-"), F.lit(-1.0)).otherwise(F.lit(1.0))
+    return F.when(bits == 0, F.lit(0.0)).otherwise(sign * bits * F.pow(F.lit(2.0), power.cast("double")))
+
+
+def literal_value(trimmed, kind: str = "double") -> Column:
+    """The trimmed literal as the nearest ``float`` or ``double`` (null if unreadable)."""
+    t = _col(trimmed)
+    number = F.regexp_replace(t, "[fFdD]$", "").try_cast(kind)
+    return F.when(_is_hexadecimal(t), hexadecimal_value(t).cast(kind)).otherwise(number)
+
+
 def single_precision_value(trimmed) -> Column:
     """The trimmed literal rounded to the nearest float, as a double (null if unreadable)."""
-    number = F.regexp_replace(_col(trimmed), "[fFdD]$", "")
-    return number.try_cast("float").cast("double")
+    return literal_value(trimmed, "float").cast("double")
 
 
 def whole_from_single(trimmed, value) -> Column:
@@ -87,10 +117,10 @@ def whole_amount(text) -> Column:
 
     The literal is rounded to the nearest single-precision float, then cut
     toward zero to a 32-bit integer: NaN gives 0 and values beyond the range
-    clamp to its ends.  Null when the text is not a decimal literal.
+    clamp to its ends.  Null when the text is not a number.
     """
     t = java_trim(text)
-    return F.when(t.rlike(anchored(DECIMAL_LITERAL)), whole_from_single(t, single_precision_value(t)))
+    return F.when(t.rlike(anchored(NUMBER_LITERAL)), whole_from_single(t, single_precision_value(t)))
 
 
 def exact_cut(trimmed) -> Column:
@@ -98,9 +128,12 @@ def exact_cut(trimmed) -> Column:
 
     Both plain and exponent forms are cut on their text: the digits before
     the point, once the exponent has moved it.  Null for NaN, Infinity and
-    values of more than 38 digits.
+    values of more than 38 digits.  Hexadecimal values beyond 10^15, far above
+    any whole amount, are given as 10^15.
     """
-    number = F.regexp_replace(_col(trimmed), "[fFdD]$", "")
+    literal = _col(trimmed)
+    number = F.regexp_replace(literal, "[fFdD]$", "")
+    hexadecimal = F.greatest(F.least(hexadecimal_value(literal), F.lit(1e15)), F.lit(-1e15)).cast("long").cast("decimal(38,0)")
     int_digits = F.regexp_extract(number, r"^[+-]?([0-9]*)", 1)
     sign = F.when(number.startswith("-"), F.lit("-")).otherwise(F.lit(""))
     plain = F.concat(sign, F.when(int_digits == "", F.lit("0")).otherwise(int_digits)).try_cast("decimal(38,0)")
@@ -113,6 +146,7 @@ def exact_cut(trimmed) -> Column:
     shifted = F.when((point <= 0) | ~digits.rlike("[1-9]"), F.lit(0).cast("decimal(38,0)")).when(point <= 400, moved)
     return (
         F.when(number.rlike("NaN|Infinity"), F.lit(None).cast("decimal(38,0)"))
+        .when(_is_hexadecimal(literal), hexadecimal)
         .when(number.rlike("[eE]"), shifted)
         .otherwise(plain)
     )
@@ -121,7 +155,7 @@ def exact_cut(trimmed) -> Column:
 def whole_from_exact(trimmed, cut) -> Column:
     """Clamp an exact cut to the 32-bit range; NaN gives 0, huge values clamp by sign."""
     t, c = _col(trimmed), _col(cut)
-    as_double = F.regexp_replace(t, "[fFdD]$", "").try_cast("double")
+    as_double = literal_value(t)
     return (
         F.when(t.contains("NaN"), F.lit(0).cast("long"))
         .when(c.isNull(), _clamp_int32(as_double))
@@ -136,4 +170,4 @@ def exact_whole_amount(text) -> Column:
     :func:`whole_amount`.
     """
     t = java_trim(text)
-    return F.when(t.rlike(anchored(DECIMAL_LITERAL)), whole_from_exact(t, exact_cut(t)))
+    return F.when(t.rlike(anchored(NUMBER_LITERAL)), whole_from_exact(t, exact_cut(t)))

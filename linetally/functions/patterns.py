@@ -45,11 +45,13 @@ TAX_HEADER = "statefips,state,zipcode,agi_stub,amount,n_returns,n_dependents"
 # A strict integer: optional sign and digits, nothing else.
 STRICT_INT = r"^[+-]?[0-9]+$"
 
-# Java's Float.parseFloat grammar without hexadecimal forms: an optional
-# sign, then NaN, Infinity, or digits with an optional point, an optional
-# exponent and an optional f/F/d/D suffix.
-DECIMAL_LITERAL = (
-    r"^[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?)$"
+# Java's Float.parseFloat grammar: an optional sign, then NaN, Infinity, or a
+# number with an optional f/F/d/D suffix.  A number is digits with an optional
+# point and exponent, or 0x, hexadecimal digits with an optional point, and a
+# binary exponent after p.
+NUMBER_LITERAL = (
+    r"^[+-]?(NaN|Infinity|(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+    r"|0[xX]([0-9a-fA-F]+\.?[0-9a-fA-F]*|\.[0-9a-fA-F]+)[pP][+-]?[0-9]+)[fFdD]?)$"
 )
 
 # Characters up to U+0020, which Java's String.trim removes at both ends.

@@ -25,7 +25,7 @@ from linetally.functions.parse import (
     whole_from_exact,
     whole_from_single,
 )
-from linetally.functions.patterns import DECIMAL_LITERAL, anchored
+from linetally.functions.patterns import NUMBER_LITERAL, anchored
 from linetally.operators.lines import distinct_lines, drop_first_line
 
 POLL_MIN_FIELDS = 4
@@ -74,7 +74,7 @@ def tax_records(lines: DataFrame, value: str = "value", with_exact: bool = False
         "reason",
         F.when(F.col(value) == "", F.lit("blank"))
         .when(F.size(fields) < TAX_MIN_FIELDS, F.lit("short"))
-        .when(~F.col("_trimmed").rlike(anchored(DECIMAL_LITERAL)), F.lit("bad_amount")),
+        .when(~F.col("_trimmed").rlike(anchored(NUMBER_LITERAL)), F.lit("bad_amount")),
     )
     ok = F.col("reason").isNull()
     staged = staged.withColumn("_single", F.when(ok, single_precision_value("_trimmed")))

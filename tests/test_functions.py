@@ -8,7 +8,7 @@ import struct
 import pytest
 from pyspark.sql import functions as F
 
-from linetally.functions.parse import exact_whole_amount, is_decimal_literal, strict_long, whole_amount
+from linetally.functions.parse import exact_whole_amount, is_number_literal, strict_long, whole_amount
 from linetally.functions.render import java_double_text
 from linetally.functions.text import (
     clean_ordered,
@@ -77,11 +77,23 @@ def test_exact_amounts_skip_single_precision(spark):
     assert got == cases
 
 
-def test_decimal_literal_grammar(spark):
-    ok = ["1", "+1.", "-.5", "1e5", "1E-5", "1.5d", "NaN", "+Infinity", "\t3\x01"]
-    bad = ["", ".", "e5", "1e", "1.5x", "nan", "inf", "0x1p3", "1 2"]
+def test_hexadecimal_amounts(spark):
+    cases = {
+        "0x1p3": (8, 8), "0x1.8p3": (12, 12), "-0X.FP4f": (-15, -15), "0x0p99": (0, 0), "0x1p-1": (0, 0), "-0x5p-1D": (-2, -2),
+        "0x1000001p0": (16777216, 16777217), "0x1000003p0": (16777220, 16777219), "0x00001000001.000000000000001p0": (16777218, 16777217),
+        "0x1p31": (2147483647, 2147483647), "-0x1p9999": (-2147483648, -2147483648), "0x1p-99999999999999999999": (0, 0),
+        "0x1p99999999999999999999": (2147483647, 2147483647), "0x" + "0" * 30 + "7" + "0" * 20 + "p-80": (7, 7),
+    }
+    df = one_col(spark, list(cases))
+    got = {r.x: (r.v, r.w) for r in df.select("x", whole_amount("x").alias("v"), exact_whole_amount("x").alias("w")).collect()}
+    assert got == cases
+
+
+def test_number_grammar(spark):
+    ok = ["1", "+1.", "-.5", "1e5", "1E-5", "1.5d", "NaN", "+Infinity", "\t3\x01", "0x1p3", "-0X.8P-2f", "0xfD.p+1d"]
+    bad = ["", ".", "e5", "1e", "1.5x", "nan", "inf", "0x1", "0x.p3", "0x1p", "0x1p3.0", "0xgp1", "1 2"]
     df = one_col(spark, ok + bad)
-    got = {r.x: r.v for r in df.select("x", is_decimal_literal("x").alias("v")).collect()}
+    got = {r.x: r.v for r in df.select("x", is_number_literal("x").alias("v")).collect()}
     assert all(got[v] for v in ok) and not any(got[v] for v in bad)
 
 
