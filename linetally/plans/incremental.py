@@ -1,120 +1,64 @@
 """Stored totals updated by scheduled batch runs over newly arrived files.
 
-A store is a folder of runs.  Attempt ``a`` of run ``n`` writes
-
-* ``run=n/attempt=a/totals``: the full totals table after merging this run;
-* ``run=n/attempt=a/files``:  the file ids merged by this run and all before;
-* ``run=n/attempt=a/_COMMITTED``: an empty marker, written last.
-
-A run reads the newest committed totals and file ids, finds the new files from
-the narrow ``file_id`` column, aggregates only their lines, and merges the
-aggregate into the totals by key (a full outer join on the small totals table).  An attempt
-that died before its marker is never read; the run is redone under the
-same number in a new attempt folder, so nothing is deleted and a failed run
-leaves no visible trace.  Rerunning a finished run finds no new files and
-adds nothing.
+The store is one Parquet table: for every file merged so far, its totals per key.  A
+run finds the files that the table does not hold yet, sums up their lines only and
+appends the result; the totals per key are sums over this table, which is as small
+as the results of all files together.
+
+All rows of a file are appended in one piece, which Spark's committer puts in place whole
+or not at all.  A run that died half-way has therefore merged some files and
+not others, and the next run goes on with the rest.  A repeated run finds no new
+files and adds nothing.
 """
 
 from __future__ import annotations
 
 import datetime
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.operators.records import LINE_KEY, accepted_count, aggregate_accepted, poll_data, tax_data
 from linetally.sources import storage
 from linetally.sources.tables import POLL_LINES, TAX_LINES, read_table
 
-@dataclass(frozen=True)
-class Measure:
-    """A stored column and how two partial values combine."""
-
-    name: str
-    combine: Callable  # (old Column, new Column) -> Column
-
-
-def _add(a, b):
-    return F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0))
-
-
-def _latest(a, b):
-    return F.greatest(a, b)
-
-
-@dataclass(frozen=True)
-class TotalsStore:
-    """A stored totals table keyed by ``keys`` with combinable ``measures``."""
-
-    spark: SparkSession
-    root: str
-    keys: tuple[str, ...]
-    measures: tuple[Measure, ...]
-    schema: str
-
-    def newest(self) -> tuple[int, str] | None:
-        """Number of the newest committed run and the folder of its attempt."""
-        runs = (int(n[4:]) for n in storage.child_names(self.spark, self.root) if n.startswith("run="))
-        for run in sorted(runs, reverse=True):
-            attempts = storage.committed_children(self.spark, f"{self.root}/run={run}", "attempt=")
-            if attempts:
-                return run, f"{self.root}/run={run}/{attempts[0]}"
-        return None
-
-    def _read(self, table: str, schema: str) -> DataFrame:
-        found = self.newest()
-        return self.spark.read.parquet(f"{found[1]}/{table}") if found else self.spark.createDataFrame([], schema)
-
-    def totals(self) -> DataFrame:
-        return self._read("totals", self.schema)
-
-    def merged_files(self) -> DataFrame:
-        return self._read("files", "file_id bigint")
-
-    def merge_run(self, lines: DataFrame, aggregate: Callable[[DataFrame], DataFrame]) -> int | None:
-        """Merge the files of ``lines`` not merged yet; return the run number.
-
-        ``aggregate`` turns the new lines into one row per key holding the
-        measures.  Returns None when there is nothing new, which takes reading
-        the file ids only; otherwise the lines are gone over once.
-        """
-        merged_files = self.merged_files()
-        new_files = storage.stored(lines.select("file_id").distinct().join(merged_files, "file_id", "left_anti"), "new-files")
-        if new_files.isEmpty():
-            return None
-        found = self.newest()
-        run = found[0] + 1 if found else 0
-        folder = f"{self.root}/run={run}/{storage.new_name('attempt=')}"
-        batch = aggregate(lines.join(new_files, "file_id", "left_semi"))
-        merged = self.totals().alias("o").join(batch.alias("n"), list(self.keys), "full").select(
-            *self.keys,
-            *[m.combine(F.col(f"o.{m.name}"), F.col(f"n.{m.name}")).alias(m.name) for m in self.measures],
-        )
-        # The marker is written last, so the run counts only once all of its
-        # output exists.
-        def write(path: str) -> None:
-            merged.write.parquet(f"{path}/totals")
-            merged_files.union(new_files).write.parquet(f"{path}/files")
-
-        storage.write_committed(self.spark, folder, write)
-        return run
-
-
-def run_in_batches(store: TotalsStore, lines: DataFrame, aggregate, cutoffs: Sequence) -> TotalsStore:
-    """Merge files in runs by arrival: each run takes files arrived by its cutoff.
-
-    A last run takes everything; then that run is repeated, which must
-    change nothing.
+
+def read_merged(spark: SparkSession, store: str, schema: str) -> DataFrame:
+    """Totals per file and key of all files merged into ``store`` (none before its first run)."""
+    return spark.read.schema(schema).parquet(store) if storage.exists(spark, store) else spark.createDataFrame([], schema)
+
+
+def merge_new_files(lines: DataFrame, totals_per_file: Callable[[DataFrame], DataFrame], store: str, schema: str) -> bool:
+    """Add the files of ``lines`` that ``store`` does not hold yet; False if there are none.
+
+    ``totals_per_file`` sums up the lines of new files only.  The range of their numbers
+    reaches the scan, so lines of earlier files are skipped where files are stored in
+    order.  A file without totals is noted with null keys.
+    """
+    merged = read_merged(lines.sparkSession, store, schema).select("file_id").distinct()
+    new_files = storage.stored(lines.select("file_id").distinct().join(merged, "file_id", "left_anti"), "new-files")
+    first, last = new_files.agg(F.min("file_id"), F.max("file_id")).first()
+    if first is None:
+        return False
+    new_lines = lines.where(F.col("file_id").between(first, last)).join(new_files, "file_id", "left_semi")
+    added = new_files.join(totals_per_file(new_lines), "file_id", "left").select(*read_merged(lines.sparkSession, store, schema).columns)
+    added.repartition("file_id").write.option("maxRecordsPerFile", 0).mode("append").parquet(store)
+    return True
+
+
+def merge_by_arrival(lines: DataFrame, totals_per_file: Callable, store: str, schema: str, n_runs: int) -> DataFrame:
+    """Merge ``lines`` in ``n_runs`` runs, each taking the files that arrived by then; return the store's rows.
+
+    The last run takes everything and is then repeated, which changes nothing.
     """
-    for cutoff in [*cutoffs, None, None]:
-        batch = lines if cutoff is None else lines.where(F.col("arrived_at") <= F.lit(cutoff))
-        store.merge_run(batch, aggregate)
-    return store
+    for cutoff in [*arrival_cutoffs(lines, n_runs), None, None]:
+        arrived = lines if cutoff is None else lines.where(F.col("arrived_at") <= F.lit(cutoff))
+        merge_new_files(arrived, totals_per_file, store, schema)
+    return read_merged(lines.sparkSession, store, schema)
 
 
-def arrival_cutoffs(lines: DataFrame, n_runs: int) -> list:
+def arrival_cutoffs(lines: DataFrame, n_runs: int) -> list[datetime.datetime]:
     """``n_runs - 1`` arrival times splitting the files into runs of similar size.
 
     Approximate quantiles of ``arrived_at``: a few numbers reach the driver,
@@ -122,94 +66,63 @@ def arrival_cutoffs(lines: DataFrame, n_runs: int) -> list:
     """
     probs = [i / n_runs for i in range(1, n_runs)]
     secs = lines.select(F.unix_micros("arrived_at").cast("double").alias("t")).approxQuantile("t", probs, 0.01)
-    return [
-        datetime.datetime.fromtimestamp(int(s) / 1e6, tz=datetime.timezone.utc) for s in sorted(set(secs))
-    ]
+    return [datetime.datetime.fromtimestamp(int(s) / 1e6, tz=datetime.timezone.utc) for s in sorted(set(secs))]
 
 
-# --- polling totals ---------------------------------------------------------------
+def _accepted_arrival() -> Column:
+    return F.max(F.when(F.col("reason").isNull(), F.col("arrived_at"))).alias("last_arrived_at")
 
-VOTER_TOTALS_SCHEMA = (
-    "district string, total_voters bigint, n_lines bigint, n_files bigint, last_arrived_at timestamp"
-)
-
-
-def voter_totals_store(spark: SparkSession, root: str) -> TotalsStore:
-    return TotalsStore(
-        spark,
-        root,
-        ("district",),
-        (
-            Measure("total_voters", _add),
-            Measure("n_lines", _add),
-            Measure("n_files", _add),
-            Measure("last_arrived_at", _latest),
-        ),
-        VOTER_TOTALS_SCHEMA,
-    )
 
+# --- polling totals ---------------------------------------------------------------
 
-def aggregate_voters(lines: DataFrame) -> DataFrame:
-    """Per district: voters, accepted lines, contributing files, latest arrival.
+VOTERS_PER_FILE = "file_id bigint, district string, total_voters bigint, n_lines bigint, last_arrived_at timestamp"
 
-    Files in one run are new, so per-run file counts add up across runs.
-    """
+
+def voters_per_file(lines: DataFrame) -> DataFrame:
+    """Voters, accepted lines and arrival per file and district."""
     rows = poll_data(lines, (*LINE_KEY, "district", "voters", "arrived_at", "reason"))
-    ok = F.col("reason").isNull()
     return aggregate_accepted(
-        rows,
-        ["district"],
-        F.sum("voters").alias("total_voters"),
-        accepted_count().alias("n_lines"),
-        F.countDistinct(F.when(ok, F.col("file_id"))).alias("n_files"),
-        F.max(F.when(ok, F.col("arrived_at"))).alias("last_arrived_at"),
+        rows, ["file_id", "district"], F.sum("voters").alias("total_voters"), accepted_count().alias("n_lines"), _accepted_arrival()
+    )
+
+
+def voters_by_district(merged: DataFrame) -> DataFrame:
+    """District totals over all merged files."""
+    return merged.where("n_lines > 0").groupBy("district").agg(
+        F.sum("total_voters").alias("total_voters"),
+        F.sum("n_lines").alias("n_lines"),
+        F.count("*").alias("n_files"),
+        F.max("last_arrived_at").alias("last_arrived_at"),
     )
 
 
 def voters_by_district_incremental(spark: SparkSession, folder: str, n_runs: int = 4) -> DataFrame:
     """District totals built by scheduled runs over newly arrived files."""
-    lines = read_table(spark, folder, POLL_LINES)
-    store = voter_totals_store(spark, storage.fresh_folder(spark, "voters_by_district_incremental"))
-    run_in_batches(store, lines, aggregate_voters, arrival_cutoffs(lines, n_runs))
-    return store.totals()
+    store = storage.fresh_folder(spark, "voters_by_district_incremental")
+    return voters_by_district(merge_by_arrival(read_table(spark, folder, POLL_LINES), voters_per_file, store, VOTERS_PER_FILE, n_runs))
 
 
 # --- tax totals ----------------------------------------------------------------------
 
-TAX_TOTALS_SCHEMA = (
-    "state string, category string, n_rows bigint, total_amount bigint, last_arrived_at timestamp"
-)
-
-
-def tax_totals_store(spark: SparkSession, root: str) -> TotalsStore:
-    return TotalsStore(
-        spark,
-        root,
-        ("state", "category"),
-        (
-            Measure("n_rows", _add),
-            Measure("total_amount", _add),
-            Measure("last_arrived_at", _latest),
-        ),
-        TAX_TOTALS_SCHEMA,
-    )
+TAX_PER_FILE = "file_id bigint, state string, category string, n_rows bigint, total_amount bigint, last_arrived_at timestamp"
 
 
-def aggregate_tax(lines: DataFrame) -> DataFrame:
+def tax_per_file(lines: DataFrame) -> DataFrame:
+    """Accepted lines, whole amounts and arrival per file, state and category."""
     rows = tax_data(lines, (*LINE_KEY, "state", "category", "amount", "arrived_at", "reason"))
-    ok = F.col("reason").isNull()
     return aggregate_accepted(
-        rows,
-        ["state", "category"],
-        accepted_count().alias("n_rows"),
-        F.sum("amount").alias("total_amount"),
-        F.max(F.when(ok, F.col("arrived_at"))).alias("last_arrived_at"),
+        rows, ["file_id", "state", "category"], accepted_count().alias("n_rows"), F.sum("amount").alias("total_amount"), _accepted_arrival()
+    )
+
+
+def tax_totals(merged: DataFrame) -> DataFrame:
+    """Totals per state and category over all merged files."""
+    return merged.where("n_rows > 0").groupBy("state", "category").agg(
+        F.sum("n_rows").alias("n_rows"), F.sum("total_amount").alias("total_amount"), F.max("last_arrived_at").alias("last_arrived_at")
     )
 
 
 def tax_totals_upsert(spark: SparkSession, folder: str, n_runs: int = 4) -> DataFrame:
     """Tax totals per (state, category) merged batch by batch as files arrive."""
-    lines = read_table(spark, folder, TAX_LINES)
-    store = tax_totals_store(spark, storage.fresh_folder(spark, "tax_totals_upsert"))
-    run_in_batches(store, lines, aggregate_tax, arrival_cutoffs(lines, n_runs))
-    return store.totals()
+    store = storage.fresh_folder(spark, "tax_totals_upsert")
+    return tax_totals(merge_by_arrival(read_table(spark, folder, TAX_LINES), tax_per_file, store, TAX_PER_FILE, n_runs))

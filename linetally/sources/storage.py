@@ -1,7 +1,7 @@
 """Paths on the cluster's file system and the job's shared work folder.
 
 State that must survive a lost executor or a restarted job (stream
-checkpoints, stored totals, merged-file lists) lives under the folder the
+checkpoints, stored totals) lives under the folder the
 cluster names in ``spark.checkpoint.dir``.  Paths go through Hadoop's
 ``FileSystem`` of the session, so they work on HDFS, object stores and
 local disks alike.
@@ -40,14 +40,6 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
-def child_names(spark: SparkSession, path: str) -> list[str]:
-    """Names of the entries directly inside ``path`` (empty if it is missing)."""
-    fs, p = _fs_path(spark, path)
-    if not fs.exists(p):
-        return []
-    return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
-
-
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` as a full URI, the same for every process of the cluster."""
     fs, p = _fs_path(spark, path)
@@ -135,30 +127,11 @@ def clearing(function: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     return run
 
 
-COMMITTED = "_COMMITTED"
-
-
 def new_name(prefix: str) -> str:
     """A fresh folder name that sorts after every earlier one from this clock."""
     return f"{prefix}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def committed_children(spark: SparkSession, root: str, prefix: str) -> list[str]:
-    """Names under ``root`` starting with ``prefix`` that hold a commit marker, oldest first."""
-    return [
-        name
-        for name in child_names(spark, root)
-        if name.startswith(prefix) and exists(spark, f"{root}/{name}/{COMMITTED}")
-    ]
-
-
-def write_committed(spark: SparkSession, folder: str, write: Callable[[str], None]) -> str:
-    """Run ``write(folder)`` into a new folder, then mark it committed."""
-    write(folder)
-    touch(spark, f"{folder}/{COMMITTED}")
-    return folder
-
-
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder; ``target`` must not exist."""
     fs, p = _fs_path(spark, source)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import shutil
 import tempfile
@@ -94,18 +95,22 @@ def test_replayed_batch_changes_nothing(spark):
 
 def test_incremental_runs_resume_and_ignore_repeats(spark, odd_dir):
     lines = spark.read.parquet(os.path.join(odd_dir, "poll_lines.parquet"))
-    root = tempfile.mkdtemp(prefix="store-")
-    store = incremental.voter_totals_store(spark, root)
-    cutoffs = incremental.arrival_cutoffs(lines, 3)
-    store.merge_run(lines.where(F.col("arrived_at") <= F.lit(cutoffs[0])), incremental.aggregate_voters)
-    # A run that dies after writing its totals but before its marker is ignored.
-    store.totals().write.parquet(f"{root}/run=1/attempt=0-broken/totals")
-    assert store.newest()[0] == 0
-    for cutoff in cutoffs[1:]:
-        store.merge_run(lines.where(F.col("arrived_at") <= F.lit(cutoff)), incremental.aggregate_voters)
-    store.merge_run(lines, incremental.aggregate_voters)
-    assert store.merge_run(lines, incremental.aggregate_voters) is None
-    got = as_rows(store.totals().collect())
+    store = tempfile.mkdtemp(prefix="store-") + "/voters"
+    schema = incremental.VOTERS_PER_FILE
+
+    def merge(rows, store=store):
+        return incremental.merge_new_files(rows, incremental.voters_per_file, store, schema)
+
+    for cutoff in incremental.arrival_cutoffs(lines, 3):
+        merge(lines.where(F.col("arrived_at") <= F.lit(cutoff)))
+    assert merge(lines) and not merge(lines)
+    got = as_rows(incremental.voters_by_district(incremental.read_merged(spark, store, schema)).collect())
+    # a run that died while its pieces were put in place: each file is there whole or not at all
+    broken = tempfile.mkdtemp(prefix="store-")
+    for piece in sorted(glob.glob(f"{store}/*.parquet"))[::2]:
+        shutil.copy(piece, broken)
+    assert merge(lines, broken) and not merge(lines, broken)
+    assert as_rows(incremental.voters_by_district(incremental.read_merged(spark, broken, schema)).collect()) == got
     want = as_rows(
         voting.accepted_poll_rows(lines, ("file_id", "district", "voters", "arrived_at"))
         .groupBy("district")
