@@ -42,6 +42,7 @@ from linetally.operators.lines import (
     with_sequence,
 )
 from linetally.operators.records import keep_where
+from linetally.operators.totals import with_group_total
 from linetally.sources import storage
 from linetally.sources.tables import TEXT_DOCS, TEXT_LINES, read_table
 
@@ -237,18 +238,18 @@ def word_tfidf(spark: SparkSession, folder: str) -> DataFrame:
 
     Everything is aggregates joined on keys: per-document word totals on
     ``doc_id``, document frequencies on ``word``, and the document count as
-    a one-row side.  No group is collected.
+    a one-row side.  No group is collected, and the documents of a very
+    common word are spread over several tasks.
     """
     # each join asks one key not to be null; asking it here lets all branches share one computation
     per_doc = doc_word_counts(text_lines(spark, folder)).where("doc_id is not null and word is not null")
     doc_len = per_doc.groupBy("doc_id").agg(F.sum("freq").alias("_n"))
-    doc_freq = per_doc.groupBy("word").agg(F.count(F.lit(1)).alias("_n_docs"))
     n_all = doc_len.agg(F.count(F.lit(1)).alias("_n_all"))
     tf = F.col("freq") / F.col("_n")
     idf = F.log(F.col("_n_all") / F.col("_n_docs"))
     return (
-        per_doc.join(doc_len, "doc_id")
-        .join(doc_freq, "word")
+        with_group_total(per_doc, "word", "doc_id", F.lit(1), "_n_docs")
+        .join(doc_len, "doc_id")
         .crossJoin(F.broadcast(n_all))
         .select("doc_id", "word", "freq", tf.alias("tf"), idf.alias("idf"), (tf * idf).alias("tfidf"))
     )
@@ -455,13 +456,12 @@ FROM counts
 def bigram_probability(spark: SparkSession, folder: str) -> DataFrame:
     """P(word2 | word1) = pair count over the count of pairs starting with word1.
 
-    The per-word totals are an aggregate joined back on ``word1``: a window
-    over ``word1`` would hold a frequent word's whole follower list in one
-    task.
+    The per-word totals are an aggregate joined back, with the followers of a
+    frequent word spread over several tasks; a window over ``word1`` would
+    hold them all in one.
     """
     counts = pair_counts(text_lines(spark, folder))
-    totals = counts.groupBy("word1").agg(F.sum("freq").alias("n_after"))
-    return counts.join(totals, "word1").select(
+    return with_group_total(counts, "word1", "word2", F.col("freq"), "n_after").select(
         "word1", "word2", "freq", "n_after", (F.col("freq") / F.col("n_after")).alias("p")
     )
 

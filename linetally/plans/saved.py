@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linetally.sources.saved import parse_kv_lines, parse_tuple_lines, word_count_entries
+from linetally.sources.saved import parse_kv_lines, parse_tuple_lines, saved_entries
 from linetally.sources.tables import SAVED_OUTPUTS, read_table
 
 READ_SAVED_TUPLES_SQL = """
@@ -77,9 +77,8 @@ GROUP BY word
 def merge_saved_word_counts(spark: SparkSession, folder: str) -> DataFrame:
     """One frequency list from all archived word-count runs, either layout."""
     saved = saved_outputs(spark, folder).where(F.col("job") == "word_counts")
-    entries = word_count_entries(saved.select("run_id", "layout", "value"))
-    merged = entries.groupBy("word").agg(
-        F.sum("count").alias("total"), F.countDistinct("run_id").alias("n_runs")
+    merged = saved_entries(saved).groupBy(F.col("key").alias("word")).agg(
+        F.sum("value").alias("total"), F.countDistinct("run_id").alias("n_runs")
     )
     return merged.orderBy(F.desc("total"), F.asc("word"))
 
@@ -106,3 +105,62 @@ def voter_mean_from_saved_totals(spark: SparkSession, folder: str) -> DataFrame:
     return values.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("n_lines"), F.sum("value").alias("total")
     ).withColumn("mean_total", F.col("total").cast("double") / F.col("n_lines"))
+
+
+#: Jobs whose saved results are compared from run to run.
+COMPARED_JOBS = ("district_totals", "tax_sums", "word_counts", "pair_counts")
+
+SAVED_RUN_CHANGES_SQL = """
+WITH s AS (
+    SELECT *, layout = 'tuple' AND job IN ('word_counts', 'pair_counts') AS value_first,
+           CASE WHEN layout = 'tuple' THEN ',' ELSE chr(9) END AS mark,
+           CASE WHEN layout = 'tab' THEN value
+                WHEN value LIKE '(%)' THEN value[2:length(value) - 1] END AS body
+    FROM saved_outputs WHERE job IN ('district_totals', 'tax_sums', 'word_counts', 'pair_counts')
+), e AS (
+    SELECT *, string_split(body, mark) AS f, CASE WHEN value_first THEN f[1] ELSE f[-1] END AS number
+    FROM s WHERE contains(body, mark)
+), t AS (
+    SELECT job, run_id, CASE WHEN value_first THEN body[length(number) + 2:] ELSE body[1:length(body) - length(number) - 1] END AS key,
+           CAST(SUM(TRY_CAST(number AS BIGINT)) AS BIGINT) AS value
+    FROM e WHERE regexp_full_match(number, '[+-]?[0-9]+') AND TRY_CAST(number AS BIGINT) IS NOT NULL GROUP BY ALL
+), runs AS (
+    SELECT job, run_id, lag(run_id) OVER (PARTITION BY job ORDER BY MAX(written_at), run_id) AS previous_run_id
+    FROM s GROUP BY job, run_id
+), keys AS (
+    SELECT r.job, r.run_id, r.previous_run_id, t.key
+    FROM runs r JOIN t ON t.job = r.job AND t.run_id IN (r.run_id, r.previous_run_id)
+    WHERE r.previous_run_id IS NOT NULL GROUP BY ALL
+)
+SELECT k.job, k.run_id, k.key, k.previous_run_id, p.value AS previous_value, n.value
+FROM keys k
+LEFT JOIN t n ON n.job = k.job AND n.run_id = k.run_id AND n.key = k.key
+LEFT JOIN t p ON p.job = k.job AND p.run_id = k.previous_run_id AND p.key = k.key
+WHERE n.value IS DISTINCT FROM p.value
+"""
+
+
+def saved_run_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys that are new, gone or have another value in a job's saved run than in the run before.
+
+    Runs of a job follow one another by the time of their last line, then by number.  Every
+    value is handed to its own run and to the next one, where one aggregate puts both side by
+    side; no run is joined with another.
+    """
+    saved = saved_outputs(spark, folder).where(F.col("job").isin(*COMPARED_JOBS))
+    order = Window.partitionBy("job").orderBy("written_at", "run_id")
+    runs = saved.groupBy("job", "run_id").agg(F.max("written_at").alias("written_at")).select(
+        "job", "run_id", F.lag("run_id").over(order).alias("before"), F.lead("run_id").over(order).alias("after")
+    )
+    values = saved_entries(saved).groupBy("job", "run_id", "key").agg(F.sum("value").alias("value"))
+    none = F.lit(None).cast("long")
+    sides = F.array(
+        F.struct(F.col("run_id").alias("run"), F.col("before").alias("previous_run_id"), none.alias("previous_value"), F.col("value").alias("new_value")),
+        F.struct(F.col("after").alias("run"), F.col("run_id").alias("previous_run_id"), F.col("value").alias("previous_value"), none.alias("new_value")),
+    )
+    compared = values.join(runs, ["job", "run_id"]).select("job", "key", F.inline(sides)).where("run is not null and previous_run_id is not null")
+    return (
+        compared.groupBy("job", F.col("run").alias("run_id"), "key", "previous_run_id")
+        .agg(F.max("previous_value").alias("previous_value"), F.max("new_value").alias("value"))
+        .where("not (value <=> previous_value)")
+    )

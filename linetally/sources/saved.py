@@ -15,6 +15,7 @@ from linetally.functions.text import tokenizer_words
 
 ONE_PART_KEY_JOBS = ("district_totals", "word_counts", "voter_mean")
 TWO_PART_KEY_JOBS = ("pair_counts", "tax_sums")
+COUNT_FIRST_JOBS = ("word_counts", "pair_counts")
 
 
 def tuple_fields(value) -> Column:
@@ -72,24 +73,20 @@ def read_totals(spark: SparkSession, path: str) -> DataFrame:
     return rows.select(key.alias("key"), strict_long("text").alias("total")).where("total is not null")
 
 
-def word_count_entries(saved: DataFrame) -> DataFrame:
-    """``(run_id, word, count)`` from word-count lines of either layout.
+def saved_entries(saved: DataFrame) -> DataFrame:
+    """``(job, run_id, key, value)`` from result lines of either layout, the key as one text.
 
-    Tuple lines are ``(count,word)``: the count is the text before the
-    first comma, the word everything after it.  Tab lines split at the last
-    tab: word before, count after.  Lines whose count is not a strict
-    integer are skipped.
+    Tuple lines of word and pair counts are ``(value,key)``, cut at the first comma; those of
+    other jobs are ``(key,value)``, cut at the last.  Tab lines are cut at the last tab.  Lines
+    whose value is not a strict integer are skipped.
     """
     v = F.col("value")
-    inner = F.expr("substring(value, 2, length(value) - 2)")
-    is_tuple = (F.col("layout") == "tuple") & v.startswith("(") & v.endswith(")") & (F.length(v) >= 2)
-    tuple_count = F.substring_index(inner, ",", 1)
-    tuple_word = F.expr("substring(substring(value, 2, length(value) - 2), instr(substring(value, 2, length(value) - 2), ',') + 1)")
-    has_comma = F.instr(inner, ",") > 0
-    is_tab = (F.col("layout") == "tab") & v.contains("\t")
-    tab_count = F.substring_index(v, "\t", -1)
-    tab_word = F.expr("substring(value, 1, length(value) - length(substring_index(value, '\t', -1)) - 1)")
-    word = F.when(is_tuple & has_comma, tuple_word).when(is_tab, tab_word)
-    count_text = F.when(is_tuple & has_comma, tuple_count).when(is_tab, tab_count)
-    rows = saved.select("run_id", word.alias("word"), strict_long(count_text).alias("count"))
-    return rows.where(F.col("word").isNotNull() & F.col("count").isNotNull())
+    is_tuple = (F.col("layout") == "tuple") & v.startswith("(") & v.endswith(")")
+    value_first = (F.col("layout") == "tuple") & F.col("job").isin(*COUNT_FIRST_JOBS)
+    mark = F.when(F.col("layout") == "tuple", F.lit(",")).otherwise(F.lit("\t"))
+    body = F.when(is_tuple, F.substr(v, F.lit(2), F.length(v) - 2)).when(F.col("layout") == "tab", v)
+    cut = saved.select("job", "run_id", body.alias("body"), mark.alias("mark"), value_first.alias("value_first"))
+    number = F.expr("if(value_first, substring_index(body, mark, 1), substring_index(body, mark, -1))")
+    rest = F.expr("if(value_first, substr(body, length(number) + 2), left(body, length(body) - length(number) - 1))")
+    rows = cut.where(F.contains("body", "mark")).withColumn("number", number)
+    return rows.select("job", "run_id", rest.alias("key"), strict_long("number").alias("value")).where("value is not null")
