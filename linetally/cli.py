@@ -119,8 +119,8 @@ def run(spark: SparkSession, job: str, source: str, out: str) -> None:
         sinks.write_kv_text(counts.orderBy("word1", "word2"), [_pair_label()], "freq", f"{out}/count")
         sinks.write_text(counts.select(F.concat_ws("\t", F.col("freq").cast("string"), _pair_label())), f"{out}/sort")
     elif job == "pair_count_carry":
-        words = read_numbered_lines(spark, source, ("words",), lambda df: df.withColumn("words", single_pass_words("value")))
-        pairs = pairs_across_lines(words, ["file_id"], "words", carry_empty=False)
+        numbered = read_numbered_lines(spark, source, ("value",))
+        pairs = pairs_across_lines(numbered, ["file_id"], single_pass_words("value"), carry_empty=False)
         counts = _sorted_counts(pairs, ["word1", "word2"])
         sinks.write_tuple_text(counts, F.col("freq"), _pair_label(), f"{out}/tuple")
     else:

@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from linetally.operators import lines
 from linetally.operators.lines import lag_in_order, pairs_across_lines, with_sequence
 from linetally.plans.corpus import sequence_sorted
 
@@ -107,3 +108,13 @@ def test_sequence_sorted_numbers_across_partitions(spark, planning):
     got = [(r.seq, r.freq, r.word) for r in sequence_sorted(df, [F.desc("freq"), F.asc("word")], "seq").collect()]
     want = sorted(rows, key=lambda t: (-t[0], t[1]))
     assert got == [(i + 1, f, w) for i, (f, w) in enumerate(want)]
+
+
+def test_more_text_is_ordered_by_more_tasks_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(lines, "TASK_BYTES", 1000)
+    counts = []
+    for docs in (50, 200):
+        df = spark.range(docs).selectExpr("id AS doc_id", "1 AS line_no", "repeat('ab ', 100) AS line")
+        blocks = lines._blocked(df, ["doc_id"], "line_no", 10)
+        counts.append(blocks.rdd.getNumPartitions())
+    assert counts == [16, 64]
