@@ -11,7 +11,8 @@ The plan, all of it linear in the text but for pairs that nearly link:
 
 1. count shingles in a table of fixed size, which gives the order;
 2. per document, write its prefix and two parity sketches of its set: a short one
-   that goes along with every prefix shingle, and a wide one for the pairs that are left;
+   that goes along with every prefix shingle, unless the set is too large for it to
+   tell, and a wide one for the pairs that are left;
 3. collapse equal sets into classes, so copies are joined once;
 4. link each class to the most central class that shares a prefix shingle,
    which already connects most of a large group of near copies;
@@ -37,6 +38,8 @@ from linetally.sources.storage import clearing, stored
 
 SKETCH_BITS = 20
 PARITY_WORDS = 4
+#: Words of the sketch that goes along with prefix shingles.
+POSTED_WORDS = 8
 LONGEST = 4
 #: Rows of the prefix join that verifying one pair is worth.
 VERIFY_COST = 20
@@ -61,7 +64,14 @@ def parity_sketch(spread: np.ndarray, words: int = PARITY_WORDS) -> np.ndarray:
 
 def wide_sketch(spread: np.ndarray) -> np.ndarray:
     """A parity sketch with a bit or two for each member, so large sets are told apart as well as small ones."""
-    return parity_sketch(spread, max(PARITY_WORDS, 1 << (len(spread) // 64).bit_length()))
+    return parity_sketch(spread, max(POSTED_WORDS, 1 << (len(spread) // 64).bit_length()))
+
+
+def posted_sketch(wide: np.ndarray, size: int, percent: int) -> np.ndarray | None:
+    """The short sketch of a set; None for one so large that even unrelated sets would pass it."""
+    if 2 * size * (100 - percent) >= 32 * POSTED_WORDS * (100 + percent):
+        return None
+    return np.bitwise_xor.reduce(wide.reshape(-1, POSTED_WORDS))
 
 
 def _features(docs: DataFrame, n: int, percent: int) -> DataFrame:
@@ -83,7 +93,7 @@ def _features(docs: DataFrame, n: int, percent: int) -> DataFrame:
             for row, tokens in shingle_sets(batch, n):
                 size = len(tokens)
                 if not size:
-                    out.append((row, 0, 0, 0, [0] * PARITY_WORDS, [], [], 1))
+                    out.append((row, 0, 0, 0, None, [], [], 1))
                     continue
                 counts = frequency[tokens & mask]
                 least = -(-percent * size // 100)
@@ -99,7 +109,7 @@ def _features(docs: DataFrame, n: int, percent: int) -> DataFrame:
                 spread = mix(tokens)
                 ids = np.array([tokens.sum(), spread.sum()], np.uint64).view(np.int64)
                 wide = wide_sketch(spread)
-                parity = np.bitwise_xor.reduce(wide.reshape(-1, PARITY_WORDS))
+                parity = posted_sketch(wide, size, percent)
                 out.append((row, size, ids[0], ids[1], parity, wide, tokens[head[: size - least + asked]].view(np.int64), asked))
             rows, sizes, one, two, parity, wide, prefix, asked = zip(*out, strict=True) if out else [[]] * 8
             yield pa.record_batch(
@@ -128,11 +138,11 @@ def most_different(size_a: Column, size_b: Column, percent: int) -> Column:
     return F.floor((100 - percent) * (size_a + size_b) / (100 + percent))
 
 
-def close(percent: int, *more: Column) -> Column:
-    """Sizes and parity sketches of two sides, a and b, don't rule a link out."""
+def close(percent: int, *more: Column, words: int = PARITY_WORDS) -> Column:
+    """Sizes and parity sketches of two sides, a and b, don't rule a link out; a missing sketch rules nothing out."""
     sizes = F.col("size_a"), F.col("size_b")
-    apart = sum(F.bit_count(F.col("parity_a")[k].bitwiseXOR(F.col("parity_b")[k])) for k in range(PARITY_WORDS))
-    return similar(*sizes, percent) & reduce(Column.__and__, more, F.lit(True)) & (apart <= most_different(*sizes, percent))
+    apart = sum(F.bit_count(F.col("parity_a")[k].bitwiseXOR(F.col("parity_b")[k])) for k in range(words))
+    return similar(*sizes, percent) & reduce(Column.__and__, more, F.lit(True)) & (F.coalesce(apart, F.lit(0)) <= most_different(*sizes, percent))
 
 
 def _plausible(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
@@ -207,7 +217,7 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80
 
     central = posted.where("id != centre").select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct()
     one, two = (traits.select(*(F.col(c).alias(f"{c}_{s}") for c in traits.columns)) for s in "ab")
-    central = central.join(one, F.col("a") == F.col("id_a")).join(two, F.col("b") == F.col("id_b")).where(close(percent)).select("a", "b")
+    central = central.join(one, F.col("a") == F.col("id_a")).join(two, F.col("b") == F.col("id_b")).where(close(percent, words=POSTED_WORDS)).select("a", "b")
     links = verified(stored(_plausible(central, sketches, percent), "pairs"), docs, shingle_words, percent)
     groups = components(links).withColumnRenamed("node", "id")
 
@@ -218,7 +228,7 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80
     early = F.col("at_a") + F.col("at_b") <= most_different(F.col("size_a"), F.col("size_b"), percent) + 2 * (asked - 1)
     pairs = (
         one.join(two, "token")
-        .where((F.col("id_a") < F.col("id_b")) & (F.col("component_a") != F.col("component_b")) & close(percent, early))
+        .where((F.col("id_a") < F.col("id_b")) & (F.col("component_a") != F.col("component_b")) & close(percent, early, words=POSTED_WORDS))
         .groupBy(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
         .agg(F.count("*").alias("matches"), F.max(asked).alias("asked"))
         .where("matches >= asked")

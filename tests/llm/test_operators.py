@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from linetally.llm import byte_network, decontamination, hash_tree, jaccard_join, mixture, paragraphs, quality_rules, shared_runs, token_records, url_rules, warc
 from linetally.llm.components import components
 from linetally.llm.encode import Encoder
-from linetally.llm.words import pieces, span_hashes, words
+from linetally.llm.words import mix, pieces, span_hashes, words
 from linetally.sources.storage import fresh_folder
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -352,3 +352,25 @@ def test_empty_tables(spark, tokenizer):
     archives = fresh_folder(spark, "archives")
     warc.archive(docs.select(F.col("doc_id").alias("page_id"), F.col("text").alias("url"), F.col("text").alias("html"), F.lit(1).alias("record_type")), archives)
     assert warc.archived(spark, archives).count() == 0
+
+
+def test_large_groups_of_looser_copies_give_few_pairs_to_verify(spark):
+    """Sets that share 70 % never link at 80 %; nearly all of their pairs fall to the sketch."""
+    rng = np.random.default_rng(5)
+    common = rng.integers(1, 1 << 63, 361, np.uint64)
+
+    def row(number, members):
+        spread = mix(np.unique(members))
+        sketch = jaccard_join.posted_sketch(jaccard_join.wide_sketch(spread), len(spread), 80)
+        return number, len(spread), sketch.tolist()
+
+    loose = [row(k, np.concatenate([common, rng.integers(1, 1 << 63, 77, np.uint64)])) for k in range(60)]
+    near = [row(100 + k, np.concatenate([common, rng.integers(1, 1 << 63, 40, np.uint64)])) for k in range(20)]
+
+    def passed(rows):
+        table = spark.createDataFrame(rows, "id long, size long, parity array<long>")
+        one, two = (table.select(*(F.col(c).alias(f"{c}_{s}") for c in table.columns)) for s in "ab")
+        return one.crossJoin(two).where("id_a < id_b").where(jaccard_join.close(80, words=jaccard_join.POSTED_WORDS)).count()
+
+    assert passed(loose) < 60 * 59 // 2 // 20
+    assert passed(near) == 20 * 19 // 2
