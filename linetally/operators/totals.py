word_tfidf: count a document's words before shuffling them

Symptom: word_tfidf shuffled several times its input and split every line into words three times.
Evidence: Lines were dealt to tasks at random, so 4.0 million partial counts were shuffled for 1.9 million results, twice, because the totals asked for different columns and could not share one shuffle.
Fix: Lines are dealt by document, long ones in blocks, so words are counted first; all totals read the same counts, and a word's total and its parts come from one aggregate.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1442 -> 753 s, shuffle 2.66 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 36 -> 40 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 8092 -> 3459 s, shuffle 21.59 -> 10.89 GB, spill 0.00 -> 0.00 GB, read 2.33 -> 2.33 GB, longest task 28 -> 37 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1583 -> 728 s, shuffle 2.95 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 36 -> 38 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -15,6 +15,5 @@ def with_group_total(rows: DataFrame, key: str, member: str, amount: Column, nam
     """
     # never null, and declared so: the join would filter one use of the rows otherwise, and they would be computed twice
     dealt = rows.withColumn("_part", F.coalesce(F.pmod(F.xxhash64(member), F.lit(parts)).cast("int"), F.lit(0)))
-    sums = dealt.groupBy(key, "_part").agg(F.sum(amount).alias("_sum"))
-    totals = sums.groupBy(key).agg(F.sum("_sum").alias(name), F.collect_list("_part").alias("_parts"))
+    totals = dealt.groupBy(key).agg(F.sum(amount).alias(name), F.collect_set("_part").alias("_parts"))
     return dealt.join(totals.select(key, name, F.explode("_parts").alias("_part")), [key, "_part"]).drop("_part")

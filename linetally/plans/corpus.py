@@ -87,14 +87,15 @@ def text_docs(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, TEXT_DOCS)
 
 
-def distinct_text_lines(lines: DataFrame) -> DataFrame:
-    """One row per (doc_id, line_no)."""
-    return distinct_lines(lines.select("doc_id", "line_no", "line"))
+def distinct_text_lines(lines: DataFrame, also=()) -> DataFrame:
+    """One row per (doc_id, line_no), with the columns ``also`` that follow from these."""
+    return distinct_lines(lines.select("doc_id", "line_no", "line", *also))
 
 
 def word_rows(lines: DataFrame, words_of, keep=("doc_id",)) -> DataFrame:
     """One row per word occurrence of the distinct lines: ``(*keep, word)``."""
-    return distinct_text_lines(lines).select(*keep, F.explode(words_of(F.col("line"))).alias("word"))
+    also = [c for c in keep if c != "doc_id"]
+    return distinct_text_lines(lines, also).select(*keep, F.explode(words_of(F.col("line"))).alias("word"))
 
 
 def frequency_list(rows: DataFrame, keys=("word",)) -> DataFrame:
@@ -202,8 +203,14 @@ SELECT doc_id, word, COUNT(*) AS freq FROM words GROUP BY doc_id, word
 
 
 def doc_word_counts(lines: DataFrame) -> DataFrame:
-    """``(doc_id, word, freq)`` of cleaned words."""
-    return word_rows(lines, cleaned_words).groupBy("doc_id", "word").agg(F.count(F.lit(1)).alias("freq"))
+    """``(doc_id, word, freq)`` of cleaned words.
+
+    Lines are dealt to tasks by document, a long one in blocks, so that a document's
+    words are counted before they are shuffled.
+    """
+    dealt = lines.withColumn("_blk", block_of("line_no", DEFAULT_BLOCK_SIZE)).repartition("doc_id", "_blk")
+    words = word_rows(dealt, cleaned_words, keep=("doc_id", "_blk"))
+    return words.groupBy("doc_id", "word").agg(F.count(F.lit(1)).alias("freq"))
 
 
 def word_count_per_document(spark: SparkSession, folder: str) -> DataFrame:
@@ -241,14 +248,15 @@ def word_tfidf(spark: SparkSession, folder: str) -> DataFrame:
     a one-row side.  No group is collected, and the documents of a very
     common word are spread over several tasks.
     """
-    # each join asks one key not to be null; asking it here lets all branches share one computation
+    # each join asks one key not to be null; asking it here lets all branches share one computation,
+    # and so does counting documents by columns that the other branches need too
     per_doc = doc_word_counts(text_lines(spark, folder)).where("doc_id is not null and word is not null")
     doc_len = per_doc.groupBy("doc_id").agg(F.sum("freq").alias("_n"))
-    n_all = doc_len.agg(F.count(F.lit(1)).alias("_n_all"))
+    n_all = doc_len.agg(F.count("_n").alias("_n_all"))
     tf = F.col("freq") / F.col("_n")
     idf = F.log(F.col("_n_all") / F.col("_n_docs"))
     return (
-        with_group_total(per_doc, "word", "doc_id", F.lit(1), "_n_docs")
+        with_group_total(per_doc, "word", "doc_id", (F.col("freq") > 0).cast("int"), "_n_docs")
         .join(doc_len, "doc_id")
         .crossJoin(F.broadcast(n_all))
         .select("doc_id", "word", "freq", tf.alias("tf"), idf.alias("idf"), (tf * idf).alias("tfidf"))

@@ -47,6 +47,43 @@ def test_term_weights_scan_the_corpus_once(spark, texts):
     assert len(filters) == 1
 
 
+def _shuffled_rows(spark, query) -> int:
+    """Rows that the shuffles of ``query()`` write, with the plan as Spark first makes it."""
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        df = query()
+        df.collect()
+        waiting, rows = [df._jdf.queryExecution().executedPlan()], 0
+        while waiting:
+            node = waiting.pop()
+            written = node.metrics().get("shuffleRecordsWritten")
+            rows += written.get().value() if written.isDefined() else 0
+            waiting += [node.children().apply(i) for i in range(node.children().size())]
+        return rows
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+
+
+def test_words_are_counted_before_they_are_shuffled(spark):
+    """Each line is shuffled once, then each word of a document once, however many lines hold it."""
+    folder = tempfile.mkdtemp(prefix="worked-")
+    lines = spark.range(300).selectExpr("id % 3 AS doc_id", "CAST(id AS INT) AS line_no", "'a b' AS line")
+    lines.repartition(4).write.parquet(f"{folder}/text_lines.parquet")
+    assert _shuffled_rows(spark, lambda: corpus.word_count_per_document(spark, folder)) == 300 + 6
+    # the counts go by word, then by document; totals of words and documents add a few rows for each task
+    assert _shuffled_rows(spark, lambda: corpus.word_tfidf(spark, folder)) < 300 + 3 * 6 + 40
+
+
+def test_word_counts_of_odd_lines(spark):
+    """Copies count once; lines without number, text or document are taken as they are."""
+    folder = tempfile.mkdtemp(prefix="worked-")
+    lines = [(1, 1, "a b"), (1, 1, "a b"), (1, None, "a"), (1, None, "a"), (1, None, "c"), (None, 1, "a"), (2, 1, None), (3, 1, "")]
+    spark.createDataFrame(lines, "doc_id long, line_no int, line string").repartition(3).write.parquet(f"{folder}/text_lines.parquet")
+    assert rows_of(corpus.word_count_per_document(spark, folder), "doc_id", "word", "freq") == {(1, "a", 2), (1, "b", 1), (1, "c", 1), (None, "a", 1)}
+    assert rows_of(corpus.word_tfidf(spark, folder), "doc_id", "word", "tf", "idf") == {(1, "a", 0.5, 0.0), (1, "b", 0.25, 0.0), (1, "c", 0.25, 0.0)}
+
+
 def test_words_of_uploads(spark):
     folder = tempfile.mkdtemp(prefix="worked-")
     rows = [(1, "inbox/text/a", bytearray(b"The cat\xff\r\ncat"), AT), (2, "inbox/text/b", bytearray(b"a cat"), AT), (3, "inbox/poll/c", bytearray(b"dog"), AT)]
