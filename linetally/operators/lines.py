word_index: sort the words once, in tasks that don't grow with the text

Symptom: word_index spilled to disk when its tasks held much text.
Evidence: The same rows were sorted four times, in two aggregates, in a repeat of one of them to find the ranges, and in the final sort; the number of tasks did not follow the amount of text.
Fix: Words are dealt into ranges first; one sort per range gives both the order and the lists of places, and the number of ranges follows the amount of text.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1655 -> 1456 s, shuffle 5.32 -> 2.90 GB, spill 2.05 -> 0.00 GB, read 0.96 -> 1.32 GB, longest task 73 -> 9 s, peak JVM execution memory of a task 403 -> 168 MB; at 6 GB of input CPU 8765 -> 8537 s, shuffle 32.91 -> 17.29 GB, spill 8.81 -> 0.00 GB, read 5.86 -> 8.03 GB, longest task 51 -> 10 s, peak JVM execution memory of a task 436 -> 369 MB; with hot keys, at 1 GB of input CPU 1783 -> 1568 s, shuffle 5.32 -> 2.90 GB, spill 2.05 -> 0.00 GB, read 0.96 -> 1.32 GB, longest task 76 -> 9 s, peak JVM execution memory of a task 403 -> 168 MB.

@@ -54,11 +54,14 @@ def block_of(line_no: str, block_size: int) -> Column:
     return F.floor(F.col(line_no) / F.lit(block_size)).cast("long")
 
 
-def ordering_tasks(df: DataFrame) -> int:
-    """Number of tasks that order ``df``: enough for each to hold about ``TASK_BYTES`` of text, however much there is."""
+def ordering_tasks(df: DataFrame, task_bytes: int | None = None) -> int:
+    """Number of tasks that order ``df``: enough for each to hold about ``task_bytes`` of text, however much there is.
+
+    By default that is ``TASK_BYTES``.
+    """
     text = [F.coalesce(F.octet_length(f.name), F.lit(0)) for f in df.schema if f.dataType == StringType()]
     size = df.agg(F.sum(sum(text, F.lit(16)).cast("long"))).first()[0] or 0
-    return max(df.sparkSession.sparkContext.defaultParallelism, -(-size // TASK_BYTES))
+    return max(df.sparkSession.sparkContext.defaultParallelism, -(-size // (task_bytes or TASK_BYTES)))
 
 
 def _blocked(df: DataFrame, group: Sequence[str], order: str, block_size: int) -> DataFrame:

@@ -2,22 +2,37 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linetally.functions.text import cleaned_words
+from linetally.operators.lines import ordering_tasks
 from linetally.plans.corpus import CLEANED_WORDS_SQL, distinct_text_lines, text_lines, word_rows
 from linetally.sources import storage
 
+#: Text whose words one task sorts for the index.  A row per word takes over twenty times as much memory.
+INDEX_TASK_BYTES = 4 << 20
+
 WORD_INDEX_SQL = CLEANED_WORDS_SQL + """
 SELECT word, doc_id, line_no, list(pos ORDER BY pos) AS positions FROM words GROUP BY word, doc_id, line_no
 """
 
 
 def word_positions(lines: DataFrame) -> DataFrame:
-    """``(word, doc_id, line_no, positions)``: each cleaned word's places among the words of its line, from 1."""
-    words = distinct_text_lines(lines).select("doc_id", "line_no", F.posexplode(cleaned_words("line")).alias("pos", "word"))
-    return words.groupBy("word", "doc_id", "line_no").agg(F.sort_array(F.collect_list(F.col("pos") + 1)).alias("positions"))
+    """``(word, doc_id, line_no, positions)``: each cleaned word's places among the words of its line, from 1.
+
+    Rows come in ranges of ``(word, doc_id, line_no)`` and in this order.  One sort serves
+    both the order and the lists of places, and more text makes more ranges, not larger ones.
+    """
+    key = ["word", "doc_id", "line_no"]
+    tasks = ordering_tasks(lines.select("line"), INDEX_TASK_BYTES)
+    dealt = distinct_text_lines(lines.repartition(tasks, "doc_id", "line_no"))
+    words = dealt.select("doc_id", "line_no", F.posexplode(cleaned_words("line")).alias("_i", "word"))
+    ranges = words.select(*key, (F.col("_i") + 1).alias("_pos")).repartitionByRange(tasks, *key)
+    places = Window.partitionBy(*key).orderBy("_pos")
+    all_places = places.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    listed = ranges.select(*key, F.collect_list("_pos").over(all_places).alias("positions"), F.row_number().over(places).alias("_nth"))
+    return listed.where(F.col("_nth") == 1).drop("_nth")
 
 
 def write_word_index(lines: DataFrame, path: str) -> None:
@@ -27,8 +42,7 @@ def write_word_index(lines: DataFrame, path: str) -> None:
     their smallest and largest word, so a reader that asks for one word skips the others.
     A word that fills several files is split by document.
     """
-    order = ["word", "doc_id", "line_no"]
-    word_positions(lines).repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(path)
+    word_positions(lines).sortWithinPartitions("word", "doc_id", "line_no").write.parquet(path)
 
 
 def find_word(spark: SparkSession, index: str, word: str) -> DataFrame:

@@ -28,6 +28,26 @@ def test_words_and_phrases_are_found(spark, tmp_path):
     assert places("b", "c") == []
 
 
+def test_index_of_odd_lines(spark):
+    """Copies count once; different lines under one number, or without number, share its places."""
+    lines = [(1, 1, "a b a"), (1, 1, "a b a"), (1, 1, "b"), (1, None, "c"), (1, None, "a c"), (None, 2, "a"), (2, 1, None), (2, 2, " ")]
+    found = word_search.word_positions(spark.createDataFrame(lines, "doc_id long, line_no int, line string").repartition(3))
+    want = [("a", 1, 1, [1, 3]), ("b", 1, 1, [1, 2]), ("c", 1, None, [1, 2]), ("a", 1, None, [1]), ("a", None, 2, [1])]
+    assert sorted(map(str, map(tuple, found.collect()))) == sorted(map(str, want))
+
+
+def test_index_of_more_text_is_sorted_once_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(word_search, "INDEX_TASK_BYTES", 1000)
+    counts = []
+    for docs in (50, 200):
+        lines = spark.range(docs).selectExpr("id AS doc_id", "CAST(id AS INT) AS line_no", "repeat('ab ', 100) AS line")
+        found = word_search.word_positions(lines).sortWithinPartitions("word", "doc_id", "line_no")
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Sort [") == 1 and "ObjectHashAggregate" not in plan
+        counts.append(found.rdd.getNumPartitions())
+    assert counts[1] > 3 * counts[0]
+
+
 def _one_error(a: str, b: str) -> bool:
     if len(a) == len(b):
         at = [i for i in range(len(a)) if a[i] != b[i]]
