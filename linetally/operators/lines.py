pair_count_per_document: count a document's pairs where its lines are ordered

Symptom: pair_count_per_document shuffled every document's pairs after it had already shuffled the lines.
Evidence: All documents were cut into blocks, so Spark could not know that nearly all of them lay in one task; 178 of 254 MB written were pair counts on their way to be added up.
Fix: Documents of up to 4 MB of text are dealt whole and their pairs counted in place; only longer ones are still cut into blocks, whose pairs are shuffled.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1159 -> 830 s, shuffle 2.59 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 1.93 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 369 -> 203 MB; at 6 GB of input CPU 6000 -> 3642 s, shuffle 15.49 -> 4.86 GB, spill 0.00 -> 0.00 GB, read 4.56 -> 11.45 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 369 -> 336 MB; with hot keys, at 1 GB of input CPU 1192 -> 755 s, shuffle 2.59 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 1.93 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 369 -> 203 MB.

@@ -28,6 +28,12 @@ DEFAULT_BLOCK_SIZE = 1 << 13
 # Text that one task orders.  Its words and pairs take about twenty times as much memory.
 TASK_BYTES = 16 << 20
 
+# Text of whole groups whose pairs one task orders and counts.  A longer group is cut into blocks.
+WHOLE_BYTES = 4 << 20
+
+# Most long groups that are told apart by name.  The driver never holds more of them.
+MOST_LONG_GROUPS = 1000
+
 
 def distinct_lines(df: DataFrame) -> DataFrame:
     """Keep one row per stored line.
@@ -54,21 +60,40 @@ def block_of(line_no: str, block_size: int) -> Column:
     return F.floor(F.col(line_no) / F.lit(block_size)).cast("long")
 
 
+def _text_bytes(df: DataFrame) -> Column:
+    """Bytes of text in a row, and a few for the rest of it."""
+    text = [F.coalesce(F.octet_length(f.name), F.lit(0)) for f in df.schema if f.dataType == StringType()]
+    return sum(text, F.lit(16)).cast("long")
+
+
 def ordering_tasks(df: DataFrame, task_bytes: int | None = None) -> int:
     """Number of tasks that order ``df``: enough for each to hold about ``task_bytes`` of text, however much there is.
 
     By default that is ``TASK_BYTES``.
     """
-    text = [F.coalesce(F.octet_length(f.name), F.lit(0)) for f in df.schema if f.dataType == StringType()]
-    size = df.agg(F.sum(sum(text, F.lit(16)).cast("long"))).first()[0] or 0
+    size = df.agg(F.sum(_text_bytes(df))).first()[0] or 0
     return max(df.sparkSession.sparkContext.defaultParallelism, -(-size // (task_bytes or TASK_BYTES)))
 
 
+def is_long(df: DataFrame, group: str) -> Column:
+    """True for the rows of groups with more than ``WHOLE_BYTES`` of text; for all rows if very many groups are so long."""
+    sizes = df.groupBy(group).agg(F.sum(_text_bytes(df)).alias("_size"))
+    long = [r[0] for r in sizes.where(F.col("_size") > WHOLE_BYTES).select(group).limit(MOST_LONG_GROUPS + 1).collect()]
+    if len(long) > MOST_LONG_GROUPS:
+        return F.lit(True)
+    return F.coalesce(F.col(group).isin([g for g in long if g is not None]), F.lit(None in long))
+
+
 def _blocked(df: DataFrame, group: Sequence[str], order: str, block_size: int) -> DataFrame:
     """Hash-partition by (group, block) so each block sits in one task, and no task holds more as the table grows."""
     return df.withColumn("_blk", block_of(order, block_size)).repartition(ordering_tasks(df), *group, "_blk")
 
 
+def _whole(df: DataFrame, group: Sequence[str], order: str) -> DataFrame:
+    """Hash-partition by group.  Lines without number are a block of their own, as they have no place among the others."""
+    return df.withColumn("_blk", F.col(order).isNull()).repartition(ordering_tasks(df, WHOLE_BYTES), *group)
+
+
 def _first_copies(df: DataFrame, group: Sequence[str], order: str) -> tuple[DataFrame, Window]:
     """Sort each block by line number and keep the first copy of each line."""
     w = Window.partitionBy(*group, "_blk").orderBy(order)
@@ -132,6 +157,7 @@ def pairs_across_lines(
     order: str = "line_no",
     carry_empty: bool = True,
     block_size: int = DEFAULT_BLOCK_SIZE,
+    whole: bool = False,
 ) -> DataFrame:
     """Adjacent word pairs over each group's lines in order, crossing lines.
 
@@ -148,10 +174,14 @@ def pairs_across_lines(
     ``df`` holds one row per stored line and may hold copies: they are
     removed here, in the same shuffle that orders the lines.  Returns
     ``(*group, word1, word2)``, one row per pair occurrence.
+
+    With ``whole`` groups are not cut into blocks.  All pairs of a group then come from one
+    task and can be counted there, so no group may be long (see :func:`is_long`).
     """
     group = list(group)
     words = F.col(words) if isinstance(words, str) else words
-    blocked = _blocked(df, group, order, block_size).select(*group, order, "_blk", words.alias("_w"))
+    dealt = _whole(df, group, order) if whole else _blocked(df, group, order, block_size)
+    blocked = dealt.select(*group, order, "_blk", words.alias("_w"))
 
     def starts_pair(carried: Column) -> Column:
         ok = carried.isNotNull()
@@ -167,6 +197,8 @@ def pairs_across_lines(
         F.array(F.struct(F.col("_carried").alias("word1"), F.element_at("_w", 1).alias("word2"))),
     ).otherwise(F.array().cast("array<struct<word1:string,word2:string>>"))
     inside = lines.select(*group, F.inline(F.concat(bridge, _neighbour_pairs(F.col("_w")))))
+    if whole:
+        return inside
 
     # Pairs from the last line of one block to the first line of the next.
     # Copies of a line carry the same words, so they need no removal here.

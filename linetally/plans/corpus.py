@@ -36,6 +36,7 @@ from linetally.operators.lines import (
     DEFAULT_BLOCK_SIZE,
     block_of,
     distinct_lines,
+    is_long,
     lag_in_order,
     pairs_across_lines,
     pairs_within,
@@ -335,13 +336,14 @@ def pair_count_raw(spark: SparkSession, folder: str) -> DataFrame:
     return frequency_list(pairs_within(lines, "_w"), ("word1", "word2"))
 
 
-def cleaned_pairs(lines: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+def cleaned_pairs(lines: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE, whole: bool = False) -> DataFrame:
     """``(doc_id, word1, word2)`` per neighbour pair of cleaned words.
 
     Pairs run across line breaks and blank lines within a document, never
-    across documents.
+    across documents.  With ``whole`` each document's pairs come from one task.
     """
-    return pairs_across_lines(lines.select("doc_id", "line_no", "line"), ["doc_id"], cleaned_words(F.col("line")), block_size=block_size)
+    lines = lines.select("doc_id", "line_no", "line")
+    return pairs_across_lines(lines, ["doc_id"], cleaned_words(F.col("line")), block_size=block_size, whole=whole)
 
 
 PAIR_COUNT_CLEANED_SQL = CLEANED_PAIRS_SQL + """
@@ -360,9 +362,18 @@ SELECT doc_id, word1, word2, COUNT(*) AS freq FROM pairs GROUP BY doc_id, word1,
 
 
 def pair_count_per_document(spark: SparkSession, folder: str) -> DataFrame:
-    """Adjacent cleaned pair frequencies within each document."""
-    pairs = cleaned_pairs(text_lines(spark, folder))
-    return pairs.groupBy("doc_id", "word1", "word2").agg(F.count(F.lit(1)).alias("freq"))
+    """Adjacent cleaned pair frequencies within each document.
+
+    A document's pairs are counted in the task that orders its lines.  Only documents too
+    long for one task are ordered in blocks, whose pairs are shuffled to be counted.
+    """
+    lines = text_lines(spark, folder).select("doc_id", "line_no", "line")
+    long = is_long(lines, "doc_id")
+    counts = [
+        pairs.groupBy("doc_id", "word1", "word2").agg(F.count(F.lit(1)).alias("freq"))
+        for pairs in (cleaned_pairs(lines.where(~long), whole=True), cleaned_pairs(lines.where(long)))
+    ]
+    return counts[0].unionByName(counts[1])
 
 
 PAIR_COUNT_CARRY_SQL = SINGLE_PASS_WORDS_SQL + """

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from linetally.operators import lines
 from linetally.operators.lines import lag_in_order, pairs_across_lines, with_sequence
-from linetally.plans.corpus import sequence_sorted
+from linetally.plans.corpus import pair_count_per_document, sequence_sorted
 
 
 def _random_lines(seed: int, n_docs: int = 4, n_lines: int = 60):
@@ -118,3 +118,16 @@ def test_more_text_is_ordered_by_more_tasks_not_larger_ones(spark, monkeypatch):
         blocks = lines._blocked(df, ["doc_id"], "line_no", 10)
         counts.append(blocks.rdd.getNumPartitions())
     assert counts == [16, 64]
+
+
+@pytest.mark.parametrize("longest,most", [(1 << 20, 10), (600, 10), (600, 0)], ids=["all whole", "some whole", "none whole"])
+def test_pairs_per_document_are_the_same_whole_or_in_blocks(spark, monkeypatch, tmp_path, longest, most):
+    """Copies count once; lines without number keep apart from the others; a missing document id is a document too."""
+    rnd = random.Random(9)
+    rows = [(doc, n, " ".join(rnd.choices("abc", k=rnd.randint(0, 4)))) for doc in (None, 1, 2, 3) for n in range(1, 50 if doc == 2 else 9)]
+    want = _brute_pairs([(str(doc), n, line.split()) for doc, n, line in rows], True) + Counter({("3", "x", "y"): 1})
+    spark.createDataFrame([*rows, *rows[::3], (3, None, "x y")], "doc_id long, line_no int, line string").repartition(3).write.parquet(f"{tmp_path}/text_lines.parquet")
+    monkeypatch.setattr(lines, "WHOLE_BYTES", longest)
+    monkeypatch.setattr(lines, "MOST_LONG_GROUPS", most)
+    found = pair_count_per_document(spark, str(tmp_path))
+    assert {(str(r.doc_id), r.word1, r.word2): r.freq for r in found.collect()} == want

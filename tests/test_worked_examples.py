@@ -75,6 +75,14 @@ def test_words_are_counted_before_they_are_shuffled(spark):
     assert _shuffled_rows(spark, lambda: corpus.word_tfidf(spark, folder)) < 300 + 3 * 6 + 40
 
 
+def test_pairs_of_a_document_are_counted_in_place(spark):
+    """The lines are shuffled, their pairs are not."""
+    folder = tempfile.mkdtemp(prefix="worked-")
+    lines = spark.range(300).selectExpr("id % 3 AS doc_id", "CAST(id AS INT) AS line_no", "'a b' AS line")
+    lines.write.parquet(f"{folder}/text_lines.parquet")
+    assert _shuffled_rows(spark, lambda: corpus.pair_count_per_document(spark, folder)) == 300
+
+
 def test_word_counts_of_odd_lines(spark):
     """Copies count once; lines without number, text or document are taken as they are."""
     folder = tempfile.mkdtemp(prefix="worked-")
